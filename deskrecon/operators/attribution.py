@@ -140,3 +140,66 @@ OVERVIEW_METRICS = (
 def bucket_overview(metrics: DataFrame, keys: tuple[str, ...] = KEY) -> DataFrame:
     """The desk's overview: the ten metrics truncated toward zero, each separately."""
     return metrics.select(*keys, *[truncate_to_long(m).alias(m) for m in OVERVIEW_METRICS])
+
+
+# Reference SQL (DuckDB) for the bucket metrics; builds on the period CTEs.
+METRIC_CTES = """
+buckets AS (SELECT * FROM (VALUES ('crypto'), ('stable'), ('usd_stable'), ('eur_stable')) b(bucket)),
+tagged AS (
+  SELECT a.epoch_t, a.epoch_t_1, b.bucket,
+         diff_native_t * price_t AS a1, diff_native_t_1 * price_t_1 AS a0, diff_native_t_1 * price_t AS lag,
+         (price_t - price_t_1) * diff_native_t_1 AS pe, (diff_native_t - diff_native_t_1) * price_t AS po,
+         current_nominal_t AS c1, current_nominal_t_1 AS c0
+  FROM aligned a JOIN buckets b ON
+       (b.bucket = 'crypto' AND a.asset NOT IN ('EUR', 'FDUSD', 'USD', 'USDC', 'USDT'))
+    OR (b.bucket = 'stable' AND a.asset IN ('EUR', 'FDUSD', 'USD', 'USDC', 'USDT'))
+    OR (b.bucket = 'usd_stable' AND a.asset IN ('FDUSD', 'USD', 'USDC', 'USDT'))
+    OR (b.bucket = 'eur_stable' AND a.asset = 'EUR')),
+sums AS (
+  SELECT p.epoch_t, p.epoch_t_1, b.bucket, nullif(p.fx_t, 0) AS f1, nullif(p.fx_t_1, 0) AS f0,
+         coalesce(sum(a1), 0) AS s_a1, coalesce(sum(a0), 0) AS s_a0, coalesce(sum(lag), 0) AS s_lag,
+         coalesce(sum(a1) FILTER (WHERE a1 > 0), 0) AS s_long, coalesce(sum(a1) FILTER (WHERE a1 < 0), 0) AS s_short,
+         coalesce(sum(pe), 0) AS s_pe, coalesce(sum(po), 0) AS s_po,
+         coalesce(sum(c1), 0) AS s_c1, coalesce(sum(c0), 0) AS s_c0
+  FROM periods p CROSS JOIN buckets b
+  LEFT JOIN tagged t ON t.epoch_t = p.epoch_t AND t.epoch_t_1 = p.epoch_t_1 AND t.bucket = b.bucket
+  GROUP BY p.epoch_t, p.epoch_t_1, b.bucket, p.fx_t, p.fx_t_1),
+metrics AS (
+  SELECT epoch_t, epoch_t_1, bucket,
+         s_a1 / f1 AS equity_t, s_a0 / f0 AS equity_t_1, s_long / f1 AS long_equity, s_short / f1 AS short_equity,
+         s_lag / f1 AS equity_lag, s_a1 / f1 - s_a0 / f0 AS delta_equity,
+         s_pe / f1 AS delta_price_diff, s_po / f1 AS delta_pos_diff, s_a0 / f1 - s_a0 / f0 AS delta_fx_diff,
+         s_pe / f1 + (s_a0 / f1 - s_a0 / f0) AS delta_market_diff,
+         s_c1 / f1 AS aum_t, s_c0 / f0 AS aum_t_1, s_c1 / f1 - s_c0 / f0 AS delta_aum
+  FROM sums)
+"""
+EQUITY_SELECT = "SELECT epoch_t, epoch_t_1, bucket, equity_t, equity_t_1, equity_lag, delta_equity FROM metrics"
+LONG_SHORT_SELECT = "SELECT epoch_t, epoch_t_1, bucket, long_equity, short_equity FROM metrics"
+ATTRIBUTION_SELECT = (
+    "SELECT epoch_t, epoch_t_1, bucket, delta_price_diff, delta_pos_diff, delta_fx_diff, delta_market_diff FROM metrics"
+)
+AUM_SELECT = "SELECT epoch_t, epoch_t_1, bucket, aum_t, aum_t_1, delta_aum FROM metrics"
+OVERVIEW_SELECT = "SELECT epoch_t, epoch_t_1, bucket, " + ", ".join(
+    f"CAST(trunc({m}) AS BIGINT) AS {m}" for m in OVERVIEW_METRICS
+) + " FROM metrics"
+ASSET_BUCKETS_SELECT = """
+SELECT c.epoch, c.asset, c.price, c.ts, b.bucket FROM corrected c JOIN buckets b ON
+       (b.bucket = 'crypto' AND c.asset NOT IN ('EUR', 'FDUSD', 'USD', 'USDC', 'USDT'))
+    OR (b.bucket = 'stable' AND c.asset IN ('EUR', 'FDUSD', 'USD', 'USDC', 'USDT'))
+    OR (b.bucket = 'usd_stable' AND c.asset IN ('FDUSD', 'USD', 'USDC', 'USDT'))
+    OR (b.bucket = 'eur_stable' AND c.asset = 'EUR')"""
+
+
+def _metric_sql(select: str) -> str:
+    from deskrecon.operators.periods import PERIOD_CTES
+    from deskrecon.operators.snapshots import SNAPSHOT_CTES
+
+    return f"WITH {SNAPSHOT_CTES}, {PERIOD_CTES}, {METRIC_CTES} {select}"
+
+
+EQUITY_SQL = _metric_sql(EQUITY_SELECT)
+LONG_SHORT_EXPOSURE_SQL = _metric_sql(LONG_SHORT_SELECT)
+EQUITY_ATTRIBUTION_SQL = _metric_sql(ATTRIBUTION_SELECT)
+AUM_SQL = _metric_sql(AUM_SELECT)
+BUCKET_OVERVIEW_SQL = _metric_sql(OVERVIEW_SELECT)
+ASSET_BUCKETS_SQL = _metric_sql(ASSET_BUCKETS_SELECT)

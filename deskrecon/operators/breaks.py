@@ -147,3 +147,78 @@ def ranked_breaks(report: DataFrame) -> DataFrame:
     return report.select(
         "epoch_t", F.row_number().over(order).cast("int").alias("rank"), "asset", "breaks_nominal", "is_break"
     )
+
+
+# Reference SQL (DuckDB) for moves, flows and breaks; builds on the period CTEs.
+NET_FLOWS_CTE = """
+net_flows AS (
+  SELECT flow_id, flow_date, asset,
+         coalesce(manual_earn_in_native + manual_stake_in_native, 0)
+           - coalesce(bonus_earn_out_native + bonus_stake_out_native, 0) AS flow_native,
+         coalesce(manual_earn_in_fiat + manual_stake_in_fiat, 0)
+           - coalesce(bonus_earn_out_fiat + bonus_stake_out_fiat, 0) AS flow_fiat
+  FROM reward_flows)
+"""
+FLOW_CTES = NET_FLOWS_CTE + """,
+windowed_flows AS (
+  SELECT p.epoch_t, p.epoch_t_1, f.* FROM periods p JOIN net_flows f
+    ON CAST(f.flow_date AS TIMESTAMP) >= p.ts_t_1 AND CAST(f.flow_date AS TIMESTAMP) <= p.ts_t + INTERVAL 1 DAY),
+expected AS (
+  SELECT epoch_t, epoch_t_1, asset, sum(flow_native) AS flow_native, sum(flow_fiat) AS flow_fiat
+  FROM windowed_flows GROUP BY epoch_t, epoch_t_1, asset),
+moves AS (
+  SELECT epoch_t, epoch_t_1, asset, diff_native_t, diff_native_t_1, diff_native_t - diff_native_t_1 AS delta_native,
+         price_t, (diff_native_t - diff_native_t_1) * price_t AS delta_nominal, ts_t
+  FROM aligned
+  WHERE asset NOT IN ('EUR', 'FDUSD', 'USD', 'USDC', 'USDT')
+    AND abs((diff_native_t - diff_native_t_1) * price_t) > 2000),
+report AS (
+  SELECT m.epoch_t, m.asset, m.diff_native_t AS position_t, m.diff_native_t_1 AS position_t_1, m.delta_native,
+         m.delta_nominal, coalesce(e.flow_native, 0) AS in_out_flow,
+         m.delta_native - coalesce(e.flow_native, 0) AS breaks_native,
+         (m.delta_native - coalesce(e.flow_native, 0)) * m.price_t AS breaks_nominal, m.ts_t,
+         abs((m.delta_native - coalesce(e.flow_native, 0)) * m.price_t) > 2000 AS is_break
+  FROM moves m LEFT JOIN expected e
+    ON e.epoch_t = m.epoch_t AND e.epoch_t_1 = m.epoch_t_1 AND e.asset = m.asset)
+"""
+LARGE_MOVES_SELECT = """
+SELECT epoch_t, asset, diff_native_t, diff_native_t_1, delta_native, price_t, delta_nominal, ts_t FROM moves"""
+THRESHOLD_BREAKS_SELECT = """
+SELECT epoch_t, asset, diff_native_t, diff_native_t_1, true AS breaks,
+       diff_native_t - diff_native_t_1 AS break_native, (diff_native_t - diff_native_t_1) * price_t AS break_nominal, ts_t
+FROM aligned WHERE abs((diff_native_t - diff_native_t_1) * price_t) > 2000"""
+DAILY_NET_FLOWS_SQL = f"WITH {NET_FLOWS_CTE} SELECT * FROM net_flows"
+EXPECTED_FLOWS_SELECT = "SELECT epoch_t, asset, flow_native, flow_fiat FROM expected"
+NET_REWARD_INCOME_SELECT = """
+SELECT p.epoch_t, coalesce(sum(w.flow_fiat), 0) AS net_income_fiat
+FROM periods p LEFT JOIN windowed_flows w ON w.epoch_t = p.epoch_t AND w.epoch_t_1 = p.epoch_t_1
+GROUP BY p.epoch_t, p.epoch_t_1"""
+BREAKS_REPORT_SELECT = "SELECT * FROM report"
+BREAK_WATCHLIST_SELECT = "SELECT DISTINCT epoch_t, asset FROM report WHERE is_break"
+RANKED_BREAKS_SELECT = """
+SELECT epoch_t, CAST(row_number() OVER (PARTITION BY epoch_t ORDER BY abs(breaks_nominal) DESC, asset, position_t)
+       AS INTEGER) AS rank, asset, breaks_nominal, is_break FROM report"""
+REWARD_FLOWS_WINDOW_SQL = """
+SELECT flow_id, flow_date, asset, program,
+       manual_earn_in_native AS earn_in, manual_stake_in_native AS stake_in,
+       bonus_earn_out_native AS earn_out, bonus_stake_out_native AS stake_out,
+       manual_earn_in_fiat AS earn_in_fiat, manual_stake_in_fiat AS stake_in_fiat,
+       bonus_earn_out_fiat AS earn_out_fiat, bonus_stake_out_fiat AS stake_out_fiat, loaded_at
+FROM reward_flows
+WHERE CAST(flow_date AS TIMESTAMP) BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-04-01 00:00:00'"""
+
+
+def _flow_sql(select: str) -> str:
+    from deskrecon.operators.periods import PERIOD_CTES
+    from deskrecon.operators.snapshots import SNAPSHOT_CTES
+
+    return f"WITH {SNAPSHOT_CTES}, {PERIOD_CTES}, {FLOW_CTES} {select}"
+
+
+LARGE_MOVES_SQL = _flow_sql(LARGE_MOVES_SELECT)
+THRESHOLD_BREAKS_SQL = _flow_sql(THRESHOLD_BREAKS_SELECT)
+EXPECTED_FLOWS_SQL = _flow_sql(EXPECTED_FLOWS_SELECT)
+NET_REWARD_INCOME_SQL = _flow_sql(NET_REWARD_INCOME_SELECT)
+BREAKS_REPORT_SQL = _flow_sql(BREAKS_REPORT_SELECT)
+BREAK_WATCHLIST_SQL = _flow_sql(BREAK_WATCHLIST_SELECT)
+RANKED_BREAKS_SQL = _flow_sql(RANKED_BREAKS_SELECT)

@@ -201,3 +201,24 @@ def running_balance(movements: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> D
     joined = local.join(offsets, "bucket")
     balance = F.when(F.col("amount").isNotNull(), F.col("offset") + F.col("local"))
     return joined.select("seq", "ts", "amount", balance.alias("balance"))
+
+
+# Reference SQL (DuckDB) for the movement and history reports.
+MOVEMENTS_SQL = """
+SELECT seq,
+       CASE WHEN regexp_matches(date_text, '^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}$')
+            THEN try_strptime(replace(date_text, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS ts,
+       'USDT' AS asset, usdt_amount AS amount
+FROM usdt_movements"""
+RUNNING_BALANCE_SQL = f"""
+SELECT seq, ts, amount,
+       CASE WHEN amount IS NOT NULL
+            THEN sum(coalesce(amount, 0)) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS balance
+FROM ({MOVEMENTS_SQL}) m"""
+HISTORY_GRID_SQL = """
+SELECT a.asset, d.snapshot_date, h.diff_native
+FROM (SELECT DISTINCT asset FROM diff_history) a
+CROSS JOIN (SELECT DISTINCT snapshot_date FROM diff_history) d
+LEFT JOIN (SELECT asset, snapshot_date, max(diff_native) AS diff_native FROM diff_history GROUP BY 1, 2) h
+  ON h.asset = a.asset AND h.snapshot_date = d.snapshot_date"""
+STORED_HISTORY_SQL = "SELECT asset, snapshot_date, diff_native FROM diff_history"

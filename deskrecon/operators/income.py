@@ -169,3 +169,115 @@ def funding_fees_scan(ledger: DataFrame, t_1, t, cfg: DeskConfig = DEFAULT_CONFI
         (F.col("asset") == F.lit(cfg.settlement_asset)) & (F.col("sub_type") == F.lit(cfg.fee_sub_type))
         & (F.col("ts") > lo) & (F.col("ts") < hi)
     )
+
+
+# Reference SQL (DuckDB) for the income reports; builds on the period CTEs.
+ACCOUNT_PNL_SELECT = """
+SELECT p.epoch_t, coalesce(a.s, 0) - coalesce(b.s, 0) AS {name}
+FROM periods p
+LEFT JOIN (SELECT epoch, sum(CASE WHEN (CAST(nominal_difference AS VARCHAR) LIKE '%nan') THEN 0 ELSE coalesce(nominal_difference, 0) END) AS s
+           FROM recon_positions WHERE account = '{account}' GROUP BY epoch) a ON a.epoch = p.epoch_t
+LEFT JOIN (SELECT epoch, sum(CASE WHEN (CAST(nominal_difference AS VARCHAR) LIKE '%nan') THEN 0 ELSE coalesce(nominal_difference, 0) END) AS s
+           FROM recon_positions WHERE account = '{account}' GROUP BY epoch) b ON b.epoch = p.epoch_t_1"""
+TRADING_PNL_SELECT = ACCOUNT_PNL_SELECT.format(name="si_pnl", account="SI")
+YIELD_PNL_SELECT = ACCOUNT_PNL_SELECT.format(name="yf_pnl", account="YIELD_FARM")
+SETTLEMENT_PNL_SELECT = """
+SELECT p.epoch_t, (coalesce(a.nd, 0) + coalesce(a.pend, 0)) - coalesce(b.nd, 0) AS si_usdt_pnl
+FROM periods p
+LEFT JOIN usdt_sums a ON a.epoch = p.epoch_t LEFT JOIN usdt_sums b ON b.epoch = p.epoch_t_1"""
+USDT_SUMS_CTE = """
+usdt_sums AS (
+  SELECT epoch,
+         sum(CASE WHEN (CAST(nominal_difference AS VARCHAR) LIKE '%nan') THEN 0 ELSE coalesce(nominal_difference, 0) END) AS nd,
+         sum(CASE WHEN (CAST(nominal_pending AS VARCHAR) LIKE '%nan') THEN 0 ELSE coalesce(nominal_pending, 0) END) AS pend
+  FROM recon_positions WHERE account = 'SI' AND asset = 'USDT' GROUP BY epoch)
+"""
+TRADED_VOLUME_SELECT = """
+SELECT p.epoch_t, coalesce(sum(q.quote_quantity), 0) AS volume
+FROM periods p LEFT JOIN quote_requests q
+  ON q.accepted_at IS NOT NULL AND q.executed_at >= p.ts_t_1 AND q.executed_at <= p.ts_t
+GROUP BY p.epoch_t, p.epoch_t_1"""
+VOLUME_PROFIT_BAND_SELECT = f"""
+SELECT epoch_t, volume, volume * 0.8 * 0.01 AS profit_low, volume * 1.0 * 0.01 AS profit_high
+FROM ({TRADED_VOLUME_SELECT}) v"""
+FUNDING_INCOME_SELECT = """
+SELECT p.epoch_t, coalesce(sum(m.quantity), 0) AS funding_income
+FROM periods p LEFT JOIN ledger_mutations m
+  ON m.asset = 'USDT' AND m.sub_type = 'FUNDING_FEE' AND m.ts > p.ts_t_1 AND m.ts < p.ts_t
+GROUP BY p.epoch_t, p.epoch_t_1"""
+STABLE_CTES = """
+stable_sums AS (
+  SELECT e.epoch,
+         sum(CASE WHEN (CAST(r.nominal_difference AS VARCHAR) LIKE '%nan') THEN 0 ELSE coalesce(r.nominal_difference, 0) END)
+           FILTER (WHERE r.account = 'SI') AS si_stable,
+         sum(CASE WHEN (CAST(r.nominal_difference AS VARCHAR) LIKE '%nan') THEN 0 ELSE coalesce(r.nominal_difference, 0) END)
+           FILTER (WHERE r.account = 'YIELD_FARM') AS yf_stable
+  FROM epochs e LEFT JOIN recon_positions r
+    ON r.epoch = e.epoch AND r.asset IN ('EUR', 'FDUSD', 'USD', 'USDC', 'USDT')
+  GROUP BY e.epoch),
+stables AS (
+  SELECT s.epoch, s.si_stable, s.yf_stable, s.si_stable / nullif(f.fx, 0) AS si_stable_over_fx,
+         s.yf_stable / nullif(f.fx, 0) AS yf_stable_over_fx
+  FROM stable_sums s LEFT JOIN fx f ON f.epoch = s.epoch),
+eur_stats AS (
+  SELECT epoch,
+         count(*) FILTER (WHERE account = 'BANK') AS bank_rows,
+         max(CASE WHEN (CAST(current_quantity AS VARCHAR) LIKE '%nan') THEN NULL ELSE current_quantity END) FILTER (WHERE account = 'BANK') AS bank_value,
+         count(*) FILTER (WHERE account = 'CLIENT') AS client_rows,
+         max(CASE WHEN (CAST(desired_quantity AS VARCHAR) LIKE '%nan') THEN NULL ELSE desired_quantity END) FILTER (WHERE account = 'CLIENT') AS client_value,
+         count(*) FILTER (WHERE account = 'CLIENT_CUSTODY') AS custody_rows,
+         max(CASE WHEN (CAST(desired_quantity AS VARCHAR) LIKE '%nan') THEN NULL ELSE desired_quantity END) FILTER (WHERE account = 'CLIENT_CUSTODY') AS custody_value
+  FROM recon_positions WHERE asset = 'EUR' GROUP BY epoch),
+bank AS (
+  SELECT e.epoch,
+         CASE WHEN s.client_rows > 0 THEN 'CLIENT' WHEN s.custody_rows > 0 THEN 'CLIENT_CUSTODY' END AS client_account,
+         CASE WHEN s.bank_rows = 1 AND s.client_rows > 0 AND s.client_rows = 1 THEN s.bank_value - s.client_value
+              WHEN s.bank_rows = 1 AND NOT s.client_rows > 0 AND s.custody_rows = 1 THEN s.bank_value - s.custody_value
+         END AS bank_surplus
+  FROM epochs e LEFT JOIN eur_stats s ON s.epoch = e.epoch)
+"""
+STABLE_BALANCES_SELECT = "SELECT * FROM stables"
+BANK_SURPLUS_SELECT = "SELECT * FROM bank"
+INCOME_STATEMENT_SELECT = f"""
+SELECT p.epoch_t_1, p.epoch_t, p.ts_t_1, p.ts_t, si.si_pnl, su.si_usdt_pnl, yf.yf_pnl, fi.funding_income, tv.volume,
+       ni.net_income_fiat,
+       s1.si_stable AS si_stable_t, s1.yf_stable AS yf_stable_t, b1.bank_surplus AS bank_surplus_t,
+       s0.si_stable AS si_stable_t_1, s0.yf_stable AS yf_stable_t_1, b0.bank_surplus AS bank_surplus_t_1,
+       s1.si_stable / nullif(p.fx_t, 0) AS si_stable_t_over_fx, s1.yf_stable / nullif(p.fx_t, 0) AS yf_stable_t_over_fx,
+       b1.bank_surplus / nullif(p.fx_t, 0) AS bank_surplus_t_over_fx,
+       s0.si_stable / nullif(p.fx_t_1, 0) AS si_stable_t_1_over_fx, s0.yf_stable / nullif(p.fx_t_1, 0) AS yf_stable_t_1_over_fx,
+       b0.bank_surplus / nullif(p.fx_t_1, 0) AS bank_surplus_t_1_over_fx
+FROM periods p
+LEFT JOIN ({TRADING_PNL_SELECT}) si ON si.epoch_t = p.epoch_t
+LEFT JOIN ({SETTLEMENT_PNL_SELECT}) su ON su.epoch_t = p.epoch_t
+LEFT JOIN ({YIELD_PNL_SELECT}) yf ON yf.epoch_t = p.epoch_t
+LEFT JOIN ({FUNDING_INCOME_SELECT}) fi ON fi.epoch_t = p.epoch_t
+LEFT JOIN ({TRADED_VOLUME_SELECT}) tv ON tv.epoch_t = p.epoch_t
+LEFT JOIN (SELECT p.epoch_t, coalesce(sum(w.flow_fiat), 0) AS net_income_fiat
+           FROM periods p LEFT JOIN windowed_flows w ON w.epoch_t = p.epoch_t AND w.epoch_t_1 = p.epoch_t_1
+           GROUP BY p.epoch_t, p.epoch_t_1) ni ON ni.epoch_t = p.epoch_t
+LEFT JOIN stables s1 ON s1.epoch = p.epoch_t LEFT JOIN stables s0 ON s0.epoch = p.epoch_t_1
+LEFT JOIN bank b1 ON b1.epoch = p.epoch_t LEFT JOIN bank b0 ON b0.epoch = p.epoch_t_1"""
+FUNDING_FEES_WINDOW_SQL = """
+SELECT * FROM ledger_mutations
+WHERE asset = 'USDT' AND sub_type = 'FUNDING_FEE'
+  AND ts > TIMESTAMP '2025-01-01 00:00:00' AND ts < TIMESTAMP '2025-04-01 00:00:00'"""
+
+
+def _income_sql(select: str) -> str:
+    from deskrecon.operators.breaks import FLOW_CTES
+    from deskrecon.operators.periods import PERIOD_CTES
+    from deskrecon.operators.snapshots import SNAPSHOT_CTES
+
+    return f"WITH {SNAPSHOT_CTES}, {PERIOD_CTES}, {FLOW_CTES}, {USDT_SUMS_CTE}, {STABLE_CTES} {select}"
+
+
+TRADING_ACCOUNT_PNL_SQL = _income_sql(TRADING_PNL_SELECT)
+YIELD_ACCOUNT_PNL_SQL = _income_sql(YIELD_PNL_SELECT)
+SETTLEMENT_ASSET_PNL_SQL = _income_sql(SETTLEMENT_PNL_SELECT)
+TRADED_VOLUME_SQL = _income_sql(TRADED_VOLUME_SELECT)
+VOLUME_PROFIT_BAND_SQL = _income_sql(VOLUME_PROFIT_BAND_SELECT)
+FUNDING_INCOME_SQL = _income_sql(FUNDING_INCOME_SELECT)
+STABLE_BALANCES_SQL = _income_sql(STABLE_BALANCES_SELECT)
+BANK_SURPLUS_SQL = _income_sql(BANK_SURPLUS_SELECT)
+INCOME_STATEMENT_SQL = _income_sql(INCOME_STATEMENT_SELECT)

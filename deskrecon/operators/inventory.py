@@ -194,3 +194,88 @@ def alert_rows(monitor: DataFrame, as_of) -> DataFrame:
     return alert_messages(monitor).select(
         "title", "message", "priority", F.lit(as_of).cast("timestamp_ntz").alias("as_of")
     )
+
+
+# Reference SQL (DuckDB) for the inventory reports.
+INVENTORY_CTES = """
+open_rfqs AS (
+  SELECT rfq_id, client_ref, base_asset, quote_asset, side, quantity, quote_quantity, created_at, accepted_at, executed_at
+  FROM quote_requests WHERE accepted_at IS NOT NULL AND executed_at IS NULL),
+inv AS (
+  SELECT base_asset AS asset,
+         coalesce(sum(quote_quantity) FILTER (WHERE side = 'BUY'), 0)
+           - coalesce(sum(quote_quantity) FILTER (WHERE side = 'SELL'), 0) AS current_delta,
+         coalesce(sum(quantity) FILTER (WHERE side = 'BUY'), 0)
+           - coalesce(sum(quantity) FILTER (WHERE side = 'SELL'), 0) AS net_quantity
+  FROM open_rfqs GROUP BY base_asset),
+latest AS (
+  SELECT pair, price, ts FROM (
+    SELECT pair, price, ts, row_number() OVER (PARTITION BY pair ORDER BY ts DESC, tick_id DESC) AS rn
+    FROM price_ticks WHERE price IS NOT NULL AND NOT (CAST(price AS VARCHAR) LIKE '%nan')) r WHERE rn = 1),
+marks AS (
+  SELECT i.asset, coalesce(l.price, 0.0) AS price, l.price IS NULL AS price_missing
+  FROM inv i LEFT JOIN latest l ON l.pair = i.asset || '/EUR'),
+lims AS (
+  SELECT i.asset,
+         coalesce(CASE WHEN (CAST(a.pnl_limit AS VARCHAR) LIKE '%nan') THEN NULL ELSE a.pnl_limit END, -1.0) AS pnl_limit,
+         coalesce(CASE WHEN (CAST(a.delta_limit AS VARCHAR) LIKE '%nan') THEN NULL ELSE a.delta_limit END, 100.0) AS delta_limit
+  FROM inv i LEFT JOIN asset_limits a ON a.asset = i.asset),
+measured AS (
+  SELECT i.asset, i.current_delta, i.net_quantity, i.current_delta / nullif(i.net_quantity, 0) AS vwap,
+         m.price, m.price_missing, l.pnl_limit, l.delta_limit
+  FROM inv i JOIN marks m ON m.asset = i.asset JOIN lims l ON l.asset = i.asset),
+pnl AS (
+  SELECT *,
+         CASE WHEN current_delta = 0 OR vwap IS NULL OR vwap = 0 THEN NULL
+              ELSE round_even((price - vwap) / vwap * sign(current_delta) * 100 * 100, 0) / 100 END AS current_pnl,
+         CASE WHEN current_delta = 0 OR vwap IS NULL OR vwap = 0 THEN 'flat' ELSE 'ok' END AS status
+  FROM measured),
+monitor AS (
+  SELECT asset, current_delta, net_quantity, vwap, price, price_missing, current_pnl, pnl_limit, delta_limit, status,
+         CASE WHEN current_pnl < pnl_limit AND abs(current_delta) < delta_limit THEN 'PNL'
+              WHEN current_pnl > pnl_limit AND abs(current_delta) > delta_limit THEN 'DELTA'
+              WHEN current_pnl < pnl_limit AND abs(current_delta) > delta_limit THEN 'PNL AND DELTA' END AS alert
+  FROM pnl),
+alerts AS (
+  SELECT asset, 'SIM Alert - ' || asset || ' - ' || alert AS title,
+         'Asset ' || asset || ': PnL Position ' || printf('%.2f', current_pnl) || '. Value Position '
+           || printf('%.2f', current_delta) || '.' AS message,
+         1 AS priority
+  FROM monitor WHERE alert IS NOT NULL)
+"""
+
+
+def inventory_sql(select: str) -> str:
+    return f"WITH {INVENTORY_CTES} {select}"
+
+
+OPEN_RFQS_SQL = inventory_sql("SELECT * FROM open_rfqs")
+ONE_RFQ_PER_ASSET_SQL = inventory_sql(
+    "SELECT * FROM open_rfqs WHERE rfq_id IN (SELECT min(rfq_id) FROM open_rfqs GROUP BY base_asset)"
+)
+ASSET_BASKETS_SQL = inventory_sql(
+    "SELECT base_asset AS asset, count(*) AS rfq_count, list_sort(list(rfq_id)) AS rfq_ids FROM open_rfqs GROUP BY 1"
+)
+NET_OPEN_DELTA_SQL = inventory_sql("SELECT asset, current_delta FROM inv")
+NET_VWAP_SQL = inventory_sql(
+    "SELECT asset, current_delta AS net_value, net_quantity, current_delta / nullif(net_quantity, 0) AS vwap FROM inv"
+)
+LATEST_PRICES_SQL = inventory_sql("SELECT * FROM latest")
+MARK_PRICES_SQL = inventory_sql("SELECT * FROM marks")
+RESOLVE_LIMITS_SQL = inventory_sql("SELECT * FROM lims")
+UNREALIZED_PNL_SQL = inventory_sql("SELECT asset, current_pnl, status FROM pnl")
+CLASSIFY_ALERTS_SQL = inventory_sql("SELECT asset, alert FROM monitor")
+ALERT_MESSAGES_SQL = inventory_sql("SELECT * FROM alerts")
+INVENTORY_MONITOR_SQL = inventory_sql("SELECT * FROM monitor")
+INVENTORY_RECORD_SQL = inventory_sql(
+    "SELECT asset, TIMESTAMP '2026-01-01 00:00:00' AS as_of, current_delta, vwap, current_pnl, pnl_limit, delta_limit "
+    "FROM monitor WHERE status = 'ok'"
+)
+ALERTS_RECORD_SQL = inventory_sql(
+    "SELECT title, message, priority, TIMESTAMP '2026-01-01 00:00:00' AS as_of FROM alerts"
+)
+USDT_BASKET_SQL = inventory_sql("SELECT * FROM open_rfqs WHERE base_asset = 'USDT'")
+EXECUTED_RFQS_WINDOW_SQL = """
+SELECT * FROM quote_requests
+WHERE accepted_at IS NOT NULL AND executed_at IS NOT NULL
+  AND executed_at BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-04-01 00:00:00'"""

@@ -182,3 +182,68 @@ def events_in_periods(
         .unionByName(fee.select("epoch_t", F.lit("fee").alias("kind"), F.col("mutation_id").alias("event_id")))
         .unionByName(flow.select("epoch_t", F.lit("flow").alias("kind"), F.col("flow_id").alias("event_id")))
     )
+
+
+# Reference SQL (DuckDB) for the period reports; builds on the snapshot CTEs.
+PERIOD_CTES = """
+periods AS (
+  SELECT l.epoch_t_1, l.epoch_t, t1.ts AS ts_t_1, t.ts AS ts_t, f1.fx AS fx_t_1, f.fx AS fx_t
+  FROM (SELECT lag(epoch) OVER (ORDER BY epoch) AS epoch_t_1, epoch AS epoch_t FROM epochs) l
+  LEFT JOIN times t ON t.epoch = l.epoch_t LEFT JOIN times t1 ON t1.epoch = l.epoch_t_1
+  LEFT JOIN fx f ON f.epoch = l.epoch_t LEFT JOIN fx f1 ON f1.epoch = l.epoch_t_1
+  WHERE l.epoch_t_1 IS NOT NULL),
+later AS (SELECT p.epoch_t, p.epoch_t_1, c.* FROM periods p JOIN corrected c ON c.epoch = p.epoch_t),
+earlier AS (SELECT p.epoch_t, p.epoch_t_1, c.* FROM periods p JOIN corrected c ON c.epoch = p.epoch_t_1),
+aligned AS (
+  SELECT coalesce(a.epoch_t, b.epoch_t) AS epoch_t, coalesce(a.epoch_t_1, b.epoch_t_1) AS epoch_t_1,
+         coalesce(a.asset, b.asset) AS asset,
+         coalesce(a.price, 0) AS price_t, coalesce(b.price, 0) AS price_t_1,
+         coalesce(a.diff_native, 0) AS diff_native_t, coalesce(b.diff_native, 0) AS diff_native_t_1,
+         coalesce(a.current_nominal, 0) AS current_nominal_t, coalesce(b.current_nominal, 0) AS current_nominal_t_1,
+         a.ts AS ts_t, b.ts AS ts_t_1
+  FROM later a FULL JOIN earlier b
+    ON a.epoch_t = b.epoch_t AND a.epoch_t_1 = b.epoch_t_1 AND a.asset = b.asset)
+"""
+
+
+def _with(*blocks: str) -> str:
+    return "WITH " + ",".join(blocks)
+
+
+def period_sql(snapshot_ctes: str, select: str) -> str:
+    """A reference query over the snapshot and period CTEs."""
+    return f"{_with(snapshot_ctes, PERIOD_CTES)} {select}"
+
+
+CONSECUTIVE_PERIODS_SELECT = "SELECT * FROM periods"
+ALIGNED_SNAPSHOTS_SELECT = "SELECT * FROM aligned"
+ASSET_APPEARANCES_SELECT = """
+SELECT epoch_t, asset, CASE WHEN ts_t_1 IS NULL THEN 'new' ELSE 'vanished' END AS change,
+       sum(CASE WHEN ts_t_1 IS NULL THEN diff_native_t ELSE diff_native_t_1 END) AS diff_native
+FROM aligned WHERE ts_t IS NULL OR ts_t_1 IS NULL
+GROUP BY epoch_t, epoch_t_1, asset, 3"""
+PERIOD_CORRECTIONS_SELECT = """
+SELECT p.epoch_t, p.epoch_t_1, c.correction_id, c.epoch, c.asset, c.diff_native, c.comments
+FROM periods p JOIN corr c ON c.epoch = p.epoch_t OR c.epoch = p.epoch_t_1"""
+EVENTS_IN_PERIODS_SELECT = """
+SELECT p.epoch_t, 'rfq' AS kind, q.rfq_id AS event_id FROM periods p JOIN quote_requests q
+  ON q.accepted_at IS NOT NULL AND q.executed_at >= p.ts_t_1 AND q.executed_at <= p.ts_t
+UNION ALL
+SELECT p.epoch_t, 'fee', m.mutation_id FROM periods p JOIN ledger_mutations m
+  ON m.asset = 'USDT' AND m.sub_type = 'FUNDING_FEE' AND m.ts > p.ts_t_1 AND m.ts < p.ts_t
+UNION ALL
+SELECT p.epoch_t, 'flow', f.flow_id FROM periods p JOIN reward_flows f
+  ON CAST(f.flow_date AS TIMESTAMP) >= p.ts_t_1 AND CAST(f.flow_date AS TIMESTAMP) <= p.ts_t + INTERVAL 1 DAY"""
+
+
+def _full(select: str) -> str:
+    from deskrecon.operators.snapshots import SNAPSHOT_CTES
+
+    return period_sql(SNAPSHOT_CTES, select)
+
+
+CONSECUTIVE_PERIODS_SQL = _full(CONSECUTIVE_PERIODS_SELECT)
+ALIGNED_SNAPSHOTS_SQL = _full(ALIGNED_SNAPSHOTS_SELECT)
+ASSET_APPEARANCES_SQL = _full(ASSET_APPEARANCES_SELECT)
+PERIOD_CORRECTIONS_SQL = _full(PERIOD_CORRECTIONS_SELECT)
+EVENTS_IN_PERIODS_SQL = _full(EVENTS_IN_PERIODS_SELECT)

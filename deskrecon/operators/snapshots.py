@@ -244,3 +244,92 @@ def snapshot_as_of(positions: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 def as_datetime(value: str | datetime) -> datetime:
     return value if isinstance(value, datetime) else datetime.fromisoformat(value)
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names),
+# stating what the snapshot reports return. Tests compare the jobs with it.
+# Common table expressions shared by the reports below.
+SNAPSHOT_CTES = """
+normalized AS (
+  SELECT account, asset,
+         CASE WHEN (CAST(price AS VARCHAR) LIKE '%nan') THEN NULL ELSE price END AS price,
+         CASE WHEN (CAST(current_quantity AS VARCHAR) LIKE '%nan') THEN NULL ELSE current_quantity END AS current_quantity,
+         CASE WHEN (CAST(desired_quantity AS VARCHAR) LIKE '%nan') THEN NULL ELSE desired_quantity END AS desired_quantity,
+         CASE WHEN (CAST(global_desired_quantity AS VARCHAR) LIKE '%nan') THEN NULL ELSE global_desired_quantity END AS global_desired_quantity,
+         CASE WHEN (CAST(expected_quantity AS VARCHAR) LIKE '%nan') THEN NULL ELSE expected_quantity END AS expected_quantity,
+         CASE WHEN (CAST(native_difference AS VARCHAR) LIKE '%nan') THEN NULL ELSE native_difference END AS native_difference,
+         CASE WHEN (CAST(nominal_difference AS VARCHAR) LIKE '%nan') THEN NULL ELSE nominal_difference END AS nominal_difference,
+         CASE WHEN (CAST(nominal_quantity AS VARCHAR) LIKE '%nan') THEN NULL ELSE nominal_quantity END AS nominal_quantity,
+         epoch, ts
+  FROM recon_positions),
+held AS (
+  SELECT epoch, asset, price, ts,
+         coalesce(sum(current_quantity), 0) AS current_quantity,
+         coalesce(sum(global_desired_quantity), 0) AS desired_quantity
+  FROM normalized
+  WHERE epoch IS NOT NULL AND asset IS NOT NULL AND price IS NOT NULL AND ts IS NOT NULL
+  GROUP BY epoch, asset, price, ts),
+net AS (
+  SELECT epoch, asset, price, ts, current_quantity, desired_quantity,
+         current_quantity - desired_quantity AS diff_native,
+         (current_quantity - desired_quantity) * price AS diff_nominal,
+         current_quantity * price AS current_nominal,
+         count(*) OVER (PARTITION BY epoch, asset) AS group_count
+  FROM held),
+corr AS (
+  SELECT correction_id, epoch, asset, difference_native AS diff_native, comments, created_at
+  FROM recon_corrections),
+fixes AS (
+  SELECT epoch, asset,
+         arg_max(diff_native, correction_id) FILTER (WHERE diff_native IS NOT NULL) AS fix_diff,
+         arg_max(comments, correction_id) FILTER (WHERE comments IS NOT NULL) AS comments,
+         max(correction_id) AS correction_id,
+         arg_max(created_at, correction_id) FILTER (WHERE created_at IS NOT NULL) AS created_at
+  FROM corr GROUP BY epoch, asset),
+corrected AS (
+  SELECT n.epoch, n.asset, n.price, n.ts, n.current_quantity, n.current_nominal,
+         coalesce(f.fix_diff, n.diff_native) AS diff_native, n.diff_nominal,
+         f.correction_id, f.comments, f.created_at
+  FROM net n LEFT JOIN fixes f ON n.epoch = f.epoch AND n.asset = f.asset),
+epochs AS (SELECT DISTINCT epoch FROM recon_positions),
+first_asset AS (
+  SELECT epoch, min(asset) AS asset FROM recon_positions WHERE ts IS NOT NULL GROUP BY epoch),
+times AS (
+  SELECT e.epoch, t.ts FROM epochs e LEFT JOIN (
+    SELECT p.epoch, min(p.ts) AS ts FROM recon_positions p
+    JOIN first_asset a ON p.epoch = a.epoch AND p.asset = a.asset
+    WHERE p.ts IS NOT NULL GROUP BY p.epoch) t ON e.epoch = t.epoch),
+fx AS (
+  SELECT e.epoch, CASE WHEN c.n = 1 THEN c.p END AS fx, coalesce(c.n, 0) AS eur_rows
+  FROM epochs e LEFT JOIN (
+    SELECT epoch, count(*) AS n, max(price) AS p FROM corrected WHERE asset = 'EUR' GROUP BY epoch
+  ) c ON e.epoch = c.epoch)
+"""
+
+NORMALIZED_POSITIONS_SQL = f"WITH {SNAPSHOT_CTES} SELECT * FROM normalized"
+HELD_VS_REQUIRED_SQL = f"WITH {SNAPSHOT_CTES} SELECT epoch, asset, price, ts, current_quantity, desired_quantity FROM held"
+VALUED_POSITIONS_SQL = (
+    f"WITH {SNAPSHOT_CTES} SELECT epoch, asset, price, ts, current_quantity, desired_quantity, diff_native, "
+    "diff_nominal, current_nominal FROM net"
+)
+NET_POSITIONS_SQL = f"WITH {SNAPSHOT_CTES} SELECT * FROM net"
+CORRECTIONS_SQL = f"WITH {SNAPSHOT_CTES} SELECT * FROM corr"
+CORRECTED_SNAPSHOTS_SQL = f"WITH {SNAPSHOT_CTES} SELECT * FROM corrected"
+UNMATCHED_CORRECTIONS_SQL = f"""WITH {SNAPSHOT_CTES}
+SELECT c.correction_id, c.epoch, c.asset, c.diff_native,
+       CASE WHEN c.epoch IN (SELECT epoch FROM net) THEN 'no_asset' ELSE 'no_epoch' END AS reason
+FROM corr c
+WHERE NOT EXISTS (SELECT 1 FROM net n WHERE n.epoch = c.epoch AND n.asset = c.asset)"""
+SNAPSHOT_TIMES_SQL = f"WITH {SNAPSHOT_CTES} SELECT * FROM times"
+SNAPSHOT_FX_SQL = f"WITH {SNAPSHOT_CTES} SELECT * FROM fx"
+LATEST_TWO_SNAPSHOTS_SQL = """
+SELECT * FROM recon_positions
+WHERE epoch IN (SELECT DISTINCT epoch FROM recon_positions ORDER BY epoch DESC LIMIT 2)"""
+LATEST_SNAPSHOT_SQL = "SELECT * FROM recon_positions WHERE epoch = (SELECT max(epoch) FROM recon_positions)"
+SNAPSHOT_AS_OF_DAILY_SQL = """
+WITH cutoffs AS (
+  SELECT CAST(d AS DATE) + INTERVAL 22 HOUR AS cutoff
+  FROM range(DATE '2024-01-01', DATE '2025-12-31' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+resolved AS (
+  SELECT c.cutoff, (SELECT max(ts) FROM recon_positions p WHERE p.ts <= c.cutoff) AS as_of_ts FROM cutoffs c)
+SELECT r.cutoff, p.* FROM resolved r JOIN recon_positions p ON p.ts = r.as_of_ts"""
