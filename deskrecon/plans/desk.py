@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +54,14 @@ class Desk:
 
     @cached_property
     def corrected(self) -> DataFrame:
+        """Corrected snapshots, persisted: the FX rates, the periods and both alignment sides read them.
+
+        A lost cached block is recomputed from its lineage.
+        """
         if self._corrected is not None:
             return self._corrected
-        return snapshots.corrected_snapshots(self.tables.positions, self.tables.corrections)
+        built = snapshots.corrected_snapshots(self.tables.positions, self.tables.corrections)
+        return built.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def times(self) -> DataFrame:
