@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deskrecon.config import DEFAULT_CONFIG, DeskConfig
 from deskrecon.functions.columns import nan_to_null, sum_or_zero
+from deskrecon.functions.joins import broadcast_checked
 
 MEASURES = (
     "price", "current_quantity", "desired_quantity", "global_desired_quantity", "expected_quantity",
@@ -231,15 +232,17 @@ def as_of_times(positions: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return resolved
 
 
-def snapshot_as_of(positions: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def snapshot_as_of(positions: DataFrame, cutoffs: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
     """For each cut-off, the whole snapshot stamped with the latest ts at or before it.
 
     Only rows whose ts equals that time exactly are returned, so rows of the
-    same epoch stamped seconds later are left out.
+    same epoch stamped seconds later are left out. The resolved times (one
+    row per cut-off) are broadcast behind a size check, so the snapshot rows
+    are never shuffled on their time, where one value holds a whole snapshot.
     """
-    resolved = as_of_times(positions, cutoffs)
+    resolved = broadcast_checked(as_of_times(positions, cutoffs), cfg.max_broadcast_rows)
     cols = [c for c in positions.columns]
-    return resolved.join(positions, resolved["as_of_ts"] == positions["ts"]).select("cutoff", *cols)
+    return positions.join(resolved, positions["ts"] == resolved["as_of_ts"]).select("cutoff", *cols)
 
 
 def as_datetime(value: str | datetime) -> datetime:

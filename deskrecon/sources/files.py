@@ -25,8 +25,12 @@ CSV_WRITE = {
     "nullValue": "",
     "emptyValue": '""',
 }
+# On read an unquoted empty field (a written null) becomes this marker and then
+# null, while a quoted empty field stays an empty string.
+NULL_MARKER = "\u0000"
 CSV_READ = {
     "header": "true",
+    "nullValue": NULL_MARKER,
     "timestampNTZFormat": TIMESTAMP_TEXT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
