@@ -175,9 +175,13 @@ def trailing_history(store: DataFrame, watchlist: DataFrame, points: int = DEFAU
     )
 
 
-def latest_watchlist(watchlist: DataFrame) -> DataFrame:
-    """The watchlist rows of the latest period (greatest ``epoch_t``)."""
-    latest = watchlist.select(F.max("epoch_t").alias("epoch_t"))
+def latest_watchlist(watchlist: DataFrame, periods: DataFrame) -> DataFrame:
+    """The watchlist rows of the latest period (greatest ``epoch_t`` of all periods).
+
+    When the latest period has no break the result is empty, even if earlier
+    periods had some.
+    """
+    latest = periods.select(F.max("epoch_t").alias("epoch_t"))
     return watchlist.join(latest, "epoch_t", "left_semi")
 
 
@@ -222,3 +226,38 @@ CROSS JOIN (SELECT DISTINCT snapshot_date FROM diff_history) d
 LEFT JOIN (SELECT asset, snapshot_date, max(diff_native) AS diff_native FROM diff_history GROUP BY 1, 2) h
   ON h.asset = a.asset AND h.snapshot_date = d.snapshot_date"""
 STORED_HISTORY_SQL = "SELECT asset, snapshot_date, diff_native FROM diff_history"
+
+
+def _append_sql(select: str) -> str:
+    from deskrecon.operators.snapshots import SNAPSHOT_CTES
+
+    return f"""WITH {SNAPSHOT_CTES},
+values_by_epoch AS (
+  SELECT c.epoch, c.asset, CAST(t.ts AS DATE) AS snapshot_date,
+         arg_max(c.diff_native, {{'ts': c.ts, 'price': c.price}}) AS diff_native
+  FROM corrected c JOIN times t ON t.epoch = c.epoch GROUP BY c.epoch, c.asset, CAST(t.ts AS DATE)),
+ranked_epochs AS (SELECT epoch, row_number() OVER (ORDER BY epoch DESC) AS r FROM epochs),
+latest AS (SELECT v.asset, v.snapshot_date, v.diff_native FROM values_by_epoch v
+           JOIN ranked_epochs e ON e.epoch = v.epoch AND e.r = 1),
+merged AS (
+  SELECT asset, snapshot_date, diff_native FROM diff_history
+  UNION ALL
+  SELECT asset, snapshot_date, diff_native FROM latest
+  WHERE snapshot_date NOT IN (SELECT snapshot_date FROM diff_history)),
+appended AS (
+  SELECT a.asset, d.snapshot_date, m.diff_native
+  FROM (SELECT DISTINCT asset FROM merged) a CROSS JOIN (SELECT DISTINCT snapshot_date FROM merged) d
+  LEFT JOIN (SELECT asset, snapshot_date, max(diff_native) AS diff_native FROM merged GROUP BY 1, 2) m
+    ON m.asset = a.asset AND m.snapshot_date = d.snapshot_date),
+second AS (
+  SELECT v.asset, v.diff_native FROM values_by_epoch v JOIN ranked_epochs e ON e.epoch = v.epoch AND e.r = 2
+  WHERE v.diff_native IS NOT NULL)
+{select}"""
+
+
+HISTORY_APPEND_SQL = _append_sql("SELECT * FROM appended")
+HISTORY_RESTATE_SQL = _append_sql("""
+SELECT a.asset, a.snapshot_date,
+       CASE WHEN a.snapshot_date = (SELECT max(snapshot_date) FROM appended) AND s.diff_native IS NOT NULL
+            THEN s.diff_native ELSE a.diff_native END AS diff_native
+FROM appended a LEFT JOIN second s ON s.asset = a.asset""")

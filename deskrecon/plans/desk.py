@@ -230,3 +230,41 @@ def daily_bucket_overview(desk: Desk, start=None, end=None) -> DataFrame:
     times = small.select("day", "ts_t", "ts_t_1")
     overview = attribution.bucket_overview(metrics, keys=("day", "bucket")).join(times, "day")
     return overview.select("day", "bucket", "ts_t", "ts_t_1", *attribution.OVERVIEW_METRICS)
+
+
+def _daily_overview_sql() -> str:
+    from deskrecon.operators.attribution import METRIC_CTES, OVERVIEW_METRICS
+    from deskrecon.operators.snapshots import SNAPSHOT_CTES
+
+    metrics = ", ".join(f"CAST(trunc(m.{x}) AS BIGINT) AS {x}" for x in OVERVIEW_METRICS)
+    return f"""WITH {SNAPSHOT_CTES},
+days AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2024-01-01', DATE '2025-12-31' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+in_force AS (
+  SELECT day, (SELECT max(ts) FROM recon_positions p WHERE p.ts <= d.day + INTERVAL 22 HOUR) AS m FROM days d),
+in_force_before AS (
+  SELECT day, (SELECT max(ts) FROM recon_positions p WHERE p.ts <= d.day - INTERVAL 2 HOUR) AS m FROM days d),
+pairs AS (
+  SELECT a.day, a.m AS ts_t, b.m AS ts_t_1 FROM in_force a JOIN in_force_before b ON b.day = a.day
+  WHERE a.m IS NOT NULL AND b.m IS NOT NULL AND a.m <> b.m),
+eur_fx AS (
+  SELECT ts, CASE WHEN count(*) = 1 THEN max(price) END AS fx FROM corrected WHERE asset = 'EUR' GROUP BY ts),
+periods AS (
+  SELECT p.day AS epoch_t, p.day AS epoch_t_1, p.ts_t, p.ts_t_1, f1.fx AS fx_t, f0.fx AS fx_t_1
+  FROM pairs p LEFT JOIN eur_fx f1 ON f1.ts = p.ts_t LEFT JOIN eur_fx f0 ON f0.ts = p.ts_t_1),
+later AS (SELECT p.epoch_t, c.* FROM periods p JOIN corrected c ON c.ts = p.ts_t),
+earlier AS (SELECT p.epoch_t, c.* FROM periods p JOIN corrected c ON c.ts = p.ts_t_1),
+aligned AS (
+  SELECT coalesce(a.epoch_t, b.epoch_t) AS epoch_t, coalesce(a.epoch_t, b.epoch_t) AS epoch_t_1,
+         coalesce(a.asset, b.asset) AS asset,
+         coalesce(a.price, 0) AS price_t, coalesce(b.price, 0) AS price_t_1,
+         coalesce(a.diff_native, 0) AS diff_native_t, coalesce(b.diff_native, 0) AS diff_native_t_1,
+         coalesce(a.current_nominal, 0) AS current_nominal_t, coalesce(b.current_nominal, 0) AS current_nominal_t_1,
+         a.ts AS ts_t, b.ts AS ts_t_1
+  FROM later a FULL JOIN earlier b ON a.epoch_t = b.epoch_t AND a.asset = b.asset),
+{METRIC_CTES}
+SELECT m.epoch_t AS day, m.bucket, p.ts_t, p.ts_t_1, {metrics}
+FROM metrics m JOIN periods p ON p.epoch_t = m.epoch_t"""
+
+
+# Reference SQL (DuckDB) for the daily overview, over the default reporting span.
+DAILY_BUCKET_OVERVIEW_SQL = _daily_overview_sql()

@@ -384,7 +384,7 @@ def history_rebuild(spark, root):
 
 def trailing_history(spark, root, points: int = DEFAULT_CONFIG.trailing_points):
     d = _desk(spark, root)
-    return history.trailing_history(d.history_rebuild(), history.latest_watchlist(d.watchlist), points)
+    return history.trailing_history(d.history_rebuild(), history.latest_watchlist(d.watchlist, d.periods), points)
 
 
 def history_export(spark, root, out: str | None = None):
@@ -431,7 +431,7 @@ def reconciliation_run(spark, root, pairs: list[tuple[int, int]] | None = None,
     watch = spark.read.parquet(f"{target}/break_watchlist")
     files.write_history_store(desk.history_rebuild(), f"{target}/history")
     store = files.read_history_store(spark, f"{target}/history")
-    history.trailing_history(store, history.latest_watchlist(watch), cfg.trailing_points).write.mode(
+    history.trailing_history(store, history.latest_watchlist(watch, period_table), cfg.trailing_points).write.mode(
         "overwrite"
     ).parquet(f"{target}/trailing_history")
     desk.overview.write.mode("overwrite").parquet(f"{target}/bucket_overview")

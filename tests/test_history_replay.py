@@ -45,3 +45,18 @@ def test_rebuild_equals_replay(spark, scale):
     assert got.keys() == expected.keys()
     diff = [k for k in got if not oracle._close(got[k], expected[k], 1e-12)]
     assert not diff, diff[:5]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_trailing_history_is_the_last_points_of_flagged_assets(spark, scale):
+    from deskrecon.plans import jobs
+
+    root = oracle.data_root(scale)
+    desk = Desk(Tables(spark, root))
+    store = {(r.asset, r.snapshot_date): r.diff_native for r in desk.history_rebuild().collect()}
+    latest = max(r.epoch_t for r in desk.periods.collect())
+    flagged = {r.asset for r in desk.watchlist.collect() if r.epoch_t == latest}
+    last_dates = sorted({d for _, d in store}, reverse=True)[:20]
+    expected = {(a, d): store[(a, d)] for (a, d) in store if a in flagged and d in last_dates}
+    got = {(r.asset, r.snapshot_date): r.diff_native for r in jobs.trailing_history(spark, root).collect()}
+    assert got == expected
