@@ -42,7 +42,9 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, round(x, 3) if isinstance(x, float) else x) for x in row)
+    # Floats sort by their first ten significant digits, so last-bit differences
+    # between engines do not change the order.
+    return tuple((x is None, float(f"{x:.10g}") if isinstance(x, float) else x) for x in row)
 
 
 def _close(a, b, rel: float) -> bool:
