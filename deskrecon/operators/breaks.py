@@ -149,6 +149,29 @@ def ranked_breaks(report: DataFrame) -> DataFrame:
     )
 
 
+
+def break_streaks(watchlist: DataFrame, periods: DataFrame) -> DataFrame:
+    """How long each flagged asset has been a break: consecutive flagged periods up to each one.
+
+    Periods are numbered in ``epoch_t`` order (one row per snapshot, so the
+    numbering runs over a small table). Within an asset, flagged periods with
+    consecutive numbers form one run ("gaps and islands": the period number
+    minus the asset's own flag count is constant along a run). ``streak`` is
+    the position in the run and ``since_epoch_t`` the period that opened it.
+    """
+    numbered = periods.select(
+        "epoch_t", F.row_number().over(Window.orderBy("epoch_t")).cast("bigint").alias("period_no")
+    )
+    flagged = watchlist.select("epoch_t", "asset").distinct().join(numbered, "epoch_t")
+    per_asset = Window.partitionBy("asset").orderBy("period_no")
+    runs = flagged.withColumn("run", F.col("period_no") - F.row_number().over(per_asset))
+    in_run = Window.partitionBy("asset", "run").orderBy("period_no")
+    return runs.select(
+        "epoch_t", "asset",
+        F.row_number().over(in_run).cast("bigint").alias("streak"),
+        F.first("epoch_t").over(in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("since_epoch_t"),
+    )
+
 # Reference SQL (DuckDB) for moves, flows and breaks; builds on the period CTEs.
 NET_FLOWS_CTE = """
 net_flows AS (

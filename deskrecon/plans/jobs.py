@@ -191,6 +191,12 @@ def break_watchlist(spark, root):
     return _desk(spark, root).watchlist
 
 
+def break_streaks(spark, root):
+    """Consecutive periods each flagged asset has been a break, for every flagged period."""
+    d = _desk(spark, root)
+    return breaks.break_streaks(d.watchlist, d.periods)
+
+
 def ranked_breaks(spark, root):
     return breaks.ranked_breaks(_desk(spark, root).breaks_report)
 

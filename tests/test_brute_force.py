@@ -1,4 +1,4 @@
-"""The one-pass history rebuild equals replaying every snapshot one at a time."""
+"""Reports checked against brute-force Python replays of their definitions."""
 
 from __future__ import annotations
 
@@ -60,3 +60,25 @@ def test_trailing_history_is_the_last_points_of_flagged_assets(spark, scale):
     expected = {(a, d): store[(a, d)] for (a, d) in store if a in flagged and d in last_dates}
     got = {(r.asset, r.snapshot_date): r.diff_native for r in jobs.trailing_history(spark, root).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
+def test_break_streaks_count_consecutive_flagged_periods(spark, scale):
+    from deskrecon.plans import jobs
+
+    root = oracle.data_root(scale)
+    desk = Desk(Tables(spark, root))
+    order = sorted(r.epoch_t for r in desk.periods.collect())
+    flagged = {(r.epoch_t, r.asset) for r in desk.watchlist.collect()}
+    expected = {}
+    for asset in {a for _, a in flagged}:
+        streak, since = 0, None
+        for epoch in order:
+            if (epoch, asset) in flagged:
+                since = epoch if streak == 0 else since
+                streak += 1
+                expected[(epoch, asset)] = (streak, since)
+            else:
+                streak = 0
+    got = {(r.epoch_t, r.asset): (r.streak, r.since_epoch_t) for r in jobs.break_streaks(spark, root).collect()}
+    assert got == expected
