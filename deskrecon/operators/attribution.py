@@ -142,7 +142,7 @@ def bucket_overview(metrics: DataFrame, keys: tuple[str, ...] = KEY) -> DataFram
     return metrics.select(*keys, *[truncate_to_long(m).alias(m) for m in OVERVIEW_METRICS])
 
 
-# Reference SQL (DuckDB) for the bucket metrics; builds on the period CTEs.
+# Checking SQL (DuckDB) for the bucket metrics; builds on the period CTEs.
 METRIC_CTES = """
 buckets AS (SELECT * FROM (VALUES ('crypto'), ('stable'), ('usd_stable'), ('eur_stable')) b(bucket)),
 tagged AS (

@@ -172,7 +172,7 @@ def break_streaks(watchlist: DataFrame, periods: DataFrame) -> DataFrame:
         F.first("epoch_t").over(in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("since_epoch_t"),
     )
 
-# Reference SQL (DuckDB) for moves, flows and breaks; builds on the period CTEs.
+# Checking SQL (DuckDB) for moves, flows and breaks; builds on the period CTEs.
 NET_FLOWS_CTE = """
 net_flows AS (
   SELECT flow_id, flow_date, asset,

@@ -207,7 +207,7 @@ def running_balance(movements: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> D
     return joined.select("seq", "ts", "amount", balance.alias("balance"))
 
 
-# Reference SQL (DuckDB) for the movement and history reports.
+# Checking SQL (DuckDB) for the movement and history reports.
 MOVEMENTS_SQL = """
 SELECT seq,
        CASE WHEN regexp_matches(date_text, '^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}$')

@@ -171,7 +171,7 @@ def funding_fees_scan(ledger: DataFrame, t_1, t, cfg: DeskConfig = DEFAULT_CONFI
     )
 
 
-# Reference SQL (DuckDB) for the income reports; builds on the period CTEs.
+# Checking SQL (DuckDB) for the income reports; builds on the period CTEs.
 ACCOUNT_PNL_SELECT = """
 SELECT p.epoch_t, coalesce(a.s, 0) - coalesce(b.s, 0) AS {name}
 FROM periods p

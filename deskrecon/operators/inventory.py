@@ -196,7 +196,7 @@ def alert_rows(monitor: DataFrame, as_of) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the inventory reports.
+# Checking SQL (DuckDB) for the inventory reports.
 INVENTORY_CTES = """
 open_rfqs AS (
   SELECT rfq_id, client_ref, base_asset, quote_asset, side, quantity, quote_quantity, created_at, accepted_at, executed_at

@@ -184,7 +184,7 @@ def events_in_periods(
     )
 
 
-# Reference SQL (DuckDB) for the period reports; builds on the snapshot CTEs.
+# Checking SQL (DuckDB) for the period reports; builds on the snapshot CTEs.
 PERIOD_CTES = """
 periods AS (
   SELECT l.epoch_t_1, l.epoch_t, t1.ts AS ts_t_1, t.ts AS ts_t, f1.fx AS fx_t_1, f.fx AS fx_t
@@ -211,7 +211,7 @@ def _with(*blocks: str) -> str:
 
 
 def period_sql(snapshot_ctes: str, select: str) -> str:
-    """A reference query over the snapshot and period CTEs."""
+    """A checking query over the snapshot and period CTEs."""
     return f"{_with(snapshot_ctes, PERIOD_CTES)} {select}"
 
 

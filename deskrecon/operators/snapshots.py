@@ -249,7 +249,7 @@ def as_datetime(value: str | datetime) -> datetime:
     return value if isinstance(value, datetime) else datetime.fromisoformat(value)
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names),
+# Checking SQL (DuckDB, input tables registered as views under their names),
 # stating what the snapshot reports return. Tests compare the jobs with it.
 # Common table expressions shared by the reports below.
 SNAPSHOT_CTES = """

@@ -266,5 +266,5 @@ SELECT m.epoch_t AS day, m.bucket, p.ts_t, p.ts_t_1, {metrics}
 FROM metrics m JOIN periods p ON p.epoch_t = m.epoch_t"""
 
 
-# Reference SQL (DuckDB) for the daily overview, over the default reporting span.
+# Checking SQL (DuckDB) for the daily overview, over the default reporting span.
 DAILY_BUCKET_OVERVIEW_SQL = _daily_overview_sql()

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference query over the same tables."""
+"""Comparison of a Spark result with a DuckDB checking query over the same tables."""
 
 from __future__ import annotations
 
@@ -67,23 +67,23 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def mismatches(df, con, sql: str, rel: float = 1e-9) -> list[str]:
-    """Differences between the Spark frame and the reference query, as a bag of rows.
+    """Differences between the Spark frame and the checking query, as a bag of rows.
 
-    Columns are matched by name, so the reference may list them in any order;
+    Columns are matched by name, so the checking query may list them in any order;
     floats are compared with a relative tolerance.
     """
     cols, expected = duck_rows(con, sql)
     problems = []
     if set(cols) != set(df.columns):
-        return [f"columns differ: spark {df.columns} vs reference {cols}"]
+        return [f"columns differ: spark {df.columns} vs expected {cols}"]
     got = spark_rows(df.select(*cols))
     if len(got) != len(expected):
-        problems.append(f"row count: spark {len(got)} vs reference {len(expected)}")
+        problems.append(f"row count: spark {len(got)} vs expected {len(expected)}")
     got.sort(key=_key)
     expected.sort(key=_key)
     for g, e in zip(got, expected):
         if not all(_close(a, b, rel) for a, b in zip(g, e)):
-            problems.append(f"spark {g} vs reference {e}")
+            problems.append(f"spark {g} vs expected {e}")
             if len(problems) > 5:
                 break
     return problems
