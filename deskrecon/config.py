@@ -41,7 +41,7 @@ class DeskConfig:
     profit_band_low: float = 0.8
     profit_band_high: float = 1.0
     # Largest small-side table (rows) that may be broadcast to every task.
-    max_broadcast_rows: int = 5_000_000
+    max_broadcast_rows: int = 1_000_000
     # Width of one seq bucket for the two-phase running balance.
     balance_bucket_width: int = 65_536
 
