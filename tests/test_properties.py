@@ -92,3 +92,26 @@ def test_non_adjacent_period(spark, scale):
     pair = (epochs[0], epochs[-1])
     rows = jobs.bucket_overview(spark, root, pairs=[pair]).collect()
     assert len(rows) == 4 and {(r.epoch_t_1, r.epoch_t) for r in rows} == {pair}
+
+
+def test_results_do_not_depend_on_the_broadcast_bound(spark):
+    from dataclasses import replace
+
+    from deskrecon.config import DEFAULT_CONFIG
+    from deskrecon.operators import periods as period_ops
+
+    root = oracle.data_root("odd")
+    no_broadcast = replace(DEFAULT_CONFIG, max_broadcast_rows=0)
+    small, large = Desk(Tables(spark, root)), Desk(Tables(spark, root), no_broadcast)
+    for name in ("overview", "breaks_report", "expected_flows"):
+        a = sorted(map(tuple, getattr(small, name).collect()), key=repr)
+        b = sorted(map(tuple, getattr(large, name).collect()), key=repr)
+        assert a == b, name
+    t = small.tables
+    ev_a = period_ops.events_in_periods(small.periods, t.rfqs, t.ledger, t.reward_flows)
+    ev_b = period_ops.events_in_periods(large.periods, t.rfqs, t.ledger, t.reward_flows, no_broadcast)
+    assert sorted(map(tuple, ev_a.collect())) == sorted(map(tuple, ev_b.collect()))
+    cut = snapshots.daily_cutoffs(spark, "2024-01-01", "2025-12-31")
+    as_a = snapshots.snapshot_as_of(t.positions, cut)
+    as_b = snapshots.snapshot_as_of(t.positions, cut, no_broadcast)
+    assert as_a.count() == as_b.count() and as_a.exceptAll(as_b).isEmpty()
