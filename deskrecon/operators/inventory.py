@@ -136,18 +136,27 @@ def is_flat(vwap: Column, delta: Column) -> Column:
     return (delta == 0) | vwap.isNull() | (vwap == 0)
 
 
-def classify(pnl: Column, delta: Column, pnl_limit: Column, delta_limit: Column) -> Column:
-    """``PNL``, ``DELTA``, ``PNL AND DELTA`` or null; equality with either limit never alerts."""
+def classify(pnl: Column, delta: Column, pnl_limit: Column, delta_limit: Column, inclusive: bool = False) -> Column:
+    """``PNL``, ``DELTA``, ``PNL AND DELTA`` or null.
+
+    By default equality with either limit never alerts; ``inclusive=True``
+    treats reaching a limit as breaching it.
+    """
     a = F.abs(delta)
+    if inclusive:
+        pnl_hit, pnl_ok, delta_hit, delta_ok = pnl <= pnl_limit, pnl > pnl_limit, a >= delta_limit, a < delta_limit
+    else:
+        pnl_hit, pnl_ok, delta_hit, delta_ok = pnl < pnl_limit, pnl > pnl_limit, a > delta_limit, a < delta_limit
     return (
-        F.when((pnl < pnl_limit) & (a < delta_limit), F.lit("PNL"))
-        .when((pnl > pnl_limit) & (a > delta_limit), F.lit("DELTA"))
-        .when((pnl < pnl_limit) & (a > delta_limit), F.lit("PNL AND DELTA"))
+        F.when(pnl_hit & delta_ok, F.lit("PNL"))
+        .when(pnl_ok & delta_hit, F.lit("DELTA"))
+        .when(pnl_hit & delta_hit, F.lit("PNL AND DELTA"))
     )
 
 
 def inventory_monitor(
     inventory: DataFrame, prices: DataFrame, limits: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG,
+    inclusive: bool = False,
 ) -> DataFrame:
     """One monitor pass over every asset with open inventory.
 
@@ -166,7 +175,8 @@ def inventory_monitor(
         F.when(flat, F.lit("flat")).otherwise(F.lit("ok")).alias("status"),
     )
     return out.withColumn(
-        "alert", classify(F.col("current_pnl"), F.col("current_delta"), F.col("pnl_limit"), F.col("delta_limit"))
+        "alert",
+        classify(F.col("current_pnl"), F.col("current_delta"), F.col("pnl_limit"), F.col("delta_limit"), inclusive),
     ).select(*MONITOR_COLUMNS)
 
 

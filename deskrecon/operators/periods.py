@@ -58,11 +58,13 @@ def small_periods(periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataF
     return broadcast_checked(periods.select(*PERIOD_COLUMNS), cfg.max_broadcast_rows)
 
 
-def pair_ends(later: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
+def pair_ends(later: DataFrame, earlier: DataFrame, keys: list[str], carry_price: bool = False) -> DataFrame:
     """Full outer pairing of the later and earlier rows of each period on the exact asset.
 
     Both inputs carry ``keys``, ``asset``, ``price``, ``diff_native``,
-    ``current_nominal`` and ``ts``. A missing side counts as zero, with a null ts.
+    ``current_nominal`` and ``ts``. A missing side counts as zero, with a null
+    ts; with ``carry_price=True`` a vanished asset keeps its earlier price as
+    its later price instead of 0, so its move is valued rather than hidden.
     """
     measures = ("price", "diff_native", "current_nominal", "ts")
     a = later.select(*keys, "asset", *measures).withColumnsRenamed({m: f"{m}_t" for m in measures})
@@ -70,10 +72,15 @@ def pair_ends(later: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFram
     joined = a.join(b, [*keys, "asset"], "full")
     zero = F.lit(0.0)
     filled = ["price_t", "price_t_1", "diff_native_t", "diff_native_t_1", "current_nominal_t", "current_nominal_t_1"]
-    return joined.select(*keys, "asset", *[F.coalesce(c, zero).alias(c) for c in filled], "ts_t", "ts_t_1")
+    exprs = {c: F.coalesce(c, zero) for c in filled}
+    if carry_price:
+        exprs["price_t"] = F.coalesce("price_t", "price_t_1", zero)
+    return joined.select(*keys, "asset", *[exprs[c].alias(c) for c in filled], "ts_t", "ts_t_1")
 
 
-def align_snapshots(corrected: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
+def align_snapshots(
+    corrected: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG, carry_price: bool = False,
+) -> DataFrame:
     """Pair each asset's corrected rows at both ends of every period.
 
     Rows of ``epoch_t`` and ``epoch_t_1`` are matched on the exact asset; every
@@ -88,7 +95,7 @@ def align_snapshots(corrected: DataFrame, periods: DataFrame, cfg: DeskConfig =
     c = corrected.select("epoch", "asset", "price", "diff_native", "current_nominal", "ts")
     later = c.join(p, c["epoch"] == p["epoch_t"]).drop("epoch")
     earlier = c.join(p, c["epoch"] == p["epoch_t_1"]).drop("epoch")
-    return pair_ends(later, earlier, ["epoch_t", "epoch_t_1"])
+    return pair_ends(later, earlier, ["epoch_t", "epoch_t_1"], carry_price)
 
 
 def asset_appearances(aligned: DataFrame) -> DataFrame:

@@ -109,26 +109,29 @@ def correction_overrides(corrections: DataFrame) -> DataFrame:
     )
 
 
-def apply_corrections(net: DataFrame, corrections: DataFrame) -> DataFrame:
+def apply_corrections(net: DataFrame, corrections: DataFrame, revalue: bool = False) -> DataFrame:
     """Overwrite netted rows with the latest non-null correction of their epoch and asset.
 
     Assets match exactly (case and spaces count). ``diff_nominal`` and
-    ``current_nominal`` are left as valued before the correction. Corrections
-    that match no row add nothing, and applying twice equals applying once.
+    ``current_nominal`` are left as valued before the correction, unless
+    ``revalue=True``, which values the corrected ``diff_native`` again.
+    Corrections that match no row add nothing, and applying twice equals
+    applying once.
     """
     fixes = correction_overrides(corrections)
     joined = net.join(fixes, ["epoch", "asset"], "left")
+    diff = F.coalesce(F.col("fix_diff_native"), F.col("diff_native"))
+    nominal = diff * F.col("price") if revalue else F.col("diff_nominal")
     return joined.select(
         "epoch", "asset", "price", "ts", "current_quantity", "current_nominal",
-        F.coalesce(F.col("fix_diff_native"), F.col("diff_native")).alias("diff_native"),
-        "diff_nominal", "correction_id", "comments", "created_at",
+        diff.alias("diff_native"), nominal.alias("diff_nominal"), "correction_id", "comments", "created_at",
     )
 
 
-def corrected_snapshots(positions: DataFrame, corrections: DataFrame) -> DataFrame:
+def corrected_snapshots(positions: DataFrame, corrections: DataFrame, revalue: bool = False) -> DataFrame:
     """The reconciliation's base table: clean, net, value and correct all snapshots."""
     net = value_positions(held_vs_required(normalize_positions(positions)))
-    return apply_corrections(net, corrections_scan(corrections))
+    return apply_corrections(net, corrections_scan(corrections), revalue)
 
 
 def unmatched_corrections(corrections: DataFrame, net: DataFrame) -> DataFrame:

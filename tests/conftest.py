@@ -37,7 +37,10 @@ def make_tables(spark: SparkSession, folder: str, rows: dict[str, list[dict]]) -
 
 @pytest.fixture
 def tables_at(spark, tmp_path):
+    made = []
+
     def build(rows: dict[str, list[dict]]) -> str:
-        return make_tables(spark, str(tmp_path / "tables"), rows)
+        made.append(rows)
+        return make_tables(spark, str(tmp_path / f"tables-{len(made)}"), rows)
 
     return build

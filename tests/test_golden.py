@@ -221,3 +221,21 @@ def test_running_balance_masks_null_amounts(spark):
     )
     got = [r.balance for r in history.running_balance(rows).orderBy("seq").collect()]
     assert got == [10.0, None, 6.0, 12.0]
+
+
+def test_opt_in_fixes(spark, recon, monitor_tables):
+    from deskrecon.operators import periods as period_ops
+
+    t = Tables(spark, recon)
+    revalued = snapshots.corrected_snapshots(t.positions, t.corrections, revalue=True)
+    eth = revalued.where("epoch = 2 AND asset = 'ETH'").collect()[0]
+    assert eth.diff_nominal == -1250.0
+    d = Desk(t)
+    carried = period_ops.align_snapshots(d.corrected, d.periods, carry_price=True)
+    moves = {r.asset: r.delta_nominal for r in breaks.large_moves(carried).collect()}
+    assert moves["OLD"] == -5000.0 and "OLD" not in {r.asset for r in breaks.large_moves(d.aligned).collect()}
+    m = Desk(Tables(spark, monitor_tables))
+    strict = {r.asset: r.alert for r in m.monitor().collect()}
+    inclusive = {r.asset: r.alert for r in inventory.inventory_monitor(
+        m.open_inventory, m.latest_prices, m.tables.limits, inclusive=True).collect()}
+    assert strict["DDD"] is None and inclusive["DDD"] == "PNL AND DELTA"
