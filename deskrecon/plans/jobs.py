@@ -307,11 +307,17 @@ def inventory_monitor(spark, root, as_of: str | datetime = DEFAULT_AS_OF, out: s
     """
     target = out or run_folder(spark, "inventory_monitor")
     monitor = _desk(spark, root).monitor().persist()
-    files.append_table(inventory.inventory_rows(monitor, as_of), f"{target}/open_inventory")
-    files.append_table(inventory.alert_rows(monitor, as_of), f"{target}/alerts")
+    run = _run_key(as_of)
+    files.append_run(inventory.inventory_rows(monitor, as_of), f"{target}/open_inventory", run)
+    files.append_run(inventory.alert_rows(monitor, as_of), f"{target}/alerts", run)
     return monitor
 
 
+def _run_key(as_of) -> str:
+    moment = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(str(as_of))
+    return moment.strftime("%Y%m%dT%H%M%S%f")
+
+
 INVENTORY_TABLE = (
     "asset string, as_of timestamp_ntz, current_delta double, vwap double, current_pnl double, "
     "pnl_limit double, delta_limit double"
@@ -320,10 +326,13 @@ ALERTS_TABLE = "title string, message string, priority int, as_of timestamp_ntz"
 
 
 def inventory_append(spark, root, as_of: str | datetime = DEFAULT_AS_OF, out: str | None = None):
-    """Append one run's inventory rows to a durable table and read the table back."""
+    """Append one run's inventory rows to a durable table and read the table back.
+
+    Earlier runs in the table are kept; running the same run again replaces its own rows.
+    """
     target = f"{out or run_folder(spark, 'inventory_append')}/open_inventory"
     monitor = _desk(spark, root).monitor()
-    files.append_table(inventory.inventory_rows(monitor, as_of), target)
+    files.append_run(inventory.inventory_rows(monitor, as_of), target, _run_key(as_of))
     return files.read_table_at(spark, target, INVENTORY_TABLE)
 
 
@@ -331,7 +340,7 @@ def alerts_sink(spark, root, as_of: str | datetime = DEFAULT_AS_OF, out: str | N
     """Append one run's alerts to an alerts table and read the table back."""
     target = f"{out or run_folder(spark, 'alerts_sink')}/alerts"
     monitor = _desk(spark, root).monitor()
-    files.append_table(inventory.alert_rows(monitor, as_of), target)
+    files.append_run(inventory.alert_rows(monitor, as_of), target, _run_key(as_of))
     return files.read_table_at(spark, target, ALERTS_TABLE)
 
 

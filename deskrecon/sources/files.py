@@ -132,8 +132,23 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_run(df: DataFrame, path: str, run: str) -> None:
+    """Add one run's rows to a durable table, replacing only that run's earlier rows.
+
+    Rows land in the partition ``run=<run>`` with dynamic partition overwrite:
+    every earlier run is kept, and a retried run (after a lost executor or a
+    failed second write) rewrites its own rows instead of adding them twice.
+    """
+    (
+        df.withColumn("run", F.lit(run)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path)
+    )
+
+
 def read_table_at(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """Read a durable table with its schema; run partitions are left out of the columns."""
+    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return spark.read.schema(schema).parquet(path).select(*cols)
 
 
 def jdbc_options(url: str, table: str, partition_column: str | None = None, lower: int | None = None,
