@@ -160,7 +160,8 @@ class Desk:
     # --- history ---------------------------------------------------------
     @cached_property
     def snapshot_values(self) -> DataFrame:
-        return history.snapshot_values(self.corrected, self.times)
+        """Per-snapshot history values, persisted: the rebuild reads them for openers, assets and writes."""
+        return history.snapshot_values(self.corrected, self.times).persist(StorageLevel.MEMORY_AND_DISK)
 
     def history_rebuild(self, store: DataFrame | None = None) -> DataFrame:
         base = self.tables.history if store is None else store

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -399,7 +400,8 @@ def history_rebuild(spark, root):
 
 def trailing_history(spark, root, points: int = DEFAULT_CONFIG.trailing_points):
     d = _desk(spark, root)
-    return history.trailing_history(d.history_rebuild(), history.latest_watchlist(d.watchlist, d.periods), points)
+    store = d.history_rebuild().persist(StorageLevel.MEMORY_AND_DISK)
+    return history.trailing_history(store, history.latest_watchlist(d.watchlist, d.periods), points)
 
 
 def history_export(spark, root, out: str | None = None):
