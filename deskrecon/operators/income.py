@@ -15,56 +15,72 @@ from deskrecon.functions.columns import divide, nan_to_null, zero_if_missing
 from deskrecon.operators.periods import executed_rfqs_in_periods, funding_fees_in_periods
 
 
-def per_epoch_sum(positions: DataFrame, where: Column, value: Column, name: str) -> DataFrame:
-    """Sum of ``value`` (null and NaN as 0) over the rows matching ``where``, per epoch."""
-    return positions.where(where).groupBy("epoch").agg(F.sum(zero_if_missing(value)).alias(name))
+def epoch_figures(positions: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every per-snapshot figure the income reports need, from one pass over the raw rows.
 
+    One row per distinct epoch. Sums treat null and NaN values as 0 but are
+    null when the epoch has no matching row at all; the EUR rows of the bank,
+    client and custody accounts are counted and their value kept, so the
+    bank surplus can tell a missing or doubled row from a value.
+    """
+    acct, asset = F.col("account"), F.col("asset")
+    nd, pend = zero_if_missing("nominal_difference"), zero_if_missing("nominal_pending")
+    si, yf = acct == F.lit(cfg.trading_account), acct == F.lit(cfg.yield_account)
+    settle = asset == F.lit(cfg.settlement_asset)
+    stable = asset.isin(list(cfg.stables))
+    eur = asset == F.lit(cfg.base_currency)
+
+    def eur_stats(account: str, value: str, prefix: str) -> list[Column]:
+        hit = eur & (acct == F.lit(account))
+        return [F.count_if(hit).alias(f"{prefix}_rows"), F.max(F.when(hit, nan_to_null(value))).alias(f"{prefix}_value")]
+
+    return positions.groupBy("epoch").agg(
+        F.sum(F.when(si, nd)).alias("si_nd"),
+        F.sum(F.when(yf, nd)).alias("yf_nd"),
+        F.sum(F.when(si & settle, nd)).alias("si_settle_nd"),
+        F.sum(F.when(si & settle, pend)).alias("si_settle_pend"),
+        F.sum(F.when(si & stable, nd)).alias("si_stable"),
+        F.sum(F.when(yf & stable, nd)).alias("yf_stable"),
+        *eur_stats(cfg.bank_account, "current_quantity", "bank"),
+        *eur_stats(cfg.client_account, "desired_quantity", "client"),
+        *eur_stats(cfg.custody_account, "desired_quantity", "custody"),
+    )
 
-def _at_both_ends(periods: DataFrame, sums: DataFrame, name: str) -> DataFrame:
-    later = sums.withColumnsRenamed({"epoch": "epoch_t", name: f"{name}_t"})
-    earlier = sums.withColumnsRenamed({"epoch": "epoch_t_1", name: f"{name}_t_1"})
+
+def _at_both_ends(periods: DataFrame, figures: DataFrame, cols: list[str]) -> DataFrame:
+    """Each period with the figures of its later (``_t``) and earlier (``_t_1``) snapshot; missing sums are 0."""
+    later = figures.select(F.col("epoch").alias("epoch_t"), *[F.col(c).alias(f"{c}_t") for c in cols])
+    earlier = figures.select(F.col("epoch").alias("epoch_t_1"), *[F.col(c).alias(f"{c}_t_1") for c in cols])
     out = periods.select("epoch_t", "epoch_t_1").join(later, "epoch_t", "left").join(earlier, "epoch_t_1", "left")
-    return out.fillna(0.0, subset=[f"{name}_t", f"{name}_t_1"])
+    return out.fillna(0.0, subset=[f"{c}{e}" for c in cols for e in ("_t", "_t_1")])
 
 
-def account_pnl(positions: DataFrame, periods: DataFrame, account: str, name: str) -> DataFrame:
+def account_pnl(figures: DataFrame, periods: DataFrame, column: str, name: str) -> DataFrame:
     """Change of an account's summed ``nominal_difference`` over each period (all assets)."""
-    sums = per_epoch_sum(positions, F.col("account") == F.lit(account), F.col("nominal_difference"), "nd")
-    both = _at_both_ends(periods, sums, "nd")
-    return both.select("epoch_t", "epoch_t_1", (F.col("nd_t") - F.col("nd_t_1")).alias(name))
+    both = _at_both_ends(periods, figures, [column])
+    return both.select("epoch_t", "epoch_t_1", (F.col(f"{column}_t") - F.col(f"{column}_t_1")).alias(name))
 
 
-def trading_account_pnl(positions: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
-    return account_pnl(positions, periods, cfg.trading_account, "si_pnl")
+def trading_account_pnl(figures: DataFrame, periods: DataFrame) -> DataFrame:
+    """Profit of the trading account: change of its summed nominal difference."""
+    return account_pnl(figures, periods, "si_nd", "si_pnl")
 
 
-def yield_account_pnl(positions: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
-    return account_pnl(positions, periods, cfg.yield_account, "yf_pnl")
+def yield_account_pnl(figures: DataFrame, periods: DataFrame) -> DataFrame:
+    """Profit of the yield account: change of its summed nominal difference."""
+    return account_pnl(figures, periods, "yf_nd", "yf_pnl")
 
 
-def settlement_asset_pnl(
-    positions: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG, symmetric_pending: bool = False,
-) -> DataFrame:
+def settlement_asset_pnl(figures: DataFrame, periods: DataFrame, symmetric_pending: bool = False) -> DataFrame:
     """Change of the trading account's settlement-asset balance over each period.
 
     Pending amounts count at the later end only; ``symmetric_pending=True``
     counts them at both ends.
     """
-    rows = positions.where(
-        (F.col("account") == F.lit(cfg.trading_account)) & (F.col("asset") == F.lit(cfg.settlement_asset))
-    )
-    sums = rows.groupBy("epoch").agg(
-        F.sum(zero_if_missing("nominal_difference")).alias("nd"),
-        F.sum(zero_if_missing("nominal_pending")).alias("pend"),
-    )
-    p = periods.select("epoch_t", "epoch_t_1")
-    later = sums.withColumnsRenamed({"epoch": "epoch_t", "nd": "nd_t", "pend": "pend_t"})
-    earlier = sums.withColumnsRenamed({"epoch": "epoch_t_1", "nd": "nd_t_1", "pend": "pend_t_1"})
-    both = p.join(later, "epoch_t", "left").join(earlier, "epoch_t_1", "left").fillna(0.0)
-    earlier_total = F.col("nd_t_1") + (F.col("pend_t_1") if symmetric_pending else F.lit(0.0))
-    return both.select(
-        "epoch_t", "epoch_t_1", ((F.col("nd_t") + F.col("pend_t")) - earlier_total).alias("si_usdt_pnl")
-    )
+    both = _at_both_ends(periods, figures, ["si_settle_nd", "si_settle_pend"])
+    earlier = F.col("si_settle_nd_t_1") + (F.col("si_settle_pend_t_1") if symmetric_pending else F.lit(0.0))
+    later = F.col("si_settle_nd_t") + F.col("si_settle_pend_t")
+    return both.select("epoch_t", "epoch_t_1", (later - earlier).alias("si_usdt_pnl"))
 
 
 def _per_period_total(periods: DataFrame, assigned: DataFrame, value: str, name: str) -> DataFrame:
@@ -96,66 +112,38 @@ def funding_income(ledger: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFA
     return _per_period_total(periods, assigned, "quantity", "funding_income")
 
 
-def stable_balances(positions: DataFrame, fx: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
+def stable_balances(figures: DataFrame, fx: DataFrame) -> DataFrame:
     """Stable-asset ``nominal_difference`` of the trading and yield accounts per snapshot.
 
     Null or NaN values count 0, but a balance is null when the epoch has no
     such row at all. The ``_over_fx`` columns divide by the snapshot's FX rate.
     """
-    stable = positions.where(F.col("asset").isin(list(cfg.stables)))
-
-    def balance(account: str) -> Column:
-        hit = F.col("account") == F.lit(account)
-        return F.sum(F.when(hit, zero_if_missing("nominal_difference")))
-
-    sums = stable.groupBy("epoch").agg(
-        balance(cfg.trading_account).alias("si_stable"), balance(cfg.yield_account).alias("yf_stable")
-    )
-    epochs = positions.select("epoch").distinct()
-    out = epochs.join(sums, "epoch", "left").join(fx.select("epoch", "fx"), "epoch", "left")
+    out = figures.join(fx.select("epoch", "fx"), "epoch", "left")
     return out.select(
         "epoch", "si_stable", "yf_stable",
         divide("si_stable", "fx").alias("si_stable_over_fx"), divide("yf_stable", "fx").alias("yf_stable_over_fx"),
     )
 
 
-def bank_surplus(positions: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
+def bank_surplus(figures: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
     """EUR held at the bank minus what the client account is owed, per snapshot.
 
     The client account is ``CLIENT`` when the epoch has such an EUR row, else
     the custody account. The figure is null when either row is missing, when
     an account has more than one EUR row, or when a used value is null or NaN.
     """
-    eur = positions.where(F.col("asset") == F.lit(cfg.base_currency))
-    acct = F.col("account")
-
-    def stats(account: str, value: str, prefix: str) -> list[Column]:
-        hit = acct == F.lit(account)
-        return [
-            F.count_if(hit).alias(f"{prefix}_rows"),
-            F.max(F.when(hit, nan_to_null(value))).alias(f"{prefix}_value"),
-        ]
-
-    per_epoch = eur.groupBy("epoch").agg(
-        *stats(cfg.bank_account, "current_quantity", "bank"),
-        *stats(cfg.client_account, "desired_quantity", "client"),
-        *stats(cfg.custody_account, "desired_quantity", "custody"),
-    )
+    chosen, surplus = bank_surplus_columns(cfg)
+    return figures.select("epoch", chosen.alias("client_account"), surplus.alias("bank_surplus"))
+
+
+def bank_surplus_columns(cfg: DeskConfig = DEFAULT_CONFIG) -> tuple[Column, Column]:
+    """The client account used and the bank surplus, as expressions over ``epoch_figures`` columns."""
     use_client = F.col("client_rows") > 0
     use_custody = F.col("custody_rows") > 0
-    chosen = (
-        F.when(use_client, F.lit(cfg.client_account))
-        .when(use_custody, F.lit(cfg.custody_account))
-    )
+    chosen = F.when(use_client, F.lit(cfg.client_account)).when(use_custody, F.lit(cfg.custody_account))
     rows = F.when(use_client, F.col("client_rows")).otherwise(F.col("custody_rows"))
     owed = F.when(use_client, F.col("client_value")).otherwise(F.col("custody_value"))
-    surplus = F.when(
-        (F.col("bank_rows") == 1) & (rows == 1), F.col("bank_value") - owed
-    )
-    epochs = positions.select("epoch").distinct()
-    return epochs.join(per_epoch, "epoch", "left").select(
-        "epoch", chosen.alias("client_account"), surplus.alias("bank_surplus")
-    )
+    return chosen, F.when((F.col("bank_rows") == 1) & (rows == 1), F.col("bank_value") - owed)
 
 
 def funding_fees_scan(ledger: DataFrame, t_1, t, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -32,19 +32,21 @@ def _attach_times(pairs: DataFrame, times: DataFrame, fx: DataFrame) -> DataFram
     return both.select(*PERIOD_COLUMNS)
 
 
-def consecutive_periods(positions: DataFrame, times: DataFrame, fx: DataFrame) -> DataFrame:
+def consecutive_periods(times: DataFrame, fx: DataFrame) -> DataFrame:
     """Pair every snapshot epoch with the greatest smaller epoch present.
 
-    The lag runs over the distinct epochs only (one row per snapshot), never
-    over position rows, so a gap in numbering or a vanished asset does not
-    matter. The smallest epoch has no period.
+    ``times`` has one row per snapshot epoch (``snapshot_times``); its FX rate
+    is attached once and one lag over that small table (never over position
+    rows) carries the earlier epoch, time and rate, so a gap in numbering or
+    a vanished asset does not matter. The smallest epoch has no period.
     """
-    epochs = positions.select("epoch").distinct()
+    per_epoch = times.where(F.col("epoch").isNotNull()).join(fx.select("epoch", "fx"), "epoch", "left")
     ordered = Window.orderBy("epoch")
-    pairs = epochs.select(
-        F.lag("epoch").over(ordered).alias("epoch_t_1"), F.col("epoch").alias("epoch_t")
+    return per_epoch.select(
+        F.lag("epoch").over(ordered).alias("epoch_t_1"), F.col("epoch").alias("epoch_t"),
+        F.lag("ts").over(ordered).alias("ts_t_1"), F.col("ts").alias("ts_t"),
+        F.lag("fx").over(ordered).alias("fx_t_1"), F.col("fx").alias("fx_t"),
     ).where(F.col("epoch_t_1").isNotNull())
-    return _attach_times(pairs, times, fx)
 
 
 def explicit_periods(spark, pairs: list[tuple[int, int]], times: DataFrame, fx: DataFrame) -> DataFrame:

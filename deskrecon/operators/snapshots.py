@@ -159,19 +159,22 @@ def snapshot_times(positions: DataFrame) -> DataFrame:
     return positions.groupBy("epoch").agg(first.alias("ts"))
 
 
+def eur_rates(corrected: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per epoch with corrected EUR rows: their count and the rate (null unless exactly one)."""
+    eur = corrected.where(F.col("asset") == F.lit(cfg.base_currency)).groupBy("epoch").agg(
+        F.count(F.lit(1)).alias("eur_rows"), F.max("price").alias("eur_price"),
+    )
+    return eur.select("epoch", F.when(F.col("eur_rows") == 1, F.col("eur_price")).alias("fx"), "eur_rows")
+
+
 def snapshot_fx(positions: DataFrame, corrected: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
     """EUR/USD rate per snapshot: the price of its one corrected EUR row.
 
     Null when the epoch has no EUR row or several (a second price or time).
     """
-    eur = corrected.where(F.col("asset") == F.lit(cfg.base_currency)).groupBy("epoch").agg(
-        F.count(F.lit(1)).alias("eur_rows"), F.max("price").alias("eur_price"),
-    )
     epochs = positions.select("epoch").distinct()
-    return epochs.join(eur, "epoch", "left").select(
-        "epoch",
-        F.when(F.col("eur_rows") == 1, F.col("eur_price")).alias("fx"),
-        F.coalesce(F.col("eur_rows"), F.lit(0)).cast("long").alias("eur_rows"),
+    return epochs.join(eur_rates(corrected, cfg), "epoch", "left").select(
+        "epoch", "fx", F.coalesce(F.col("eur_rows"), F.lit(0)).cast("long").alias("eur_rows"),
     )
 
 

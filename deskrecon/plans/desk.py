@@ -78,7 +78,7 @@ class Desk:
             return self._periods
         if self.pairs is not None:
             return periods.explicit_periods(self.spark, self.pairs, self.times, self.fx)
-        return periods.consecutive_periods(self.tables.positions, self.times, self.fx)
+        return periods.consecutive_periods(self.times, snapshots.eur_rates(self.corrected, self.cfg))
 
     @cached_property
     def aligned(self) -> DataFrame:
@@ -111,13 +111,18 @@ class Desk:
         return breaks.break_watchlist(self.breaks_report)
 
     # --- income ----------------------------------------------------------
+    @cached_property
+    def figures(self) -> DataFrame:
+        """Per-snapshot sums of the raw rows, one aggregation shared by every income report."""
+        return income.epoch_figures(self.tables.positions, self.cfg)
+
     @cached_property
     def stable_balances(self) -> DataFrame:
-        return income.stable_balances(self.tables.positions, self.fx, self.cfg)
+        return income.stable_balances(self.figures, self.fx)
 
     @cached_property
     def bank_surplus(self) -> DataFrame:
-        return income.bank_surplus(self.tables.positions, self.cfg)
+        return income.bank_surplus(self.figures, self.cfg)
 
     @cached_property
     def volume(self) -> DataFrame:
@@ -128,9 +133,9 @@ class Desk:
         keys = ["epoch_t", "epoch_t_1"]
         p = self.periods.select("epoch_t_1", "epoch_t", "ts_t_1", "ts_t", "fx_t_1", "fx_t")
         parts = [
-            income.trading_account_pnl(self.tables.positions, self.periods, self.cfg),
-            income.settlement_asset_pnl(self.tables.positions, self.periods, self.cfg),
-            income.yield_account_pnl(self.tables.positions, self.periods, self.cfg),
+            income.trading_account_pnl(self.figures, self.periods),
+            income.settlement_asset_pnl(self.figures, self.periods),
+            income.yield_account_pnl(self.figures, self.periods),
             income.funding_income(self.tables.ledger, self.periods, self.cfg),
             self.volume,
             breaks.net_reward_income(self.net_flows, self.periods, self.cfg),
@@ -138,9 +143,8 @@ class Desk:
         out = p
         for part in parts:
             out = out.join(part, keys, "left")
-        per_epoch = self.stable_balances.select("epoch", "si_stable", "yf_stable").join(
-            self.bank_surplus.select("epoch", "bank_surplus"), "epoch", "full"
-        )
+        surplus = income.bank_surplus_columns(self.cfg)[1]
+        per_epoch = self.figures.select("epoch", "si_stable", "yf_stable", surplus.alias("bank_surplus"))
         for end in ("t", "t_1"):
             renamed = per_epoch.withColumnsRenamed({
                 "epoch": f"epoch_{end}", "si_stable": f"si_stable_{end}", "yf_stable": f"yf_stable_{end}",

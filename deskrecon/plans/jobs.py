@@ -205,17 +205,17 @@ def ranked_breaks(spark, root):
 # --- income ----------------------------------------------------------------
 def trading_account_pnl(spark, root):
     d = _desk(spark, root)
-    return _period_cols(income.trading_account_pnl(d.tables.positions, d.periods, d.cfg), "si_pnl")
+    return _period_cols(income.trading_account_pnl(d.figures, d.periods), "si_pnl")
 
 
 def yield_account_pnl(spark, root):
     d = _desk(spark, root)
-    return _period_cols(income.yield_account_pnl(d.tables.positions, d.periods, d.cfg), "yf_pnl")
+    return _period_cols(income.yield_account_pnl(d.figures, d.periods), "yf_pnl")
 
 
 def settlement_asset_pnl(spark, root):
     d = _desk(spark, root)
-    return _period_cols(income.settlement_asset_pnl(d.tables.positions, d.periods, d.cfg), "si_usdt_pnl")
+    return _period_cols(income.settlement_asset_pnl(d.figures, d.periods), "si_usdt_pnl")
 
 
 def traded_volume(spark, root):

@@ -111,7 +111,7 @@ def test_account_income(spark, recon):
     assert statement.bank_surplus_t_1 == 2000.0 and statement.bank_surplus_t == 2500.0
     assert statement.bank_surplus_t_over_fx == pytest.approx(2500.0 / 1.125)
     d = Desk(Tables(spark, recon))
-    symmetric = income.settlement_asset_pnl(d.tables.positions, d.periods, symmetric_pending=True).collect()[0]
+    symmetric = income.settlement_asset_pnl(d.figures, d.periods, symmetric_pending=True).collect()[0]
     assert symmetric.si_usdt_pnl == 630.0
     custody = jobs.bank_surplus(spark, recon).where("epoch = 2").collect()[0]
     assert custody.client_account == "CLIENT_CUSTODY"
