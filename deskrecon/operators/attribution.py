@@ -116,18 +116,22 @@ KEY = ("epoch_t", "epoch_t_1", "bucket")
 
 
 def equity(metrics: DataFrame) -> DataFrame:
+    """Equity at both ends, the lagged equity and the change, per period and bucket."""
     return metrics.select(*KEY, "equity_t", "equity_t_1", "equity_lag", "delta_equity")
 
 
 def long_short_exposure(metrics: DataFrame) -> DataFrame:
+    """Long and short exposure at the later end, per period and bucket."""
     return metrics.select(*KEY, "long_equity", "short_equity")
 
 
 def equity_attribution(metrics: DataFrame) -> DataFrame:
+    """Price, position, FX and market effects of the equity change, per period and bucket."""
     return metrics.select(*KEY, "delta_price_diff", "delta_pos_diff", "delta_fx_diff", "delta_market_diff")
 
 
 def aum(metrics: DataFrame) -> DataFrame:
+    """Gross holdings value at both ends and its change, per period and bucket."""
     return metrics.select(*KEY, "aum_t", "aum_t_1", "delta_aum")
 
 

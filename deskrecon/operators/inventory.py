@@ -82,6 +82,7 @@ def open_inventory(open_rfqs: DataFrame) -> DataFrame:
 
 
 def net_open_delta(inventory: DataFrame) -> DataFrame:
+    """Net open quote value per asset (BUY minus SELL)."""
     return inventory.select("asset", "current_delta")
 
 
@@ -133,6 +134,7 @@ def unrealized_pnl_column(price: Column, vwap: Column, delta: Column) -> Column:
 
 
 def is_flat(vwap: Column, delta: Column) -> Column:
+    """An asset is flat when its net value is 0 or it has no usable net price."""
     return (delta == 0) | vwap.isNull() | (vwap == 0)
 
 
@@ -256,6 +258,7 @@ alerts AS (
 
 
 def inventory_sql(select: str) -> str:
+    """A checking query over the inventory CTEs."""
     return f"WITH {INVENTORY_CTES} {select}"
 
 

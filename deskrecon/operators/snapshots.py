@@ -7,8 +7,6 @@ price and then applies the manual corrections of that epoch and asset.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -251,9 +249,6 @@ def snapshot_as_of(positions: DataFrame, cutoffs: DataFrame, cfg: DeskConfig = D
     return positions.join(resolved, positions["ts"] == resolved["as_of_ts"]).select("cutoff", *cols)
 
 
-def as_datetime(value: str | datetime) -> datetime:
-    return value if isinstance(value, datetime) else datetime.fromisoformat(value)
-
 
 # Checking SQL (DuckDB, input tables registered as views under their names),
 # stating what the snapshot reports return. Tests compare the jobs with it.

@@ -38,44 +38,54 @@ def _period_cols(df: DataFrame, *cols: str) -> DataFrame:
 
 # --- snapshots -----------------------------------------------------------------
 def normalize_positions(spark, root):
+    """Snapshot rows reduced to the twelve columns the reconciliation uses, NaN measures as null."""
     return _desk(spark, root).normalized
 
 
 def held_vs_required(spark, root):
+    """Summed held and required quantity per snapshot asset group, side by side."""
     return snapshots.held_vs_required(_desk(spark, root).normalized)
 
 
 def value_positions(spark, root):
+    """Netted positions with the own position in units and at the snapshot price."""
     return snapshots.value_positions(snapshots.held_vs_required(_desk(spark, root).normalized))
 
 
 def net_positions(spark, root):
+    """Every asset netted over all accounts per snapshot, with the number of price/time groups."""
     return _desk(spark, root).net
 
 
 def corrections_scan(spark, root):
+    """All manual corrections, with the native difference named ``diff_native``."""
     return _desk(spark, root).corrections
 
 
 def apply_corrections(spark, root):
+    """Netted snapshot rows overwritten by their latest non-null manual corrections."""
     d = _desk(spark, root)
     return snapshots.apply_corrections(d.net, d.corrections)
 
 
 def corrected_snapshots(spark, root):
+    """The reconciliation's base table: cleaned, netted, valued and corrected snapshots."""
     return _desk(spark, root).corrected
 
 
 def unmatched_corrections(spark, root):
+    """Manual corrections that change nothing, with the reason (unknown epoch or asset)."""
     d = _desk(spark, root)
     return snapshots.unmatched_corrections(d.corrections, d.net)
 
 
 def snapshot_times(spark, root):
+    """The time of each snapshot, from its first row in asset order."""
     return _desk(spark, root).times
 
 
 def snapshot_fx(spark, root):
+    """The EUR/USD rate of each snapshot, null when its EUR row is missing or ambiguous."""
     return _desk(spark, root).fx
 
 
@@ -106,45 +116,55 @@ def snapshot_as_of(spark, root, start: str = SPAN_START, end: str = SPAN_END, ho
 
 # --- periods and attribution ---------------------------------------------------
 def consecutive_periods(spark, root):
+    """Every snapshot paired with the one before it, with both times and FX rates."""
     return _desk(spark, root).periods
 
 
 def align_snapshots(spark, root):
+    """Each asset's corrected position at both ends of every period (missing end as zero)."""
     return _desk(spark, root).aligned
 
 
 def asset_appearances(spark, root):
+    """Assets that appear or vanish between the two ends of every period."""
     return periods.asset_appearances(_desk(spark, root).aligned)
 
 
 def period_corrections(spark, root):
+    """The manual corrections that touch either end of every period."""
     d = _desk(spark, root)
     return periods.period_corrections(d.periods, d.corrections, d.cfg)
 
 
 def events_in_periods(spark, root):
+    """Executed RFQs, funding fees and reward flows assigned to every period they fall in."""
     d = _desk(spark, root)
     t = d.tables
     return periods.events_in_periods(d.periods, t.rfqs, t.ledger, t.reward_flows, d.cfg)
 
 
 def asset_buckets(spark, root):
+    """Corrected snapshot rows tagged with their overlapping asset buckets."""
     return attribution.asset_buckets(_desk(spark, root).corrected)
 
 
 def equity(spark, root):
+    """Own equity per bucket at both ends of every period, the lagged equity and the change."""
     return attribution.equity(_desk(spark, root).metrics)
 
 
 def long_short_exposure(spark, root):
+    """Long and short own exposure per bucket at the later end of every period."""
     return attribution.long_short_exposure(_desk(spark, root).metrics)
 
 
 def equity_attribution(spark, root):
+    """Each bucket's equity change split into price, position, FX and market effects."""
     return attribution.equity_attribution(_desk(spark, root).metrics)
 
 
 def aum(spark, root):
+    """Gross holdings value per bucket at both ends of every period and its change."""
     return attribution.aum(_desk(spark, root).metrics)
 
 
@@ -154,41 +174,50 @@ def bucket_overview(spark, root, pairs: list[tuple[int, int]] | None = None):
 
 
 def daily_bucket_overview(spark, root, start: str | None = None, end: str | None = None):
+    """The equity overview day by day, on the snapshots in force at the daily cut-off."""
     return _daily_overview(_desk(spark, root), start, end)
 
 
 # --- breaks ----------------------------------------------------------------
 def large_moves(spark, root):
+    """Crypto position changes worth more than the break threshold, per period."""
     d = _desk(spark, root)
     return breaks.large_moves(d.aligned, d.cfg)
 
 
 def threshold_breaks(spark, root, threshold: float = DEFAULT_CONFIG.break_threshold):
+    """Aligned positions (all assets) whose valued change exceeds ``threshold``."""
     return breaks.threshold_breaks(_desk(spark, root).aligned, threshold)
 
 
 def reward_flows_scan(spark, root, start: str = WINDOW_START, end: str = WINDOW_END):
+    """Reward flows cut to the closed date window, with short leg names."""
     return breaks.reward_flows_scan(Tables(spark, root).reward_flows, start, end)
 
 
 def daily_net_flows(spark, root):
+    """Net expected native and fiat flow of every reward-flow row."""
     return _desk(spark, root).net_flows
 
 
 def expected_flows(spark, root):
+    """Net expected reward flow per asset over each period's window."""
     return _desk(spark, root).expected_flows.select("epoch_t", "asset", "flow_native", "flow_fiat")
 
 
 def net_reward_income(spark, root):
+    """Total net fiat reward income over each period's window."""
     d = _desk(spark, root)
     return _period_cols(breaks.net_reward_income(d.net_flows, d.periods, d.cfg), "net_income_fiat")
 
 
 def breaks_report(spark, root):
+    """Large crypto moves netted against expected flows, flagged when still above the threshold."""
     return _desk(spark, root).breaks_report
 
 
 def break_watchlist(spark, root):
+    """Assets that remain breaks after expected flows, per period."""
     return _desk(spark, root).watchlist
 
 
@@ -199,103 +228,126 @@ def break_streaks(spark, root):
 
 
 def ranked_breaks(spark, root):
+    """Each period's large moves ranked by their unexplained residual."""
     return breaks.ranked_breaks(_desk(spark, root).breaks_report)
 
 
 # --- income ----------------------------------------------------------------
 def trading_account_pnl(spark, root):
+    """Profit of the trading account over each period."""
     d = _desk(spark, root)
     return _period_cols(income.trading_account_pnl(d.figures, d.periods), "si_pnl")
 
 
 def yield_account_pnl(spark, root):
+    """Profit of the yield account over each period."""
     d = _desk(spark, root)
     return _period_cols(income.yield_account_pnl(d.figures, d.periods), "yf_pnl")
 
 
 def settlement_asset_pnl(spark, root):
+    """Move of the trading account's settlement-asset balance over each period."""
     d = _desk(spark, root)
     return _period_cols(income.settlement_asset_pnl(d.figures, d.periods), "si_usdt_pnl")
 
 
 def traded_volume(spark, root):
+    """Quote volume of the RFQs executed within each period."""
     return _period_cols(_desk(spark, root).volume, "volume")
 
 
 def volume_profit_band(spark, root):
+    """A rough trading-profit band per period from executed quote volume."""
     d = _desk(spark, root)
     return _period_cols(income.volume_profit_band(d.volume, d.cfg), "volume", "profit_low", "profit_high")
 
 
 def funding_income(spark, root):
+    """Funding fees booked strictly inside each period."""
     d = _desk(spark, root)
     return _period_cols(income.funding_income(d.tables.ledger, d.periods, d.cfg), "funding_income")
 
 
 def stable_balances(spark, root):
+    """Stable balances of the trading and yield accounts per snapshot, raw and over FX."""
     return _desk(spark, root).stable_balances
 
 
 def bank_surplus(spark, root):
+    """EUR held at the bank beyond what clients are owed, per snapshot."""
     return _desk(spark, root).bank_surplus
 
 
 def income_statement(spark, root):
+    """One income row per period: profits, funding and reward income, volume and balances."""
     return _desk(spark, root).income_statement()
 
 
 def funding_fees_scan(spark, root, t_1: str = WINDOW_START, t: str = WINDOW_END):
+    """Settlement-asset funding fees booked strictly inside the window."""
     return income.funding_fees_scan(Tables(spark, root).ledger, t_1, t)
 
 
 # --- inventory ---------------------------------------------------------------
 def open_rfqs_scan(spark, root):
+    """Every open RFQ: accepted and not yet executed."""
     return _desk(spark, root).open_rfqs
 
 
 def executed_rfqs_scan(spark, root, start: str = WINDOW_START, end: str = WINDOW_END):
+    """Accepted RFQs executed within the closed window."""
     return inventory.executed_rfqs_scan(Tables(spark, root).rfqs, start, end)
 
 
 def one_rfq_per_asset(spark, root):
+    """One representative open RFQ per asset (smallest id)."""
     return inventory.one_rfq_per_asset(_desk(spark, root).open_rfqs)
 
 
 def asset_baskets(spark, root):
+    """Open RFQs grouped into one basket per asset."""
     return inventory.asset_baskets(_desk(spark, root).open_rfqs)
 
 
 def latest_prices(spark, root):
+    """The current price of every trading pair from the price feed."""
     return _desk(spark, root).latest_prices
 
 
 def net_open_delta(spark, root):
+    """Net open quote value per asset: BUY minus SELL."""
     return inventory.net_open_delta(_desk(spark, root).open_inventory)
 
 
 def net_vwap(spark, root):
+    """Net volume-weighted price of each asset's open inventory."""
     return inventory.net_vwap(_desk(spark, root).open_inventory)
 
 
 def mark_prices(spark, root):
+    """Each open asset's latest EUR price, 0 when it has none."""
     d = _desk(spark, root)
     return inventory.mark_prices(d.open_inventory, d.latest_prices, d.cfg)
 
 
 def resolve_limits(spark, root):
+    """Each open asset's PnL and delta limits, with the desk defaults."""
     d = _desk(spark, root)
     return inventory.resolve_limits(d.open_inventory, d.tables.limits, d.cfg)
 
 
 def unrealized_pnl(spark, root):
+    """Unrealized P&L in percent of each asset's open inventory, or flat."""
     return _desk(spark, root).monitor().select("asset", "current_pnl", "status")
 
 
 def classify_alerts(spark, root):
+    """Each open asset's alert class against its limits."""
     return _desk(spark, root).monitor().select("asset", "alert")
 
 
 def alert_messages(spark, root):
+    """Title, message and priority of every limit breach."""
     return inventory.alert_messages(_desk(spark, root).monitor())
 
 
@@ -363,10 +415,12 @@ def basket_export(spark, root, out: str | None = None, asset: str = DEFAULT_CONF
 
 # --- history -----------------------------------------------------------------
 def history_wide(spark, root):
+    """The stored history as one row per asset with one column per date."""
     return history.history_wide(Tables(spark, root).history)
 
 
 def history_long(spark, root):
+    """A wide history turned back into dated rows (the full asset x date grid)."""
     return history.history_long(history.history_wide(Tables(spark, root).history))
 
 
@@ -395,10 +449,12 @@ def history_restate(spark, root):
 
 
 def history_rebuild(spark, root):
+    """The history store rebuilt by applying every snapshot in epoch order."""
     return _desk(spark, root).history_rebuild()
 
 
 def trailing_history(spark, root, points: int = DEFAULT_CONFIG.trailing_points):
+    """The last points of the history for every asset flagged in the latest period."""
     d = _desk(spark, root)
     store = d.history_rebuild().persist(StorageLevel.MEMORY_AND_DISK)
     return history.trailing_history(store, history.latest_watchlist(d.watchlist, d.periods), points)
@@ -412,10 +468,12 @@ def history_export(spark, root, out: str | None = None):
 
 
 def movements_csv_scan(spark, root):
+    """Exported USDT movements with parsed times, in file order."""
     return files.movements_scan(Tables(spark, root).movements)
 
 
 def running_balance(spark, root):
+    """Running USDT balance over the exported movements in file order."""
     return history.running_balance(files.movements_scan(Tables(spark, root).movements))
 
 

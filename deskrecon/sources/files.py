@@ -121,6 +121,7 @@ def write_history_store(history: DataFrame, path: str) -> None:
 
 
 def read_history_store(spark: SparkSession, path: str) -> DataFrame:
+    """Read a history store written by ``write_history_store``; the date comes from the partition."""
     return spark.read.parquet(path).select("asset", F.col("snapshot_date").cast("date"), "diff_native")
 
 
