@@ -68,16 +68,11 @@ def parse_zoneless_timestamp(text: str | Column) -> Column:
     """Parse 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM:SS' into TIMESTAMP_NTZ.
 
     Any other text, an impossible date included, gives null instead of an
-    error, and no session time zone is involved.
+    error, and no session time zone is involved. One pattern check admits
+    exactly the two layouts; Spark's own string-to-timestamp cast (which
+    accepts both separators) then reads the fields and rejects impossible
+    dates and times.
     """
-    pattern = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+    pattern = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
     t = col(text)
-
-    def part(i: int, kind: str) -> Column:
-        return F.regexp_extract(t, pattern, i).try_cast(kind)
-
-    parsed = F.try_make_timestamp_ntz(
-        part(1, "int"), part(2, "int"), part(3, "int"), part(4, "int"), part(5, "int"),
-        part(6, "int"),
-    )
-    return F.when(t.rlike(pattern), parsed)
+    return F.when(t.rlike(pattern), t.try_cast("timestamp_ntz"))
