@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from deskrecon.config import DEFAULT_CONFIG, DeskConfig
 from deskrecon.functions.columns import divide, nan_to_null, round_half_even, two_decimals
+from deskrecon.functions.joins import broadcast_checked
 
 RFQ_COLUMNS = (
     "rfq_id", "client_ref", "base_asset", "quote_asset", "side", "quantity", "quote_quantity",
@@ -94,15 +95,22 @@ def net_vwap(inventory: DataFrame) -> DataFrame:
     )
 
 
-def latest_prices(ticks: DataFrame) -> DataFrame:
+def latest_prices(ticks: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Current price per pair: the non-null tick with the greatest ts, ties by tick id.
 
     Arrival order does not matter, so a late tick with an older ts never
     replaces a newer price, and a redelivered tick changes nothing.
+
+    Two hash aggregations instead of one sort-based one: the newest ts per
+    pair (one row per pair, broadcast behind a size check, so the ticks of a
+    hot pair are never shuffled), then the greatest tick id among the few
+    ticks at that time.
     """
-    priced = ticks.where(nan_to_null("price").isNotNull())
-    latest = priced.groupBy("pair").agg(F.max_by(F.struct("price", "ts"), F.struct("ts", "tick_id")).alias("l"))
-    return latest.select("pair", "l.price", "l.ts")
+    priced = ticks.where(nan_to_null("price").isNotNull()).select("pair", "ts", "tick_id", "price")
+    newest = broadcast_checked(priced.groupBy("pair").agg(F.max("ts").alias("ts")), cfg.max_broadcast_rows)
+    at_newest = priced.join(newest, ["pair", "ts"])
+    latest = at_newest.groupBy("pair", "ts").agg(F.max_by("price", "tick_id").alias("price"))
+    return latest.select("pair", "price", "ts")
 
 
 def mark_prices(inventory: DataFrame, prices: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:

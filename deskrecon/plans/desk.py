@@ -182,7 +182,7 @@ class Desk:
 
     @cached_property
     def latest_prices(self) -> DataFrame:
-        return inventory.latest_prices(self.tables.price_ticks)
+        return inventory.latest_prices(self.tables.price_ticks, self.cfg)
 
     def monitor(self) -> DataFrame:
         return inventory.inventory_monitor(self.open_inventory, self.latest_prices, self.tables.limits, self.cfg)
