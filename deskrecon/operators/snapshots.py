@@ -153,8 +153,11 @@ def snapshot_times(positions: DataFrame) -> DataFrame:
     Among the rows of the smallest asset (binary order) the smallest ts wins;
     null timestamps are skipped, so an epoch without any ts gets null.
     """
-    first = F.min_by(F.col("ts"), F.when(F.col("ts").isNotNull(), F.struct("asset", "ts")))
-    return positions.groupBy("epoch").agg(first.alias("ts"))
+    # A hash aggregation first keeps one row per epoch and asset (the earliest
+    # ts), so the ordered pick over asset strings sees far fewer rows.
+    per_asset = positions.groupBy("epoch", "asset").agg(F.min("ts").alias("ts"))
+    first = F.min_by(F.col("ts"), F.when(F.col("ts").isNotNull(), F.col("asset")))
+    return per_asset.groupBy("epoch").agg(first.alias("ts"))
 
 
 def eur_rates(corrected: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
