@@ -261,3 +261,6 @@ SELECT a.asset, a.snapshot_date,
        CASE WHEN a.snapshot_date = (SELECT max(snapshot_date) FROM appended) AND s.diff_native IS NOT NULL
             THEN s.diff_native ELSE a.diff_native END AS diff_native
 FROM appended a LEFT JOIN second s ON s.asset = a.asset""")
+HISTORY_WIDE_SQL = """
+PIVOT (SELECT asset, 'diff_native_' || strftime(snapshot_date, '%Y%m%d') AS label, diff_native FROM diff_history)
+ON label USING max(diff_native) GROUP BY asset"""
