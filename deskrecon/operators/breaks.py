@@ -245,3 +245,11 @@ NET_REWARD_INCOME_SQL = _flow_sql(NET_REWARD_INCOME_SELECT)
 BREAKS_REPORT_SQL = _flow_sql(BREAKS_REPORT_SELECT)
 BREAK_WATCHLIST_SQL = _flow_sql(BREAK_WATCHLIST_SELECT)
 RANKED_BREAKS_SQL = _flow_sql(RANKED_BREAKS_SELECT)
+BREAK_STREAKS_SQL = _flow_sql("""
+, numbered AS (SELECT epoch_t, row_number() OVER (ORDER BY epoch_t) AS n FROM periods),
+flagged AS (
+  SELECT w.epoch_t, w.asset, p.n, p.n - row_number() OVER (PARTITION BY w.asset ORDER BY p.n) AS run
+  FROM (SELECT DISTINCT epoch_t, asset FROM report WHERE is_break) w JOIN numbered p ON p.epoch_t = w.epoch_t)
+SELECT epoch_t, asset, row_number() OVER (PARTITION BY asset, run ORDER BY n) AS streak,
+       first_value(epoch_t) OVER (PARTITION BY asset, run ORDER BY n) AS since_epoch_t
+FROM flagged""")
