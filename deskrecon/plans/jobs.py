@@ -3,7 +3,9 @@
 Every function here reads the tables below ``root``, runs one report of the
 desk and returns its DataFrame, shaped as the report's consumers expect.
 Parameters that the desk normally fixes (windows, cut-offs, run time) are
-keyword arguments with the desk's defaults.
+keyword arguments with the desk's defaults. Period reports run over every
+pair of consecutive snapshots unless ``pairs`` names the
+``(epoch_t_1, epoch_t)`` pairs to reconcile; those need not be adjacent.
 """
 
 from __future__ import annotations
@@ -120,25 +122,25 @@ def consecutive_periods(spark, root):
     return _desk(spark, root).periods
 
 
-def align_snapshots(spark, root):
+def align_snapshots(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Each asset's corrected position at both ends of every period (missing end as zero)."""
-    return _desk(spark, root).aligned
+    return _desk(spark, root, pairs=pairs).aligned
 
 
-def asset_appearances(spark, root):
+def asset_appearances(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Assets that appear or vanish between the two ends of every period."""
-    return periods.asset_appearances(_desk(spark, root).aligned)
+    return periods.asset_appearances(_desk(spark, root, pairs=pairs).aligned)
 
 
-def period_corrections(spark, root):
+def period_corrections(spark, root, pairs: list[tuple[int, int]] | None = None):
     """The manual corrections that touch either end of every period."""
-    d = _desk(spark, root)
+    d = _desk(spark, root, pairs=pairs)
     return periods.period_corrections(d.periods, d.corrections, d.cfg)
 
 
-def events_in_periods(spark, root):
+def events_in_periods(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Executed RFQs, funding fees and reward flows assigned to every period they fall in."""
-    d = _desk(spark, root)
+    d = _desk(spark, root, pairs=pairs)
     t = d.tables
     return periods.events_in_periods(d.periods, t.rfqs, t.ledger, t.reward_flows, d.cfg)
 
@@ -148,24 +150,24 @@ def asset_buckets(spark, root):
     return attribution.asset_buckets(_desk(spark, root).corrected)
 
 
-def equity(spark, root):
+def equity(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Own equity per bucket at both ends of every period, the lagged equity and the change."""
-    return attribution.equity(_desk(spark, root).metrics)
+    return attribution.equity(_desk(spark, root, pairs=pairs).metrics)
 
 
-def long_short_exposure(spark, root):
+def long_short_exposure(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Long and short own exposure per bucket at the later end of every period."""
-    return attribution.long_short_exposure(_desk(spark, root).metrics)
+    return attribution.long_short_exposure(_desk(spark, root, pairs=pairs).metrics)
 
 
-def equity_attribution(spark, root):
+def equity_attribution(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Each bucket's equity change split into price, position, FX and market effects."""
-    return attribution.equity_attribution(_desk(spark, root).metrics)
+    return attribution.equity_attribution(_desk(spark, root, pairs=pairs).metrics)
 
 
-def aum(spark, root):
+def aum(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Gross holdings value per bucket at both ends of every period and its change."""
-    return attribution.aum(_desk(spark, root).metrics)
+    return attribution.aum(_desk(spark, root, pairs=pairs).metrics)
 
 
 def bucket_overview(spark, root, pairs: list[tuple[int, int]] | None = None):
@@ -179,15 +181,16 @@ def daily_bucket_overview(spark, root, start: str | None = None, end: str | None
 
 
 # --- breaks ----------------------------------------------------------------
-def large_moves(spark, root):
+def large_moves(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Crypto position changes worth more than the break threshold, per period."""
-    d = _desk(spark, root)
+    d = _desk(spark, root, pairs=pairs)
     return breaks.large_moves(d.aligned, d.cfg)
 
 
-def threshold_breaks(spark, root, threshold: float = DEFAULT_CONFIG.break_threshold):
+def threshold_breaks(spark, root, threshold: float = DEFAULT_CONFIG.break_threshold,
+                     pairs: list[tuple[int, int]] | None = None):
     """Aligned positions (all assets) whose valued change exceeds ``threshold``."""
-    return breaks.threshold_breaks(_desk(spark, root).aligned, threshold)
+    return breaks.threshold_breaks(_desk(spark, root, pairs=pairs).aligned, threshold)
 
 
 def reward_flows_scan(spark, root, start: str = WINDOW_START, end: str = WINDOW_END):
@@ -200,71 +203,71 @@ def daily_net_flows(spark, root):
     return _desk(spark, root).net_flows
 
 
-def expected_flows(spark, root):
+def expected_flows(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Net expected reward flow per asset over each period's window."""
-    return _desk(spark, root).expected_flows.select("epoch_t", "asset", "flow_native", "flow_fiat")
+    return _desk(spark, root, pairs=pairs).expected_flows.select("epoch_t", "asset", "flow_native", "flow_fiat")
 
 
-def net_reward_income(spark, root):
+def net_reward_income(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Total net fiat reward income over each period's window."""
-    d = _desk(spark, root)
+    d = _desk(spark, root, pairs=pairs)
     return _period_cols(breaks.net_reward_income(d.net_flows, d.periods, d.cfg), "net_income_fiat")
 
 
-def breaks_report(spark, root):
+def breaks_report(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Large crypto moves netted against expected flows, flagged when still above the threshold."""
-    return _desk(spark, root).breaks_report
+    return _desk(spark, root, pairs=pairs).breaks_report
 
 
-def break_watchlist(spark, root):
+def break_watchlist(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Assets that remain breaks after expected flows, per period."""
-    return _desk(spark, root).watchlist
+    return _desk(spark, root, pairs=pairs).watchlist
 
 
-def break_streaks(spark, root):
+def break_streaks(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Consecutive periods each flagged asset has been a break, for every flagged period."""
-    d = _desk(spark, root)
+    d = _desk(spark, root, pairs=pairs)
     return breaks.break_streaks(d.watchlist, d.periods)
 
 
-def ranked_breaks(spark, root):
+def ranked_breaks(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Each period's large moves ranked by their unexplained residual."""
-    return breaks.ranked_breaks(_desk(spark, root).breaks_report)
+    return breaks.ranked_breaks(_desk(spark, root, pairs=pairs).breaks_report)
 
 
 # --- income ----------------------------------------------------------------
-def trading_account_pnl(spark, root):
+def trading_account_pnl(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Profit of the trading account over each period."""
-    d = _desk(spark, root)
+    d = _desk(spark, root, pairs=pairs)
     return _period_cols(income.trading_account_pnl(d.figures, d.periods), "si_pnl")
 
 
-def yield_account_pnl(spark, root):
+def yield_account_pnl(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Profit of the yield account over each period."""
-    d = _desk(spark, root)
+    d = _desk(spark, root, pairs=pairs)
     return _period_cols(income.yield_account_pnl(d.figures, d.periods), "yf_pnl")
 
 
-def settlement_asset_pnl(spark, root):
+def settlement_asset_pnl(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Move of the trading account's settlement-asset balance over each period."""
-    d = _desk(spark, root)
+    d = _desk(spark, root, pairs=pairs)
     return _period_cols(income.settlement_asset_pnl(d.figures, d.periods), "si_usdt_pnl")
 
 
-def traded_volume(spark, root):
+def traded_volume(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Quote volume of the RFQs executed within each period."""
-    return _period_cols(_desk(spark, root).volume, "volume")
+    return _period_cols(_desk(spark, root, pairs=pairs).volume, "volume")
 
 
-def volume_profit_band(spark, root):
+def volume_profit_band(spark, root, pairs: list[tuple[int, int]] | None = None):
     """A rough trading-profit band per period from executed quote volume."""
-    d = _desk(spark, root)
+    d = _desk(spark, root, pairs=pairs)
     return _period_cols(income.volume_profit_band(d.volume, d.cfg), "volume", "profit_low", "profit_high")
 
 
-def funding_income(spark, root):
+def funding_income(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Funding fees booked strictly inside each period."""
-    d = _desk(spark, root)
+    d = _desk(spark, root, pairs=pairs)
     return _period_cols(income.funding_income(d.tables.ledger, d.periods, d.cfg), "funding_income")
 
 
@@ -278,9 +281,9 @@ def bank_surplus(spark, root):
     return _desk(spark, root).bank_surplus
 
 
-def income_statement(spark, root):
+def income_statement(spark, root, pairs: list[tuple[int, int]] | None = None):
     """One income row per period: profits, funding and reward income, volume and balances."""
-    return _desk(spark, root).income_statement()
+    return _desk(spark, root, pairs=pairs).income_statement()
 
 
 def funding_fees_scan(spark, root, t_1: str = WINDOW_START, t: str = WINDOW_END):
@@ -453,9 +456,10 @@ def history_rebuild(spark, root):
     return _desk(spark, root).history_rebuild()
 
 
-def trailing_history(spark, root, points: int = DEFAULT_CONFIG.trailing_points):
+def trailing_history(spark, root, points: int = DEFAULT_CONFIG.trailing_points,
+                     pairs: list[tuple[int, int]] | None = None):
     """The last points of the history for every asset flagged in the latest period."""
-    d = _desk(spark, root)
+    d = _desk(spark, root, pairs=pairs)
     store = d.history_rebuild().persist(StorageLevel.MEMORY_AND_DISK)
     return history.trailing_history(store, history.latest_watchlist(d.watchlist, d.periods), points)
 

@@ -115,3 +115,13 @@ def test_results_do_not_depend_on_the_broadcast_bound(spark):
     as_a = snapshots.snapshot_as_of(t.positions, cut)
     as_b = snapshots.snapshot_as_of(t.positions, cut, no_broadcast)
     assert as_a.count() == as_b.count() and as_a.exceptAll(as_b).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["income_statement", "breaks_report", "events_in_periods", "asset_appearances"])
+def test_explicit_consecutive_pairs_equal_the_default_run(spark, name):
+    root = oracle.data_root("sf0.01")
+    pairs = [(r.epoch_t_1, r.epoch_t) for r in jobs.consecutive_periods(spark, root).collect()]
+    job = getattr(jobs, name)
+    default = sorted(map(tuple, job(spark, root).collect()), key=repr)
+    explicit = sorted(map(tuple, job(spark, root, pairs=pairs).collect()), key=repr)
+    assert default == explicit
