@@ -50,6 +50,9 @@ def asset_buckets(corrected: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> Dat
     )
 
 
+SUM_COLUMNS = ("s_a1", "s_a0", "s_lag", "s_long", "s_short", "s_price", "s_pos", "s_c1", "s_c0")
+
+
 def bucket_sums(
     aligned: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG,
     keys: tuple[str, ...] = ("epoch_t", "epoch_t_1"),
@@ -83,7 +86,7 @@ def bucket_sums(
     zero = F.lit(0.0)
     return out.select(
         *keys, "bucket", "fx_t", "fx_t_1",
-        *[F.coalesce(c, zero).alias(c) for c in ("s_a1", "s_a0", "s_lag", "s_long", "s_short", "s_price", "s_pos", "s_c1", "s_c0")],
+        *[F.coalesce(c, zero).alias(c) for c in SUM_COLUMNS],
     )
 
 

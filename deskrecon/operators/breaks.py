@@ -169,7 +169,8 @@ def break_streaks(watchlist: DataFrame, periods: DataFrame) -> DataFrame:
     return runs.select(
         "epoch_t", "asset",
         F.row_number().over(in_run).cast("bigint").alias("streak"),
-        F.first("epoch_t").over(in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("since_epoch_t"),
+        F.first("epoch_t").over(in_run.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .alias("since_epoch_t"),
     )
 
 # Checking SQL (DuckDB) for moves, flows and breaks; builds on the period CTEs.

@@ -34,7 +34,11 @@ def history_long(wide: DataFrame) -> DataFrame:
     Every asset gets one row per date column, null cells included, so the
     result is the full asset x date grid.
     """
-    dated = [c for c in wide.columns if c.startswith(PREFIX) and c[len(PREFIX):].isdigit() and len(c) == len(PREFIX) + 8]
+    def is_date_column(c: str) -> bool:
+        suffix = c[len(PREFIX):]
+        return c.startswith(PREFIX) and len(suffix) == 8 and suffix.isdigit()
+
+    dated = [c for c in wide.columns if is_date_column(c)]
     if not dated:
         return wide.sparkSession.createDataFrame([], "asset string, snapshot_date date, diff_native double")
     cast = wide.select("asset", *[F.col(c).cast("double").alias(c) for c in dated])
@@ -140,7 +144,8 @@ def history_rebuild(store: DataFrame, values: DataFrame) -> DataFrame:
     introduced = tagged.where("opens").groupBy("asset").agg(F.min("epoch").alias("known_from"))
     initial = base.select("asset").distinct().withColumn("initial", F.lit(True))
     known = introduced.join(initial, "asset", "full").select(
-        "asset", F.when(F.col("initial"), F.lit(None).cast("bigint")).otherwise(F.col("known_from")).alias("known_from"),
+        "asset",
+        F.when(F.col("initial"), F.lit(None).cast("bigint")).otherwise(F.col("known_from")).alias("known_from"),
         F.coalesce("initial", F.lit(False)).alias("initial"),
     )
     writes = tagged.join(known, "asset", "left").where(

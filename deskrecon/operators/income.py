@@ -32,7 +32,10 @@ def epoch_figures(positions: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> Dat
 
     def eur_stats(account: str, value: str, prefix: str) -> list[Column]:
         hit = eur & (acct == F.lit(account))
-        return [F.count_if(hit).alias(f"{prefix}_rows"), F.max(F.when(hit, nan_to_null(value))).alias(f"{prefix}_value")]
+        return [
+            F.count_if(hit).alias(f"{prefix}_rows"),
+            F.max(F.when(hit, nan_to_null(value))).alias(f"{prefix}_value"),
+        ]
 
     return positions.groupBy("epoch").agg(
         F.sum(F.when(si, nd)).alias("si_nd"),
