@@ -40,10 +40,15 @@ def executed_rfqs_scan(rfqs: DataFrame, start, end) -> DataFrame:
     ).select(*RFQ_COLUMNS)
 
 
-def one_rfq_per_asset(open_rfqs: DataFrame) -> DataFrame:
-    """One representative open RFQ per asset: the one with the smallest ``rfq_id``."""
-    picked = open_rfqs.groupBy("base_asset").agg(F.min_by(F.struct(*RFQ_COLUMNS), F.col("rfq_id")).alias("r"))
-    return picked.select("r.*")
+def one_rfq_per_asset(open_rfqs: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One representative open RFQ per asset: the one with the smallest ``rfq_id``.
+
+    The smallest id per asset comes from a hash aggregation (one row per
+    asset, broadcast behind a size check); the RFQ rows are then kept by a
+    semi join on that id, so no row is sorted or shuffled.
+    """
+    firsts = open_rfqs.groupBy("base_asset").agg(F.min("rfq_id").alias("rfq_id")).select("rfq_id")
+    return open_rfqs.join(broadcast_checked(firsts, cfg.max_broadcast_rows), "rfq_id", "left_semi").select(*RFQ_COLUMNS)
 
 
 def asset_baskets(open_rfqs: DataFrame) -> DataFrame:
