@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from deskrecon.operators import breaks, history, income, inventory, snapshots
 from deskrecon.plans import jobs

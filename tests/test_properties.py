@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
-from deskrecon.operators import attribution, history, snapshots
+from deskrecon.operators import history, snapshots
 from deskrecon.plans import jobs
 from deskrecon.plans.desk import Desk
 from deskrecon.sources.tables import Tables
