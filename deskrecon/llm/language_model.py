@@ -7,6 +7,7 @@ from math import log10
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +15,13 @@ from deskrecon.llm import corpus
 
 # Longest context in bytes.
 ORDER = 5
+_LOG2 = log10(2)
 # Text that one task scores together, and distinct words that it codes together.
 BLOCK_BYTES, BLOCK_WORDS = 8 << 20, 250_000
 # The token that ends every document. Words are never empty.
 END = ""
+# Opens the key of a whole line. No word can begin with it.
+LINE = "\n"
 
 
 def symbols(token: str) -> bytes:
@@ -123,13 +127,21 @@ def _word_scores(words: DataFrame) -> DataFrame:
 
 
 
+def _lines(text: str | None) -> list[tuple[str, list[bytes]]]:
+    """Key and words of every line that has words."""
+    split = (line.split() for line in (text or "").encode("utf-8", "replace").lower().split(b"\n"))
+    return [(LINE + xxhash.xxh3_128_hexdigest(b" ".join(words)), words) for words in split if words]
+
+
 def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Probability of every whole text under models learned from all rows that ``held_out`` (a column) leaves in.
 
     Tokens are the text's words, A-Z in lower case, and one end. The baseline
     adds one to every token's training count. The byte model codes a token letter by
     letter; its contexts begin with the space before the word, so equal words cost
-    the same everywhere and each distinct one is coded once. All contexts of the
+    the same everywhere and each distinct one is coded once. Its longest context is a whole
+    line: a line's probability blends that of its words with how often it stood in other
+    training texts, by the share of training lines that repeat. All contexts of the
     training texts are kept, however many there are.
 
     Returns ``id, held_out, n_tokens, n_known, train_tokens, base_score, score``,
@@ -144,29 +156,45 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     )
 
     def count_tokens(group: pd.DataFrame) -> pd.DataFrame:
-        learned, other = Counter(), set()
+        learned, other, lines = Counter(), set(), Counter()
         for text, held in zip(group["text"], group["held_out"]):
-            (other if held else learned).update(corpus.lowered_words(text))
-        counts = {END: int((~group["held_out"].astype(bool)).sum())}
+            for line, words in _lines(text):
+                (other if held else learned).update(words)
+                lines[line] += not held
+        counts = {END: int((~group["held_out"].astype(bool)).sum())} | lines
         counts |= {w.decode("utf-8", "replace"): n for w, n in learned.items()}
         counts |= {w.decode("utf-8", "replace"): 0 for w in other - learned.keys()}
         return pd.DataFrame({"block": group["block"].iloc[0], "token": counts.keys(), "n": counts.values()})
 
     by_block = corpus.stored(texts.groupBy("block").applyInPandas(count_tokens, "block int, token string, n bigint"), "tokens")
-    words = corpus.stored(_word_scores(by_block.groupBy("token").agg(F.sum("n").alias("n"))), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    answers = by_block.select("block", "token").join(words, "token")
+    counted = by_block.groupBy("token").agg(F.sum("n").alias("n"))
+    is_line = F.col("token").startswith(LINE)
+    words = corpus.stored(_word_scores(counted.where(~is_line)), "words")
+    lines = corpus.stored(counted.where(is_line & (F.col("n") > 0)), "lines")
+    sums = F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)
+    (total, distinct), (total_lines, distinct_lines) = words.agg(*sums).first(), lines.agg(*sums).first()
+    repeats = min(max(1 - distinct_lines / max(1, total_lines), 1e-3), 0.999)
+    scored = words.unionByName(lines, allowMissingColumns=True)
+    answers = by_block.select("block", "token").join(scored, "token")
 
     def add_up(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        place = {t.encode("utf-8", "replace"): i for i, t in enumerate(answers["token"])}
+        place = {(t if t[:1] == LINE else t.encode("utf-8", "replace")): i for i, t in enumerate(answers["token"])}
         n, log_p = answers["n"].to_numpy(), answers["log_p"].to_numpy()
         base = np.log10((n + 1) / (total + distinct + 1))
-        rows = []
-        for text in group["text"]:
-            words = corpus.lowered_words(text)
-            at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
-            at = np.append(at, place[b""])
-            rows.append((len(at), int((n[at] > 0).sum()), total, base[at].sum(), log_p[at].sum()))
+        end, rows = place[b""], []
+        for text, held in zip(group["text"], group["held_out"]):
+            n_tokens, n_known, base_score, score = 1, int(n[end] > 0), base[end], log_p[end]
+            for line, words in _lines(text):
+                at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
+                n_tokens += len(at)
+                n_known += int((n[at] > 0).sum())
+                base_score += base[at].sum()
+                spelled = log_p[at].sum() + log10(1 - repeats)
+                # A training text does not count as its own model.
+                elsewhere = (n[place[line]] if line in place else 0) - (not held)
+                whole = log10(repeats * elsewhere / total_lines) if elsewhere > 0 else -np.inf
+                score += np.logaddexp2(spelled / _LOG2, whole / _LOG2) * _LOG2
+            rows.append((n_tokens, n_known, total, base_score, score))
         scores = pd.DataFrame(rows, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"])
         return pd.concat([group[["id", "held_out"]].reset_index(drop=True), scores], axis=1)
 
