@@ -11,10 +11,16 @@ from deskrecon.session import checkpoint_dir
 
 # White space between words: space and the control characters tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+# Rows of a table that a Python worker holds at once.
+BATCH_ROWS = 500
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Scan ``<root>/<table>.parquet``."""
+    """Scan ``<root>/<table>.parquet``.
+
+    Texts can be long, so the session then hands Python workers small batches of rows.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
