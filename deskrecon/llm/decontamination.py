@@ -20,7 +20,9 @@ MAX_BITS = 11
 _BLOCKS, _BLOCK_BITS = 4, 2
 # Benchmark items searched in one pass, which bounds the index sent to the tasks.
 ITEMS_PER_PASS = 2000
-_SEGMENT = 65_536
+_SEGMENT = 16_384
+# Widest window in words; its weight must fit 16 bits. Longer items have more windows instead.
+MAX_WINDOW = 4096
 _NEAR = np.array(
     [0] + [sum(1 << b for b in bits) for n in range(1, _BLOCK_BITS + 1) for bits in combinations(range(16), n)], np.uint16
 )
@@ -43,23 +45,29 @@ def hashed_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
-def _bit_sums(words: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Running sums over words of each hash bit, as plus or minus the word's weight."""
-    bits = np.unpackbits(words.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).view(np.int8)
-    signed = (2 * bits - 1) * weights[:, None].astype(np.int8)
-    sums = np.zeros((len(words) + 1, 64), np.int32)
-    np.cumsum(signed, axis=0, dtype=np.int32, out=sums[1:])
-    return sums
+def _bit_sums(words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums over words: for each hash bit the weight of the words that set it, and all weight.
+
+    Sums of a long text may wrap around; differences over a window stay right.
+    """
+    bits = np.unpackbits(words.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
+    sums, total = np.zeros((len(words) + 1, 64), np.uint16), np.zeros(len(words) + 1, np.int64)
+    np.multiply(bits, weights[:, None], out=sums[1:], casting="unsafe", dtype=np.uint16)
+    np.cumsum(sums, axis=0, dtype=np.uint16, out=sums)
+    np.cumsum(weights, out=total[1:])
+    return sums, total
 
 
-def _prints(sums: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+def _prints(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, width: int) -> np.ndarray:
     """SimHash fingerprints of the windows of ``width`` words from each start."""
-    return np.packbits(sums[starts + width] > sums[starts], axis=1).view(">u8").ravel().astype(np.uint64)
+    bits, total = sums
+    half = ((total[starts + width] - total[starts]) // 2).astype(np.uint16)
+    return np.packbits(bits[starts + width] - bits[starts] > half[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
 def _weights(words: list[bytes]) -> np.ndarray:
     """Longer words tell more: their length, 15 at most."""
-    return np.minimum(np.fromiter(map(len, words), np.int64, len(words)), 15)
+    return np.minimum(np.fromiter(map(len, words), np.uint16, len(words)), 15)
 
 
 def _shingles(words: np.ndarray) -> list[bytes]:
@@ -93,8 +101,8 @@ class PassageIndex:
                 self.items.append((item_id, hashes, Counter(_shingles(hashes)), _weights(words)))
         self.windows = []
         for size, members in sorted(groups.items()):
-            stride = max(1, size // 5)
-            width = size - stride + 1
+            stride = max(1, size // 4)
+            width = min(size - stride + 1, MAX_WINDOW)
             prints, owner, offset = [], [], []
             for number in members:
                 _, hashes, _, weights = self.items[number]
@@ -120,7 +128,7 @@ class PassageIndex:
             part = slice(begin, begin + _SEGMENT + longest)
             sums = _bit_sums(words[part], weights[part])
             for stride, width, prints, owner, offset, blocks in self.windows:
-                starts = np.arange(-begin % stride, min(_SEGMENT, len(sums) - width), stride)
+                starts = np.arange(-begin % stride, min(_SEGMENT, len(words[part]) + 1 - width), stride)
                 starts = starts[doc[begin + starts] == doc[begin + starts + width - 1]]
                 mine = _prints(sums, starts, width)
                 for k, (ends, entries) in enumerate(blocks):
