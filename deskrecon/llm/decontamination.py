@@ -20,9 +20,11 @@ MAX_BITS = 11
 _BLOCKS, _BLOCK_BITS = 4, 2
 # Benchmark items searched in one pass, which bounds the index sent to the tasks.
 ITEMS_PER_PASS = 2000
-_SEGMENT = 16_384
-# Widest window in words; its weight must fit 16 bits. Longer items have more windows instead.
-MAX_WINDOW = 4096
+# Most that a word weighs, and words whose weights add up to 16 bits.
+_HEAVIEST = 7
+_SEGMENT = 65_535 // _HEAVIEST
+# Widest window in words. Longer items have more windows instead.
+MAX_WINDOW = _SEGMENT // 2
 _NEAR = np.array(
     [0] + [sum(1 << b for b in bits) for n in range(1, _BLOCK_BITS + 1) for bits in combinations(range(16), n)], np.uint16
 )
@@ -48,12 +50,14 @@ def hashed_words(words: list[bytes]) -> np.ndarray:
 def _bit_sums(words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Running sums over words: for each hash bit the weight of the words that set it, and all weight.
 
-    Sums of a long text may wrap around; differences over a window stay right.
+    The 16-bit sums of four hash bits are added as one number, so ``words`` must be
+    few enough (``_SEGMENT``) for none to overflow.
     """
     bits = np.unpackbits(words.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
     sums, total = np.zeros((len(words) + 1, 64), np.uint16), np.zeros(len(words) + 1, np.int64)
     np.multiply(bits, weights[:, None], out=sums[1:], casting="unsafe", dtype=np.uint16)
-    np.cumsum(sums, axis=0, dtype=np.uint16, out=sums)
+    lanes = sums.view(np.uint64)
+    np.cumsum(lanes, axis=0, out=lanes)
     np.cumsum(weights, out=total[1:])
     return sums, total
 
@@ -66,8 +70,8 @@ def _prints(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, width: int)
 
 
 def _weights(words: list[bytes]) -> np.ndarray:
-    """Longer words tell more: their length, 15 at most."""
-    return np.minimum(np.fromiter(map(len, words), np.uint16, len(words)), 15)
+    """Longer words tell more: their length, up to a limit."""
+    return np.minimum(np.fromiter(map(len, words), np.uint16, len(words)), _HEAVIEST)
 
 
 def _shingles(words: np.ndarray) -> list[bytes]:
@@ -107,7 +111,10 @@ class PassageIndex:
             for number in members:
                 _, hashes, _, weights = self.items[number]
                 starts = np.arange(len(hashes) - width + 1)
-                prints.append(_prints(_bit_sums(hashes, weights), starts, width))
+                for begin in range(0, len(starts), _SEGMENT - width):
+                    part = slice(begin, begin + _SEGMENT)
+                    here = starts[begin:begin + _SEGMENT - width] - begin
+                    prints.append(_prints(_bit_sums(hashes[part], weights[part]), here, width))
                 owner += [number] * len(starts)
                 offset += starts.tolist()
             prints = np.concatenate(prints)
@@ -124,11 +131,12 @@ class PassageIndex:
         """(item, start) for every document window within ``MAX_BITS`` of an item's window."""
         found: set[tuple[int, int]] = set()
         longest = max((w[1] for w in self.windows), default=1)
-        for begin in range(0, len(words), _SEGMENT):
-            part = slice(begin, begin + _SEGMENT + longest)
+        step = _SEGMENT - longest
+        for begin in range(0, len(words), step):
+            part = slice(begin, begin + _SEGMENT)
             sums = _bit_sums(words[part], weights[part])
             for stride, width, prints, owner, offset, blocks in self.windows:
-                starts = np.arange(-begin % stride, min(_SEGMENT, len(words[part]) + 1 - width), stride)
+                starts = np.arange(-begin % stride, min(step, len(words[part]) + 1 - width), stride)
                 starts = starts[doc[begin + starts] == doc[begin + starts + width - 1]]
                 mine = _prints(sums, starts, width)
                 for k, (ends, entries) in enumerate(blocks):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from math import gcd
 
@@ -116,6 +115,14 @@ def _pieces(plan: SourcePlan, start: int, size: int) -> list[tuple[int, int, int
     return taken
 
 
+def _cut(text: str | None, size: int, taken: list[tuple[int, int, int]]) -> list[str | None]:
+    """The text of each word range; the text as it is where all ``size`` words are taken."""
+    if text is None or all(b - a == size for _, a, b in taken):
+        return [text] * len(taken)
+    spans = [m.span() for m in _WORD.finditer(text)]
+    return [text if b - a == size else text[spans[a][0]:spans[b - 1][1]] for _, a, b in taken]
+
+
 def draw_mix(
     docs: DataFrame,
     share: float = 1.5,
@@ -137,8 +144,8 @@ def draw_mix(
     ``max_repeats`` times, and dealt to shards by exact quotas.
 
     Returns ``id, size, source_size, target, taken, pieces``; ``pieces`` holds
-    ``(shard, first, end)`` word ranges and ``row`` the whole input row if
-    ``keep_rows``. Null and empty texts have size 0 and give nothing. The same
+    ``(shard, first, end, text)`` word ranges. With ``keep_rows`` they have their text, and ``row``
+    is the whole input row. Null and empty texts have size 0 and give nothing. The same
     input gives the same mix. Only one row per source passes through the driver.
     """
     spark = docs.sparkSession
@@ -163,19 +170,18 @@ def draw_mix(
     )
     in_bucket = Window.partitionBy("nr", "bucket").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
     placed = placed.withColumn("up_to", F.sum("size").over(in_bucket)).join(before, ["nr", "bucket"])
-    parts = "array<struct<shard:int,first:bigint,end:bigint>>"
 
-    @F.pandas_udf(parts)
-    def pieces(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for nr, start, words in batches:
-            yield pd.Series([
-                [{"shard": s, "first": a, "end": b} for s, a, b in _pieces(plans[i], p, n)]
-                for i, p, n in zip(nr.tolist(), start.tolist(), words.tolist())
-            ], dtype=object)
+    @F.pandas_udf("array<struct<shard:int,first:bigint,end:bigint,text:string>>")
+    def pieces(nr: pd.Series, start: pd.Series, size: pd.Series, text: pd.Series) -> pd.Series:
+        out = []
+        for i, p, n, t in zip(nr.tolist(), start.tolist(), size.tolist(), text):
+            taken = _pieces(plans[i], p, n)
+            out.append([{"shard": s, "first": a, "end": b, "text": c} for (s, a, b), c in zip(taken, _cut(t, n, taken))])
+        return pd.Series(out, dtype=object)
 
     figures = spark.createDataFrame([(i, p.size, p.target) for i, p in enumerate(plans)], "nr int, source_size long, target double")
     return (
-        placed.withColumn("pieces", pieces("nr", F.col("up_to") - F.col("size") + F.col("before"), "size"))
+        placed.withColumn("pieces", pieces("nr", F.col("up_to") - F.col("size") + F.col("before"), "size", F.col(f"row.{text_col}") if keep_rows else F.lit(None).cast("string")))
         .join(F.broadcast(figures), "nr")
         .select(
             "id", "size", "source_size", "target",
@@ -192,20 +198,8 @@ def mixed_corpus(docs: DataFrame, text_col: str = "text", **options) -> DataFram
     is; otherwise the text runs from the first to the last word taken. Rows are partitioned by shard.
     """
     drawn = draw_mix(docs, text_col=text_col, keep_rows=True, **options)
-    one = drawn.select("row", "size", F.explode("pieces").alias("piece"))
-
-    @F.pandas_udf("string")
-    def cut(text: pd.Series, size: pd.Series, first: pd.Series, end: pd.Series) -> pd.Series:
-        out = []
-        for t, n, a, b in zip(text, size, first, end):
-            if b - a < n:
-                spans = [m.span() for m in _WORD.finditer(t)]
-                t = t[spans[a][0]:spans[b - 1][1]]
-            out.append(t)
-        return pd.Series(out, dtype=object)
-
-    text = cut(F.col(f"row.{text_col}"), "size", "piece.first", "piece.end")
-    columns = [text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns]
+    one = drawn.select("row", F.explode("pieces").alias("piece"))
+    columns = [F.col("piece.text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns]
     shuffled = F.xxhash64("piece.shard", "piece.first", "row")
     return (
         one.select(*columns, F.col("piece.shard").alias("mix_shard"), shuffled.alias("mix_order"))
