@@ -61,7 +61,8 @@ def two_decimals(c: str | Column) -> Column:
     The value is first rounded half to even on the value times 100, so the text
     shows the nearest two-decimal number rather than a decimal-digit rounding.
     """
-    return F.format_string("%.2f", round_half_even(c, 2))
+    # Adding 0 turns a negative zero into 0.
+    return F.format_string("%.2f", round_half_even(c, 2) + F.lit(0.0))
 
 
 def parse_zoneless_timestamp(text: str | Column) -> Column:

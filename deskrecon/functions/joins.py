@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskrecon.session import checkpoint_dir
+
 
 def broadcast_checked(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it really has at most ``max_rows`` rows.
 
-    The side is persisted (memory, then disk; recomputed from lineage if an
-    executor is lost) and counted once. Within the bound it is marked for a
+    The side is written once to the session's shared checkpoint folder and
+    counted there, so no cached copy outlives the call. Within the bound it is marked for a
     broadcast hash join, so the large side of the join is not shuffled;
     beyond it the frame is returned unmarked and the planner falls back to a
     shuffled join.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df

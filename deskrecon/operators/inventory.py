@@ -63,8 +63,11 @@ def asset_baskets(open_rfqs: DataFrame) -> DataFrame:
     )
 
 
-def _signed(side: str, value: str) -> Column:
-    return F.sum(F.when(F.col("side") == F.lit(side), F.col(value)))
+def _net(value: str) -> Column:
+    """BUY minus SELL, summed in exact decimals: amounts that cancel give exactly 0 in any row order."""
+    exact = F.col(value).try_cast("decimal(38,12)")
+    signed = F.when(F.col("side") == F.lit("BUY"), exact).when(F.col("side") == F.lit("SELL"), -exact)
+    return F.coalesce(F.sum(signed).cast("double"), F.lit(0.0))
 
 
 def open_inventory(open_rfqs: DataFrame) -> DataFrame:
@@ -73,17 +76,8 @@ def open_inventory(open_rfqs: DataFrame) -> DataFrame:
     Only the exact sides ``BUY`` and ``SELL`` count; other spellings, null
     sides and null amounts are ignored, and an empty sum is 0.
     """
-    zero = F.lit(0.0)
-    sums = open_rfqs.groupBy(F.col("base_asset").alias("asset")).agg(
-        F.coalesce(_signed("BUY", "quote_quantity"), zero).alias("buy_value"),
-        F.coalesce(_signed("SELL", "quote_quantity"), zero).alias("sell_value"),
-        F.coalesce(_signed("BUY", "quantity"), zero).alias("buy_quantity"),
-        F.coalesce(_signed("SELL", "quantity"), zero).alias("sell_quantity"),
-    )
-    return sums.select(
-        "asset",
-        (F.col("buy_value") - F.col("sell_value")).alias("current_delta"),
-        (F.col("buy_quantity") - F.col("sell_quantity")).alias("net_quantity"),
+    return open_rfqs.groupBy(F.col("base_asset").alias("asset")).agg(
+        _net("quote_quantity").alias("current_delta"), _net("quantity").alias("net_quantity")
     )
 
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,14 +53,10 @@ class Desk:
 
     @cached_property
     def corrected(self) -> DataFrame:
-        """Corrected snapshots, persisted: the FX rates, the periods and both alignment sides read them.
-
-        A lost cached block is recomputed from its lineage.
-        """
+        """Corrected snapshots: the FX rates, the periods and both alignment sides read them."""
         if self._corrected is not None:
             return self._corrected
-        built = snapshots.corrected_snapshots(self.tables.positions, self.tables.corrections)
-        return built.persist(StorageLevel.MEMORY_AND_DISK)
+        return snapshots.corrected_snapshots(self.tables.positions, self.tables.corrections)
 
     @cached_property
     def times(self) -> DataFrame:
@@ -164,8 +159,8 @@ class Desk:
     # --- history ---------------------------------------------------------
     @cached_property
     def snapshot_values(self) -> DataFrame:
-        """Per-snapshot history values, persisted: the rebuild reads them for openers, assets and writes."""
-        return history.snapshot_values(self.corrected, self.times).persist(StorageLevel.MEMORY_AND_DISK)
+        """Per-snapshot history values: the rebuild reads them for openers, assets and writes."""
+        return history.snapshot_values(self.corrected, self.times)
 
     def history_rebuild(self, store: DataFrame | None = None) -> DataFrame:
         base = self.tables.history if store is None else store
@@ -201,11 +196,13 @@ def daily_bucket_overview(desk: Desk, start=None, end=None) -> DataFrame:
     """
     cfg = desk.cfg
     positions = desk.tables.positions
-    if start is None or end is None:
+    if start is None:
         lo = positions.select(F.date_sub(F.min(F.to_date("ts")), 1)).scalar()
-        hi = positions.select(F.date_add(F.max(F.to_date("ts")), 1)).scalar()
     else:
         lo = F.date_sub(F.to_date(F.lit(start)), 1)
+    if end is None:
+        hi = positions.select(F.date_add(F.max(F.to_date("ts")), 1)).scalar()
+    else:
         hi = F.to_date(F.lit(end))
     days = desk.spark.range(1).select(F.explode(F.sequence(lo, hi)).alias("day"))
     cutoffs = days.select(

@@ -12,14 +12,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskrecon.config import DEFAULT_CONFIG, DeskConfig
 from deskrecon.operators import attribution, breaks, history, income, inventory, periods, snapshots
 from deskrecon.plans.desk import Desk, daily_bucket_overview as _daily_overview
-from deskrecon.session import run_folder
+from deskrecon.session import checkpoint_dir, run_folder
 from deskrecon.sources import files
 from deskrecon.sources.tables import Tables, ddl
 
@@ -362,7 +361,9 @@ def inventory_monitor(spark, root, as_of: str | datetime = DEFAULT_AS_OF, out: s
     defaults to a fresh folder under the session's checkpoint folder.
     """
     target = out or run_folder(spark, "inventory_monitor")
-    monitor = _desk(spark, root).monitor().persist()
+    monitor = _desk(spark, root).monitor()
+    checkpoint_dir(spark)
+    monitor = monitor.checkpoint()  # one row per asset, written and returned alike
     run = _run_key(as_of)
     files.append_run(inventory.inventory_rows(monitor, as_of), f"{target}/open_inventory", run)
     files.append_run(inventory.alert_rows(monitor, as_of), f"{target}/alerts", run)
@@ -460,7 +461,7 @@ def trailing_history(spark, root, points: int = DEFAULT_CONFIG.trailing_points,
                      pairs: list[tuple[int, int]] | None = None):
     """The last points of the history for every asset flagged in the latest period."""
     d = _desk(spark, root, pairs=pairs)
-    store = d.history_rebuild().persist(StorageLevel.MEMORY_AND_DISK)
+    store = d.history_rebuild()
     return history.trailing_history(store, history.latest_watchlist(d.watchlist, d.periods), points)
 
 

@@ -8,7 +8,7 @@ written with dynamic partition overwrite replaces only the partitions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskrecon.functions.columns import parse_zoneless_timestamp
@@ -42,14 +42,29 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header, replacing an earlier export at ``path``.
 
     Nulls are written as empty fields and empty strings as a quoted empty
-    field, so both survive a round trip; spaces inside text are kept.
+    field, so both survive a round trip; spaces inside text are kept. Line
+    breaks inside text are written as escapes, so each row is one line and large files can be split.
     """
+    df = df.select(*[_escaped(c).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
     df.write.mode("overwrite").options(**CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV export written by ``write_csv`` back with its schema."""
-    return spark.read.options(**CSV_READ).schema(schema).csv(path)
+    df = spark.read.options(**CSV_READ).schema(schema).csv(path)
+    return df.select(*[_unescaped(c).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+
+
+def _escaped(name: str) -> Column:
+    # "~" marks an escape: "~~" is the mark itself, "~n" and "~r" are line breaks.
+    text = F.replace(F.col(name), F.lit("~"), F.lit("~~"))
+    return F.replace(F.replace(text, F.lit("\n"), F.lit("~n")), F.lit("\r"), F.lit("~r"))
+
+
+def _unescaped(name: str) -> Column:
+    marks = F.split(F.col(name), "~~")
+    breaks = lambda part: F.replace(F.replace(part, F.lit("~n"), F.lit("\n")), F.lit("~r"), F.lit("\r"))
+    return F.array_join(F.transform(marks, breaks), "~")
 
 
 def write_csv_if_any(df: DataFrame, path: str) -> bool:
@@ -122,7 +137,8 @@ def write_history_store(history: DataFrame, path: str) -> None:
 
 def read_history_store(spark: SparkSession, path: str) -> DataFrame:
     """Read a history store written by ``write_history_store``; the date comes from the partition."""
-    return spark.read.parquet(path).select("asset", F.col("snapshot_date").cast("date"), "diff_native")
+    schema = "asset string, diff_native double, snapshot_date date"
+    return spark.read.schema(schema).parquet(path).select("asset", "snapshot_date", "diff_native")
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -136,14 +152,11 @@ def append_table(df: DataFrame, path: str) -> None:
 def append_run(df: DataFrame, path: str, run: str) -> None:
     """Add one run's rows to a durable table, replacing only that run's earlier rows.
 
-    Rows land in the partition ``run=<run>`` with dynamic partition overwrite:
-    every earlier run is kept, and a retried run (after a lost executor or a
-    failed second write) rewrites its own rows instead of adding them twice.
+    Rows land in the partition ``run=<run>``, which is written as a whole:
+    every other run is kept, and a retried run (after a lost executor or a
+    failed second write) replaces its own rows, also when it now has none.
     """
-    (
-        df.withColumn("run", F.lit(run)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/run={run}")
 
 
 def read_table_at(spark: SparkSession, path: str, schema: str) -> DataFrame:
