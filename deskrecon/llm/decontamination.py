@@ -71,7 +71,7 @@ def _prints(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, width: int)
 
 def _weights(words: list[bytes]) -> np.ndarray:
     """Longer words tell more: their length, up to a limit."""
-    return np.minimum(np.fromiter(map(len, words), np.uint16, len(words)), _HEAVIEST)
+    return np.minimum(np.fromiter(map(len, words), np.int64, len(words)), _HEAVIEST).astype(np.uint16)
 
 
 def _shingles(words: np.ndarray) -> list[bytes]:

@@ -27,6 +27,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split()
 )
+# Elements that are parts of a text rather than its container.
+_PARTS = _INLINE | frozenset("html body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr td th blockquote pre figure".split())
 # Elements that close an open one of their kind, up to the list or table around it.
 _SIBLINGS = {
     "li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"),
@@ -83,7 +85,7 @@ def runs(page: str) -> list[Run]:
             piece = page[at:end]
             words = len(piece.split())
             _, _, outside, linked, content = stack[-1]
-            found.append(Run(piece, words, tuple(s[1] for s in stack), block, outside, linked, content, tags))
+            found.append(Run(piece, words, tuple(s[1] for s in stack if s[0] not in _PARTS), block, outside, linked, content, tags))
             tags = []
 
     while match := _TAG.search(page, at):
@@ -97,7 +99,7 @@ def runs(page: str) -> list[Run]:
         if name not in _INLINE:
             block += 1
         elif name == "br":
-            found.append(Run(" ", 0, tuple(s[1] for s in stack), block, stack[-1][2], False, stack[-1][4], []))
+            found.append(Run(" ", 0, tuple(s[1] for s in stack if s[0] not in _PARTS), block, stack[-1][2], False, stack[-1][4], []))
         if closing:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == name:
@@ -178,7 +180,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     One linear scan adds up the weights of words and tags and keeps the
     contiguous stretch with the largest sum. Words of menus, notices, adverts,
     forms and comments earn nothing and are left out. The region is then widened
-    to the innermost element around it, so that short first and last lines stay.
+    to the innermost container around it, so that short first and last lines stay.
     """
     found = runs(page) if page else []
     best, total, start, region = 0.0, 0.0, 0, None

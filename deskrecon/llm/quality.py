@@ -106,7 +106,7 @@ def learn(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> Pre
     def shape(text: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in text], dtype=object)
 
-    rows = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("good", shape("text")).collect()
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("good", shape("text")).collect()
     known = np.array([r[1] for r in rows]).reshape(len(rows), len(features("")))
     return fit(known, np.array([r[0] == 1 for r in rows], bool))
 
