@@ -19,20 +19,20 @@ _LOG2 = log10(2)
 # Text that one task scores together, and distinct words that it codes together.
 BLOCK_BYTES, BLOCK_WORDS = 8 << 20, 250_000
 # The token that ends every document. Words are never empty.
-END = ""
+END = b""
 # Opens the key of a whole line. No word can begin with it.
-LINE = "\n"
+LINE = b"\n"
 
 
-def symbols(token: str) -> bytes:
+def symbols(token: bytes) -> bytes:
     """What the byte model codes for a token: the word and the space after it, or the end of the text.
 
     The first byte, a space, is context only. White space cannot stand in a word.
     """
-    return b" " + token.encode("utf-8", "replace") + b" " if token else b" \n"
+    return b" " + token + b" " if token else b" \n"
 
 
-def steps(token: str) -> list[bytes]:
+def steps(token: bytes) -> list[bytes]:
     """Every coded byte of a token behind its context of up to ``ORDER`` bytes."""
     coded = symbols(token)
     return [coded[max(0, i - ORDER):i + 1] for i in range(1, len(coded))]
@@ -123,14 +123,13 @@ def _word_scores(words: DataFrame) -> DataFrame:
         sums = [sum(map(log_p.__getitem__, steps(token))) for token in group["token"]]
         return pd.DataFrame({"token": group["token"], "n": group["n"], "log_p": sums})
 
-    return words.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(add_up, "token string, n bigint, log_p double")
+    return words.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(add_up, "token binary, n bigint, log_p double")
 
 
-
-def _lines(text: str | None) -> list[tuple[str, list[bytes]]]:
+def _lines(text: str | None) -> list[tuple[bytes, list[bytes]]]:
     """Key and words of every line that has words."""
     split = (line.split() for line in (text or "").encode("utf-8", "replace").lower().split(b"\n"))
-    return [(LINE + xxhash.xxh3_128_hexdigest(b" ".join(words)), words) for words in split if words]
+    return [(LINE + xxhash.xxh3_128_digest(b" ".join(words)), words) for words in split if words]
 
 
 def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -162,13 +161,13 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
                 (other if held else learned).update(words)
                 lines[line] += not held
         counts = {END: int((~group["held_out"].astype(bool)).sum())} | lines
-        counts |= {w.decode("utf-8", "replace"): n for w, n in learned.items()}
-        counts |= {w.decode("utf-8", "replace"): 0 for w in other - learned.keys()}
+        counts |= learned
+        counts |= dict.fromkeys(other - learned.keys(), 0)
         return pd.DataFrame({"block": group["block"].iloc[0], "token": counts.keys(), "n": counts.values()})
 
-    by_block = corpus.stored(texts.groupBy("block").applyInPandas(count_tokens, "block int, token string, n bigint"), "tokens")
+    by_block = corpus.stored(texts.groupBy("block").applyInPandas(count_tokens, "block int, token binary, n bigint"), "tokens")
     counted = by_block.groupBy("token").agg(F.sum("n").alias("n"))
-    is_line = F.col("token").startswith(LINE)
+    is_line = F.startswith("token", F.lit(LINE))
     words = corpus.stored(_word_scores(counted.where(~is_line)), "words")
     lines = corpus.stored(counted.where(is_line & (F.col("n") > 0)), "lines")
     sums = F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)
@@ -178,10 +177,10 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     answers = by_block.select("block", "token").join(scored, "token")
 
     def add_up(group: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        place = {(t if t[:1] == LINE else t.encode("utf-8", "replace")): i for i, t in enumerate(answers["token"])}
+        place = {token: i for i, token in enumerate(answers["token"])}
         n, log_p = answers["n"].to_numpy(), answers["log_p"].to_numpy()
         base = np.log10((n + 1) / (total + distinct + 1))
-        end, rows = place[b""], []
+        end, rows = place[END], []
         for text, held in zip(group["text"], group["held_out"]):
             n_tokens, n_known, base_score, score = 1, int(n[end] > 0), base[end], log_p[end]
             for line, words in _lines(text):

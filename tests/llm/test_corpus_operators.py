@@ -178,7 +178,7 @@ def test_text_probability(docs):
 
 def test_byte_model_is_a_distribution():
     trie = language_model.Contexts()
-    for step in language_model.steps("banana") + language_model.steps("bandana"):
+    for step in language_model.steps(b"banana") + language_model.steps(b"bandana"):
         trie.add(step, 2)
     for context in (b" ban", b"xyz", b""):
         assert math.isclose(sum(10 ** trie.log_probability(context + bytes([s])) for s in range(256)), 1)
