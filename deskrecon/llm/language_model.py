@@ -8,7 +8,7 @@ from math import log10
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deskrecon.llm import corpus
@@ -166,12 +166,16 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         return pd.DataFrame({"block": group["block"].iloc[0], "token": counts.keys(), "n": counts.values()})
 
     by_block = corpus.stored(texts.groupBy("block").applyInPandas(count_tokens, "block int, token binary, n bigint"), "tokens")
-    counted = by_block.groupBy("token").agg(F.sum("n").alias("n"))
+    counted = by_block.groupBy("token").agg(F.sum("n").alias("n"), F.count("*").alias("blocks"))
     is_line = F.startswith("token", F.lit(LINE))
-    words = corpus.stored(_word_scores(counted.where(~is_line)), "words")
-    lines = corpus.stored(counted.where(is_line & (F.col("n") > 0)), "lines")
-    sums = F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)
-    (total, distinct), (total_lines, distinct_lines) = words.agg(*sums).first(), lines.agg(*sums).first()
+    sums = F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count_if(F.col("n") > 0).alias("distinct")
+    words = corpus.stored(_word_scores(counted.where(~is_line).drop("blocks")), "words")
+    total, distinct = words.agg(*sums).first()
+    # A line that stands in one block only is counted there again, so its count need not travel.
+    all_lines = Observation()
+    shared = counted.where(is_line & (F.col("n") > 0)).observe(all_lines, *sums).where("blocks > 1").drop("blocks")
+    lines = corpus.stored(shared, "lines")
+    total_lines, distinct_lines = all_lines.get["total"], all_lines.get["distinct"]
     repeats = min(max(1 - distinct_lines / max(1, total_lines), 1e-3), 0.999)
     scored = words.unionByName(lines, allowMissingColumns=True)
     answers = by_block.select("block", "token").join(scored, "token")
@@ -181,6 +185,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
         n, log_p = answers["n"].to_numpy(), answers["log_p"].to_numpy()
         base = np.log10((n + 1) / (total + distinct + 1))
         end, rows = place[END], []
+        own_lines, spelled_lines = Counter(), []
         for text, held in zip(group["text"], group["held_out"]):
             n_tokens, n_known, base_score, score = 1, int(n[end] > 0), base[end], log_p[end]
             for line, words in _lines(text):
@@ -188,12 +193,14 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
                 n_tokens += len(at)
                 n_known += int((n[at] > 0).sum())
                 base_score += base[at].sum()
-                spelled = log_p[at].sum() + log10(1 - repeats)
-                # A training text does not count as its own model.
-                elsewhere = (n[place[line]] if line in place else 0) - (not held)
-                whole = log10(repeats * elsewhere / total_lines) if elsewhere > 0 else -np.inf
-                score += np.logaddexp2(spelled / _LOG2, whole / _LOG2) * _LOG2
-            rows.append((n_tokens, n_known, total, base_score, score))
+                own_lines[line] += not held
+                spelled_lines.append((len(rows), line, held, log_p[at].sum() + log10(1 - repeats)))
+            rows.append([n_tokens, n_known, total, base_score, score])
+        for row, line, held, spelled in spelled_lines:
+            # A training text does not count as its own model.
+            elsewhere = (n[place[line]] if line in place else own_lines[line]) - (not held)
+            whole = log10(repeats * elsewhere / total_lines) if elsewhere > 0 else -np.inf
+            rows[row][-1] += np.logaddexp2(spelled / _LOG2, whole / _LOG2) * _LOG2
         scores = pd.DataFrame(rows, columns=["n_tokens", "n_known", "train_tokens", "base_score", "score"])
         return pd.concat([group[["id", "held_out"]].reset_index(drop=True), scores], axis=1)
 
