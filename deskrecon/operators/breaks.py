@@ -117,11 +117,12 @@ def net_reward_income(net_flows: DataFrame, periods: DataFrame, cfg: DeskConfig
     )
 
 
-def breaks_report(moves: DataFrame, flows: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
+def explained_moves(moves: DataFrame, flows: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Net every large move (``large_move_rows``) against the period's expected flow of its asset.
 
     Only large moves are netted, so an expected flow that never arrived is not
-    reported. ``is_break`` flags residuals above the threshold (strict).
+    reported. ``is_break`` flags residuals above the threshold (strict). Rows are
+    unordered and carry ``epoch_t_1``, which keeps periods with the same end apart.
     """
     joined = moves.join(flows.select("epoch_t", "epoch_t_1", "asset", "flow_native"),
                         ["epoch_t", "epoch_t_1", "asset"], "left")
@@ -129,11 +130,16 @@ def breaks_report(moves: DataFrame, flows: DataFrame, cfg: DeskConfig = DEFAULT_
     residual = F.col("delta_native") - in_out
     nominal = residual * F.col("price_t")
     return joined.select(
-        "epoch_t", "asset", F.col("diff_native_t").alias("position_t"),
+        "epoch_t", "epoch_t_1", "asset", F.col("diff_native_t").alias("position_t"),
         F.col("diff_native_t_1").alias("position_t_1"), "delta_native", "delta_nominal",
         in_out.alias("in_out_flow"), residual.alias("breaks_native"), nominal.alias("breaks_nominal"),
         "ts_t", (F.abs(nominal) > F.lit(cfg.break_threshold)).alias("is_break"),
-    ).orderBy("epoch_t", F.abs("breaks_nominal").desc(), "asset")
+    )
+
+
+def breaks_report(explained: DataFrame) -> DataFrame:
+    """The explained moves in report order: per period by unexplained size, then asset."""
+    return explained.drop("epoch_t_1").orderBy("epoch_t", F.abs("breaks_nominal").desc(), "asset")
 
 
 def break_watchlist(report: DataFrame) -> DataFrame:
@@ -141,25 +147,25 @@ def break_watchlist(report: DataFrame) -> DataFrame:
     return report.where("is_break").select("epoch_t", "asset").distinct()
 
 
-def ranked_breaks(report: DataFrame) -> DataFrame:
-    """Rank each period's report rows by unexplained size, then asset, then position."""
-    order = Window.partitionBy("epoch_t").orderBy(F.abs("breaks_nominal").desc(), "asset", "position_t")
-    return report.select(
+def ranked_breaks(explained: DataFrame) -> DataFrame:
+    """Rank each period's explained moves by unexplained size, then asset, then position."""
+    order = Window.partitionBy("epoch_t", "epoch_t_1").orderBy(F.abs("breaks_nominal").desc(), "asset", "position_t")
+    return explained.select(
         "epoch_t", F.row_number().over(order).cast("int").alias("rank"), "asset", "breaks_nominal", "is_break"
     )
 
 
-
 def break_streaks(watchlist: DataFrame, periods: DataFrame) -> DataFrame:
     """How long each flagged asset has been a break: consecutive flagged periods up to each one.
 
     Periods are numbered in ``epoch_t`` order (one row per snapshot, so the
-    numbering runs over a small table). Within an asset, flagged periods with
+    numbering runs over a small table); periods that share ``epoch_t`` count as
+    one. Within an asset, flagged periods with
     consecutive numbers form one run ("gaps and islands": the period number
     minus the asset's own flag count is constant along a run). ``streak`` is
     the position in the run and ``since_epoch_t`` the period that opened it.
     """
-    numbered = periods.select(
+    numbered = periods.select("epoch_t").distinct().select(
         "epoch_t", F.row_number().over(Window.orderBy("epoch_t")).cast("bigint").alias("period_no")
     )
     flagged = watchlist.select("epoch_t", "asset").distinct().join(numbered, "epoch_t")

@@ -97,13 +97,17 @@ class Desk:
         return breaks.expected_flows(self.net_flows, self.periods, self.cfg)
 
     @cached_property
-    def breaks_report(self) -> DataFrame:
+    def explained_moves(self) -> DataFrame:
         moves = breaks.large_move_rows(self.aligned, self.cfg)
-        return breaks.breaks_report(moves, self.expected_flows, self.cfg)
+        return breaks.explained_moves(moves, self.expected_flows, self.cfg)
+
+    @cached_property
+    def breaks_report(self) -> DataFrame:
+        return breaks.breaks_report(self.explained_moves)
 
     @cached_property
     def watchlist(self) -> DataFrame:
-        return breaks.break_watchlist(self.breaks_report)
+        return breaks.break_watchlist(self.explained_moves)
 
     # --- income ----------------------------------------------------------
     @cached_property

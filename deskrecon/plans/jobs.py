@@ -25,7 +25,7 @@ from deskrecon.sources.tables import Tables, ddl
 # Reporting span of the desk's daily cut-offs and the default scan windows.
 SPAN_START, SPAN_END = "2024-01-01", "2025-12-31"
 WINDOW_START, WINDOW_END = "2025-01-01 00:00:00", "2025-04-01 00:00:00"
-# Run time stamped on monitor rows when the caller gives none.
+# Run time stamped on the rows of a monitor run into a fresh folder when the caller gives none.
 DEFAULT_AS_OF = "2026-01-01 00:00:00"
 
 
@@ -231,7 +231,7 @@ def break_streaks(spark, root, pairs: list[tuple[int, int]] | None = None):
 
 def ranked_breaks(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Each period's large moves ranked by their unexplained residual."""
-    return breaks.ranked_breaks(_desk(spark, root, pairs=pairs).breaks_report)
+    return breaks.ranked_breaks(_desk(spark, root, pairs=pairs).explained_moves)
 
 
 # --- income ----------------------------------------------------------------
@@ -353,13 +353,15 @@ def alert_messages(spark, root):
     return inventory.alert_messages(_desk(spark, root).monitor())
 
 
-def inventory_monitor(spark, root, as_of: str | datetime = DEFAULT_AS_OF, out: str | None = None):
+def inventory_monitor(spark, root, as_of: str | datetime | None = None, out: str | None = None):
     """One monitor run: measure, mark and classify every asset, then record it.
 
     Non-flat assets are appended to ``<out>/open_inventory`` with the run time
     and alerts to ``<out>/alerts``; flat assets go to neither. ``out``
-    defaults to a fresh folder under the session's checkpoint folder.
+    defaults to a fresh folder under the session's checkpoint folder. A run
+    into a named folder needs its own ``as_of``.
     """
+    as_of = _run_time(as_of, out)
     target = out or run_folder(spark, "inventory_monitor")
     monitor = _desk(spark, root).monitor()
     checkpoint_dir(spark)
@@ -370,6 +372,13 @@ def inventory_monitor(spark, root, as_of: str | datetime = DEFAULT_AS_OF, out: s
     return monitor
 
 
+def _run_time(as_of, out: str | None):
+    # The run time names a run in its table, so two runs that share a default would replace each other.
+    if as_of is None and out is not None:
+        raise ValueError("a run into a named folder needs its run time: pass as_of")
+    return DEFAULT_AS_OF if as_of is None else as_of
+
+
 def _run_key(as_of) -> str:
     moment = as_of if isinstance(as_of, datetime) else datetime.fromisoformat(str(as_of))
     return moment.strftime("%Y%m%dT%H%M%S%f")
@@ -382,19 +391,21 @@ INVENTORY_TABLE = (
 ALERTS_TABLE = "title string, message string, priority int, as_of timestamp_ntz"
 
 
-def inventory_append(spark, root, as_of: str | datetime = DEFAULT_AS_OF, out: str | None = None):
+def inventory_append(spark, root, as_of: str | datetime | None = None, out: str | None = None):
     """Append one run's inventory rows to a durable table and read the table back.
 
     Earlier runs in the table are kept; running the same run again replaces its own rows.
     """
+    as_of = _run_time(as_of, out)
     target = f"{out or run_folder(spark, 'inventory_append')}/open_inventory"
     monitor = _desk(spark, root).monitor()
     files.append_run(inventory.inventory_rows(monitor, as_of), target, _run_key(as_of))
     return files.read_table_at(spark, target, INVENTORY_TABLE)
 
 
-def alerts_sink(spark, root, as_of: str | datetime = DEFAULT_AS_OF, out: str | None = None):
+def alerts_sink(spark, root, as_of: str | datetime | None = None, out: str | None = None):
     """Append one run's alerts to an alerts table and read the table back."""
+    as_of = _run_time(as_of, out)
     target = f"{out or run_folder(spark, 'alerts_sink')}/alerts"
     monitor = _desk(spark, root).monitor()
     files.append_run(inventory.alert_rows(monitor, as_of), target, _run_key(as_of))
