@@ -1,4 +1,4 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Helpers for small tables that several joins share: written once, and broadcast behind a size check."""
 
 from __future__ import annotations
 
@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from deskrecon.session import checkpoint_dir
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the session's shared checkpoint folder, so later uses only read it."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def broadcast_checked(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it really has at most ``max_rows`` rows.
 
@@ -17,7 +23,6 @@ def broadcast_checked(df: DataFrame, max_rows: int) -> DataFrame:
     beyond it the frame is returned unmarked and the planner falls back to a
     shuffled join.
     """
-    checkpoint_dir(df.sparkSession)
-    df = df.checkpoint()
+    df = written_once(df)
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df

@@ -12,7 +12,7 @@ facts it is joined with. It is broadcast behind a row-count check
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskrecon.config import DEFAULT_CONFIG, DeskConfig
@@ -126,39 +126,47 @@ def period_corrections(periods: DataFrame, corrections: DataFrame, cfg: DeskConf
     return at_t.select(*cols).unionByName(at_t_1.select(*cols))
 
 
-def period_days(periods: DataFrame, start: str, end: str, extra_days: int = 0) -> DataFrame:
-    """Every calendar day each period's window touches.
+def _slot(t: Column, hourly: bool) -> Column:
+    """Number of the calendar day, or of the hour, that holds a time."""
+    day = F.unix_date(F.to_date(t))
+    return day * 24 + F.hour(t) if hourly else day
+
+
+def period_slots(periods: DataFrame, start: str, end: str, extra_days: int = 0, hourly: bool = True) -> DataFrame:
+    """Every hour (or calendar day) each period's window touches.
 
     The window runs from the period's ``start`` time to its ``end`` time plus
-    ``extra_days``. Events are matched to periods by an equi-join on the day,
+    ``extra_days``. Events are matched to periods by an equi-join on the slot,
     then filtered on the exact bounds; this turns the range join into a hash
-    join whose period side has one row per period and day.
+    join whose period side has one row per period and slot.
     """
     hi = F.col(end) + F.make_dt_interval(F.lit(extra_days)) if extra_days else F.col(end)
-    days = F.sequence(F.to_date(F.col(start)), F.to_date(hi))
-    return periods.where(F.col(start).isNotNull() & F.col(end).isNotNull()).select(
-        "epoch_t", "epoch_t_1", "ts_t_1", "ts_t", F.explode(days).alias("day")
+    slots = F.sequence(_slot(F.col(start), hourly), _slot(hi, hourly))
+    return periods.where(F.col(start) <= hi).select(
+        "epoch_t", "epoch_t_1", "ts_t_1", "ts_t", F.explode(slots).alias("slot")
     )
 
 
 def assign_to_periods(
     events: DataFrame, periods: DataFrame, time_col: str, lower: str, upper: str,
-    cfg: DeskConfig = DEFAULT_CONFIG, extra_days: int = 0,
+    cfg: DeskConfig = DEFAULT_CONFIG, extra_days: int = 0, hourly: bool = True,
 ) -> DataFrame:
     """Attach every period whose window holds the event's time.
 
     ``lower`` and ``upper`` are ``"open"`` or ``"closed"`` for the bound at
     ``ts_t_1`` and at ``ts_t`` (plus ``extra_days``). An event on a bound
     shared by two periods lands in both when that bound is closed and in
-    neither when it is open.
+    neither when it is open. Matching by the hour leaves an event few periods
+    to check when snapshots are minutes apart; ``hourly=False`` matches by the
+    day, for events that all fall on midnight.
     """
-    days = broadcast_checked(period_days(periods, "ts_t_1", "ts_t", extra_days), cfg.max_broadcast_rows)
+    slots = broadcast_checked(period_slots(periods, "ts_t_1", "ts_t", extra_days, hourly), cfg.max_broadcast_rows)
     t = F.col(time_col)
     hi = F.col("ts_t") + F.make_dt_interval(F.lit(extra_days)) if extra_days else F.col("ts_t")
     low_ok = t > F.col("ts_t_1") if lower == "open" else t >= F.col("ts_t_1")
     high_ok = t < hi if upper == "open" else t <= hi
-    keyed = events.where(t.isNotNull()).withColumn("day", F.to_date(t))
-    return keyed.join(days, "day").where(low_ok & high_ok).drop("day")
+    keyed = events.where(t.isNotNull()).withColumn("slot", _slot(t, hourly))
+    return keyed.join(slots, "slot").where(low_ok & high_ok).drop("slot")
 
 
 def executed_rfqs_in_periods(rfqs: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -176,7 +184,7 @@ def funding_fees_in_periods(ledger: DataFrame, periods: DataFrame, cfg: DeskConf
 def flows_in_periods(flows: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
     """Flow rows whose date, read as midnight, lies in ``[ts_t_1, ts_t + 1 day]``."""
     timed = flows.withColumn("flow_ts", midnight("flow_date"))
-    return assign_to_periods(timed, periods, "flow_ts", "closed", "closed", cfg, extra_days=1).drop("flow_ts")
+    return assign_to_periods(timed, periods, "flow_ts", "closed", "closed", cfg, extra_days=1, hourly=False).drop("flow_ts")
 
 
 def events_in_periods(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskrecon.config import DEFAULT_CONFIG, DeskConfig
+from deskrecon.functions.joins import written_once
 from deskrecon.operators import attribution, breaks, history, income, inventory, periods, snapshots
 from deskrecon.sources.tables import Tables
 
@@ -39,9 +40,16 @@ class Desk:
         return self.tables.spark
 
     # --- snapshots -------------------------------------------------------
+    @cached_property
+    def positions(self) -> DataFrame:
+        """The snapshot rows that the periods need: with chosen pairs, those of their epochs only."""
+        if self.pairs is None:
+            return self.tables.positions
+        return self.tables.positions.where(F.col("epoch").isin(sorted({int(e) for pair in self.pairs for e in pair})))
+
     @cached_property
     def normalized(self) -> DataFrame:
-        return snapshots.normalize_positions(self.tables.positions)
+        return snapshots.normalize_positions(self.positions)
 
     @cached_property
     def net(self) -> DataFrame:
@@ -56,24 +64,25 @@ class Desk:
         """Corrected snapshots: the FX rates, the periods and both alignment sides read them."""
         if self._corrected is not None:
             return self._corrected
-        return snapshots.corrected_snapshots(self.tables.positions, self.tables.corrections)
+        return snapshots.corrected_snapshots(self.positions, self.tables.corrections)
 
     @cached_property
     def times(self) -> DataFrame:
-        return snapshots.snapshot_times(self.tables.positions)
+        return snapshots.snapshot_times(self.positions)
 
     @cached_property
     def fx(self) -> DataFrame:
-        return snapshots.snapshot_fx(self.tables.positions, self.corrected, self.cfg)
+        return snapshots.snapshot_fx(self.positions, self.corrected, self.cfg)
 
     # --- periods ---------------------------------------------------------
     @cached_property
     def periods(self) -> DataFrame:
+        """One row per period, written once: most reports join it several times."""
         if self._periods is not None:
             return self._periods
         if self.pairs is not None:
-            return periods.explicit_periods(self.spark, self.pairs, self.times, self.fx)
-        return periods.consecutive_periods(self.times, snapshots.eur_rates(self.corrected, self.cfg))
+            return written_once(periods.explicit_periods(self.spark, self.pairs, self.times, self.fx))
+        return written_once(periods.consecutive_periods(self.times, snapshots.eur_rates(self.corrected, self.cfg)))
 
     @cached_property
     def aligned(self) -> DataFrame:
@@ -112,8 +121,8 @@ class Desk:
     # --- income ----------------------------------------------------------
     @cached_property
     def figures(self) -> DataFrame:
-        """Per-snapshot sums of the raw rows, one aggregation shared by every income report."""
-        return income.epoch_figures(self.tables.positions, self.cfg)
+        """Per-snapshot sums of the raw rows: one pass over them, written once for every income report."""
+        return written_once(income.epoch_figures(self.positions, self.cfg))
 
     @cached_property
     def stable_balances(self) -> DataFrame:
@@ -163,8 +172,9 @@ class Desk:
     # --- history ---------------------------------------------------------
     @cached_property
     def snapshot_values(self) -> DataFrame:
-        """Per-snapshot history values: the rebuild reads them for openers, assets and writes."""
-        return history.snapshot_values(self.corrected, self.times)
+        """History values of every snapshot, also when pairs are chosen: the rebuild replays them all."""
+        whole = self if self.pairs is None else Desk(self.tables, self.cfg, corrected=self._corrected)
+        return history.snapshot_values(whole.corrected, whole.times)
 
     def history_rebuild(self, store: DataFrame | None = None) -> DataFrame:
         base = self.tables.history if store is None else store
