@@ -468,6 +468,37 @@ def history_rebuild(spark, root):
     return _desk(spark, root).history_rebuild()
 
 
+def history_update(spark, root, out: str | None = None, through: int | None = None):
+    """Apply the snapshots that a kept history has not seen yet, and return the history.
+
+    The history below ``out`` (a fresh folder by default) starts from the
+    stored one and remembers its last snapshot, so each run reads and applies
+    later snapshots only, up to ``through`` if given. Many small runs leave
+    the same history as ``history_rebuild``; a run without new snapshots
+    changes nothing. Corrections made after their snapshot was applied, and
+    snapshots that arrive behind a later one, need a rebuild.
+    """
+    target = f"{out or run_folder(spark, 'history_update')}/kept_history"
+    tables = Tables(spark, root)
+    last = files.applied_through(spark, target)
+    unseen = tables.positions.where(F.col("epoch").isNotNull())
+    if last is not None:
+        unseen = unseen.where(F.col("epoch") > last)
+    if through is not None:
+        unseen = unseen.where(F.col("epoch") <= through)
+    newest = unseen.select(F.max("epoch")).first()[0]
+    if newest is not None:
+        store = tables.history if last is None else files.read_history_store(spark, files.history_through(target, last))
+        values = history.snapshot_values(
+            snapshots.corrected_snapshots(unseen, tables.corrections), snapshots.snapshot_times(unseen)
+        )
+        files.keep_history(history.history_rebuild(store, values), target, newest)
+        last = newest
+    if last is None:
+        return history.densify(tables.history)
+    return files.read_history_store(spark, files.history_through(target, last))
+
+
 def trailing_history(spark, root, points: int = DEFAULT_CONFIG.trailing_points,
                      pairs: list[tuple[int, int]] | None = None):
     """The last points of the history for every asset flagged in the latest period."""
@@ -508,8 +539,7 @@ def reconciliation_run(spark, root, pairs: list[tuple[int, int]] | None = None,
     """
     target = out or run_folder(spark, "reconciliation_run")
     tables = Tables(spark, root)
-    built = Desk(tables, cfg, pairs=pairs)
-    built.corrected.write.mode("overwrite").parquet(f"{target}/corrected_snapshots")
+    Desk(tables, cfg).corrected.write.mode("overwrite").parquet(f"{target}/corrected_snapshots")
     corrected = spark.read.parquet(f"{target}/corrected_snapshots")
     Desk(tables, cfg, pairs=pairs, corrected=corrected).periods.write.mode("overwrite").parquet(f"{target}/periods")
     period_table = spark.read.parquet(f"{target}/periods")
