@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskrecon.config import DEFAULT_CONFIG, DeskConfig
-from deskrecon.operators import attribution, breaks, history, income, inventory, periods, snapshots
+from deskrecon.operators import attribution, audit, breaks, history, income, inventory, periods, snapshots
+from deskrecon.plans import kept_history
 from deskrecon.plans.desk import Desk, daily_bucket_overview as _daily_overview
 from deskrecon.session import checkpoint_dir, run_folder
 from deskrecon.sources import files
@@ -38,6 +39,11 @@ def _period_cols(df: DataFrame, *cols: str) -> DataFrame:
 
 
 # --- snapshots -----------------------------------------------------------------
+def snapshot_audit(spark, root):
+    """Snapshot rows that would distort a reconciliation, with the fault of each."""
+    return audit.snapshot_faults(Tables(spark, root).positions)
+
+
 def normalize_positions(spark, root):
     """Snapshot rows reduced to the twelve columns the reconciliation uses, NaN measures as null."""
     return _desk(spark, root).normalized
@@ -468,35 +474,10 @@ def history_rebuild(spark, root):
     return _desk(spark, root).history_rebuild()
 
 
-def history_update(spark, root, out: str | None = None, through: int | None = None):
-    """Apply the snapshots that a kept history has not seen yet, and return the history.
-
-    The history below ``out`` (a fresh folder by default) starts from the
-    stored one and remembers its last snapshot, so each run reads and applies
-    later snapshots only, up to ``through`` if given. Many small runs leave
-    the same history as ``history_rebuild``; a run without new snapshots
-    changes nothing. Corrections made after their snapshot was applied, and
-    snapshots that arrive behind a later one, need a rebuild.
-    """
-    target = f"{out or run_folder(spark, 'history_update')}/kept_history"
+def history_update(spark, root, out: str):
+    """Bring the history kept below ``out`` up to date with the tables, and return it."""
     tables = Tables(spark, root)
-    last = files.applied_through(spark, target)
-    unseen = tables.positions.where(F.col("epoch").isNotNull())
-    if last is not None:
-        unseen = unseen.where(F.col("epoch") > last)
-    if through is not None:
-        unseen = unseen.where(F.col("epoch") <= through)
-    newest = unseen.select(F.max("epoch")).first()[0]
-    if newest is not None:
-        store = tables.history if last is None else files.read_history_store(spark, files.history_through(target, last))
-        values = history.snapshot_values(
-            snapshots.corrected_snapshots(unseen, tables.corrections), snapshots.snapshot_times(unseen)
-        )
-        files.keep_history(history.history_rebuild(store, values), target, newest)
-        last = newest
-    if last is None:
-        return history.densify(tables.history)
-    return files.read_history_store(spark, files.history_through(target, last))
+    return kept_history.update(tables.positions, tables.corrections, tables.history, out)
 
 
 def trailing_history(spark, root, points: int = DEFAULT_CONFIG.trailing_points,

@@ -141,28 +141,6 @@ def read_history_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select("asset", "snapshot_date", "diff_native")
 
 
-def applied_through(spark: SparkSession, path: str) -> int | None:
-    """The last snapshot applied to the kept history at ``path``, none for a new one."""
-    log = f"{path}/applied"
-    spark.createDataFrame([], "epoch bigint").write.mode("ignore").parquet(log)
-    return spark.read.schema("epoch bigint").parquet(log).select(F.max("epoch")).first()[0]
-
-
-def history_through(path: str, epoch: int) -> str:
-    """The folder of the kept history at ``path`` as it was after snapshot ``epoch``."""
-    return f"{path}/through={epoch}"
-
-
-def keep_history(history: DataFrame, path: str, epoch: int) -> None:
-    """Write the kept history as it is after snapshot ``epoch``, then make it the current one.
-
-    A run that fails on the way leaves the earlier state current, and its
-    retry writes the same folder again.
-    """
-    write_history_store(history, history_through(path, epoch))
-    append_table(history.sparkSession.createDataFrame([(epoch,)], "epoch bigint"), f"{path}/applied")
-
-
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to a durable Parquet table; earlier rows are kept.
 

@@ -6,7 +6,8 @@ from datetime import date, datetime
 
 import pytest
 
-from deskrecon.plans import jobs
+from deskrecon.plans import jobs, kept_history
+from deskrecon.sources.tables import Tables
 from tests import oracle
 
 
@@ -15,37 +16,47 @@ def _rows(df):
 
 
 def _held(epoch, day, asset, quantity):
-    return dict(epoch=epoch, ts=datetime(2024, 1, day, 12), account="SI", asset=asset, price=1.0,
+    return dict(recon_id=epoch, epoch=epoch, ts=datetime(2024, 1, day, 12), account="SI", asset=asset, price=1.0,
                 current_quantity=quantity, desired_quantity=0.0, global_desired_quantity=0.0)
 
 
-def test_only_unseen_snapshots_are_applied(spark, tables_at, tmp_path):
-    first = [_held(1, 1, "BTC", 5.0), _held(2, 2, "BTC", 6.0)]
-    stored = [dict(asset="ETH", snapshot_date=date(2023, 12, 31), diff_native=1.0)]
+def _corrected(number, epoch, asset, quantity):
+    return dict(correction_id=number, epoch=epoch, asset=asset, difference_native=quantity, created_at=datetime(2024, 2, 1))
+
+
+def test_new_snapshots_and_late_corrections_are_applied(spark, tables_at, tmp_path):
     out = str(tmp_path / "out")
-    jobs.history_update(spark, tables_at({"recon_positions": first, "diff_history": stored}), out)
-    # The earlier snapshots are gone from the input, and the stored history too: neither is read again.
-    later = tables_at({"recon_positions": [_held(3, 2, "BTC", 7.0), _held(4, 3, "SOL", 2.0)]})
-    expected = sorted(
-        (asset, day, repr(values.get(day)))
-        for asset, values in {
-            "BTC": {date(2024, 1, 1): 5.0, date(2024, 1, 2): 7.0}, "ETH": {date(2023, 12, 31): 1.0},
-            "SOL": {date(2024, 1, 3): 2.0},
-        }.items()
-        for day in (date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3))
-    )
+    snapshots = [_held(1, 1, "BTC", 5.0), _held(2, 2, "BTC", 6.0)]
+    jobs.history_update(spark, tables_at({
+        "recon_positions": snapshots, "diff_history": [dict(asset="ETH", snapshot_date=date(2023, 12, 31), diff_native=1.0)],
+    }), out)
+    later = tables_at({
+        "recon_positions": [*snapshots, _held(3, 2, "BTC", 7.0), _held(4, 3, "SOL", 2.0)],
+        # Snapshot 3 is the later one of its day, so the correction of snapshot 2 does not show.
+        "recon_corrections": [_corrected(1, 1, "BTC", 50.0), _corrected(2, 2, "BTC", 60.0)],
+    })
+    days = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)]
+    values = {"BTC": [None, 50.0, 7.0, None], "ETH": [1.0, None, None, None], "SOL": [None, None, None, 2.0]}
+    expected = [(asset, day, repr(value)) for asset, row in values.items() for day, value in zip(days, row)]
     assert _rows(jobs.history_update(spark, later, out)) == expected
+    files = sorted((tmp_path / "out").rglob("*.parquet"))
     assert _rows(jobs.history_update(spark, later, out)) == expected
+    assert sorted((tmp_path / "out").rglob("*.parquet")) == files
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_steps_equal_a_rebuild(spark, scale, tmp_path):
     root, out = oracle.data_root(scale), str(tmp_path / "out")
-    epochs = sorted(r.epoch for r in jobs.snapshot_times(spark, root).collect() if r.epoch is not None)
-    for through in (epochs[len(epochs) // 3], epochs[len(epochs) // 2], None):
-        got = jobs.history_update(spark, root, out, through)
+    t = Tables(spark, root)
+    epochs = sorted(r.epoch for r in t.positions.select("epoch").distinct().collect())
+    ids = sorted(r.correction_id for r in t.corrections.collect())
+    for epoch, correction in ((epochs[len(epochs) // 3], ids[0]), (epochs[-2], ids[len(ids) // 2]), (epochs[-1], ids[-1])):
+        got = kept_history.update(
+            t.positions.where(f"epoch <= {epoch}"), t.corrections.where(f"correction_id <= {correction}"), t.history, out
+        )
     assert _rows(got) == _rows(jobs.history_rebuild(spark, root))
 
 
 def test_no_snapshots_at_all(spark, tables_at, tmp_path):
-    assert jobs.history_update(spark, tables_at({}), str(tmp_path / "out")).count() == 0
+    for _ in range(2):
+        assert jobs.history_update(spark, tables_at({}), str(tmp_path / "out")).count() == 0
