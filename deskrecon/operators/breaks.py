@@ -107,10 +107,12 @@ def expected_flows(net_flows: DataFrame, periods: DataFrame, cfg: DeskConfig = D
     )
 
 
-def net_reward_income(net_flows: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
+def net_reward_income(
+    net_flows: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG, once: bool = False,
+) -> DataFrame:
     """Total net fiat reward income of each period's window; 0 when it has no flow."""
     daily = net_flows.groupBy("flow_date").agg(F.sum("flow_fiat").alias("flow_fiat"))
-    joined = flows_in_periods(daily, periods, cfg)
+    joined = flows_in_periods(daily, periods, cfg, once)
     totals = joined.groupBy("epoch_t", "epoch_t_1").agg(F.sum("flow_fiat").alias("net_income_fiat"))
     return periods.select("epoch_t", "epoch_t_1").join(totals, ["epoch_t", "epoch_t_1"], "left").select(
         "epoch_t", "epoch_t_1", F.coalesce("net_income_fiat", F.lit(0.0)).alias("net_income_fiat")

@@ -88,6 +88,27 @@ def snapshot_values(corrected: DataFrame, times: DataFrame) -> DataFrame:
     return picked.join(dated, "epoch")
 
 
+def position_series(corrected: DataFrame, times: DataFrame) -> DataFrame:
+    """One row for every asset and every snapshot, with the asset's position, price and value there.
+
+    When an asset has several rows in a snapshot, the row with the greatest ts,
+    then the greatest price, counts, and ``group_count`` tells their number.
+    Where it has none, ``group_count`` is 0 and the rest null.
+    """
+    picked = corrected.groupBy("epoch", "asset").agg(
+        F.max_by(F.struct("diff_native", "price"), F.struct("ts", "price")).alias("row"),
+        F.count(F.lit(1)).alias("group_count"),
+    )
+    # One number per snapshot, repeated for every asset: the result has that shape.
+    epochs = corrected.select(F.sort_array(F.collect_set("epoch"))).scalar()
+    grid = corrected.select("asset").distinct().select("asset", F.explode(epochs).alias("epoch"))
+    return grid.join(picked, ["asset", "epoch"], "left").join(times.select("epoch", "ts"), "epoch", "left").select(
+        "asset", "epoch", "ts", F.col("row.diff_native").alias("position"), F.col("row.price").alias("price"),
+        (F.col("row.diff_native") * F.col("row.price")).alias("value"),
+        F.coalesce("group_count", F.lit(0).cast("bigint")).alias("group_count"),
+    )
+
+
 def history_append(store: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Add a snapshot's date to the store, for the union of assets.
 
@@ -266,6 +287,15 @@ SELECT a.asset, a.snapshot_date,
        CASE WHEN a.snapshot_date = (SELECT max(snapshot_date) FROM appended) AND s.diff_native IS NOT NULL
             THEN s.diff_native ELSE a.diff_native END AS diff_native
 FROM appended a LEFT JOIN second s ON s.asset = a.asset""")
+POSITION_SERIES_SQL = _append_sql("""
+SELECT a.asset, e.epoch, t.ts, g.diff_native AS position, g.price, g.diff_native * g.price AS value,
+       coalesce(g.n, 0) AS group_count
+FROM (SELECT DISTINCT asset FROM corrected) a CROSS JOIN (SELECT DISTINCT epoch FROM corrected) e
+LEFT JOIN times t ON t.epoch = e.epoch
+LEFT JOIN (
+  SELECT *, count(*) OVER (PARTITION BY epoch, asset) AS n,
+         row_number() OVER (PARTITION BY epoch, asset ORDER BY ts DESC, price DESC) AS r FROM corrected) g
+  ON g.r = 1 AND g.asset = a.asset AND g.epoch = e.epoch""")
 HISTORY_WIDE_SQL = """
 PIVOT (SELECT asset, 'diff_native_' || strftime(snapshot_date, '%Y%m%d') AS label, diff_native FROM diff_history)
 ON label USING max(diff_native) GROUP BY asset"""

@@ -93,9 +93,11 @@ def _per_period_total(periods: DataFrame, assigned: DataFrame, value: str, name:
     )
 
 
-def traded_volume(rfqs: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
+def traded_volume(
+    rfqs: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG, once: bool = False,
+) -> DataFrame:
     """Quote volume of accepted RFQs executed in ``[ts_t_1, ts_t]``; both sides count positive."""
-    assigned = executed_rfqs_in_periods(rfqs.select("accepted_at", "executed_at", "quote_quantity"), periods, cfg)
+    assigned = executed_rfqs_in_periods(rfqs.select("accepted_at", "executed_at", "quote_quantity"), periods, cfg, once)
     return _per_period_total(periods, assigned, "quote_quantity", "volume")
 
 
@@ -109,9 +111,11 @@ def volume_profit_band(volume: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> D
     )
 
 
-def funding_income(ledger: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
+def funding_income(
+    ledger: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG, once: bool = False,
+) -> DataFrame:
     """Sum of settlement-asset funding fees strictly inside each period."""
-    assigned = funding_fees_in_periods(ledger.select("ts", "asset", "sub_type", "quantity"), periods, cfg)
+    assigned = funding_fees_in_periods(ledger.select("ts", "asset", "sub_type", "quantity"), periods, cfg, once)
     return _per_period_total(periods, assigned, "quantity", "funding_income")
 
 

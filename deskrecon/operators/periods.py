@@ -55,6 +55,19 @@ def explicit_periods(spark, pairs: list[tuple[int, int]], times: DataFrame, fx:
     return _attach_times(frame, times, fx)
 
 
+def month_periods(times: DataFrame, fx: DataFrame) -> DataFrame:
+    """One period per calendar month that holds a snapshot, from the last snapshot before it to its own last.
+
+    The first month starts at its own first snapshot, and has no period if that is its only one.
+    """
+    months = times.where(F.col("epoch").isNotNull() & F.col("ts").isNotNull()).groupBy(
+        F.trunc(F.to_date("ts"), "month").alias("month")
+    ).agg(F.min("epoch").alias("first"), F.max("epoch").alias("epoch_t"))
+    before = F.lag("epoch_t").over(Window.orderBy("month"))
+    pairs = months.select("epoch_t", F.coalesce(before, "first").alias("epoch_t_1"))
+    return _attach_times(pairs.where("epoch_t <> epoch_t_1"), times, fx)
+
+
 def small_periods(periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
     """The period table prepared as the broadcast side of joins (size checked)."""
     return broadcast_checked(periods.select(*PERIOD_COLUMNS), cfg.max_broadcast_rows)
@@ -169,22 +182,29 @@ def assign_to_periods(
     return keyed.join(slots, "slot").where(low_ok & high_ok).drop("slot")
 
 
-def executed_rfqs_in_periods(rfqs: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Accepted RFQs executed within ``[ts_t_1, ts_t]``, per period."""
+def executed_rfqs_in_periods(
+    rfqs: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG, once: bool = False,
+) -> DataFrame:
+    """Accepted RFQs executed within ``[ts_t_1, ts_t]``, per period; with ``once``, within ``(ts_t_1, ts_t]``."""
     accepted = rfqs.where(F.col("accepted_at").isNotNull())
-    return assign_to_periods(accepted, periods, "executed_at", "closed", "closed", cfg)
+    return assign_to_periods(accepted, periods, "executed_at", "open" if once else "closed", "closed", cfg)
 
 
-def funding_fees_in_periods(ledger: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Settlement-asset funding fees with ``ts_t_1 < ts < ts_t``, per period."""
+def funding_fees_in_periods(
+    ledger: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG, once: bool = False,
+) -> DataFrame:
+    """Settlement-asset funding fees with ``ts_t_1 < ts < ts_t``, per period; with ``once``, up to ``ts_t`` itself."""
     fees = ledger.where((F.col("asset") == cfg.settlement_asset) & (F.col("sub_type") == cfg.fee_sub_type))
-    return assign_to_periods(fees, periods, "ts", "open", "open", cfg)
+    return assign_to_periods(fees, periods, "ts", "open", "closed" if once else "open", cfg)
 
 
-def flows_in_periods(flows: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Flow rows whose date, read as midnight, lies in ``[ts_t_1, ts_t + 1 day]``."""
+def flows_in_periods(
+    flows: DataFrame, periods: DataFrame, cfg: DeskConfig = DEFAULT_CONFIG, once: bool = False,
+) -> DataFrame:
+    """Flow rows whose date, read as midnight, lies in ``[ts_t_1, ts_t + 1 day]``; with ``once``, in ``(ts_t_1, ts_t]``."""
     timed = flows.withColumn("flow_ts", midnight("flow_date"))
-    return assign_to_periods(timed, periods, "flow_ts", "closed", "closed", cfg, extra_days=1, hourly=False).drop("flow_ts")
+    lower, extra_days = ("open", 0) if once else ("closed", 1)
+    return assign_to_periods(timed, periods, "flow_ts", lower, "closed", cfg, extra_days, hourly=False).drop("flow_ts")
 
 
 def events_in_periods(

@@ -136,17 +136,20 @@ class Desk:
     def volume(self) -> DataFrame:
         return income.traded_volume(self.tables.rfqs, self.periods, self.cfg)
 
-    def income_statement(self) -> DataFrame:
-        """One income row per period; every part is left-joined, so empty parts still give a row."""
+    def income_statement(self, once: bool = False) -> DataFrame:
+        """One income row per period; every part is left-joined, so empty parts still give a row.
+
+        With ``once``, an event on a bound that two periods share counts in the earlier one only.
+        """
         keys = ["epoch_t", "epoch_t_1"]
         p = self.periods.select("epoch_t_1", "epoch_t", "ts_t_1", "ts_t", "fx_t_1", "fx_t")
         parts = [
             income.trading_account_pnl(self.figures, self.periods),
             income.settlement_asset_pnl(self.figures, self.periods),
             income.yield_account_pnl(self.figures, self.periods),
-            income.funding_income(self.tables.ledger, self.periods, self.cfg),
-            self.volume,
-            breaks.net_reward_income(self.net_flows, self.periods, self.cfg),
+            income.funding_income(self.tables.ledger, self.periods, self.cfg, once),
+            income.traded_volume(self.tables.rfqs, self.periods, self.cfg, once),
+            breaks.net_reward_income(self.net_flows, self.periods, self.cfg, once),
         ]
         out = p
         for part in parts:
@@ -169,6 +172,18 @@ class Desk:
             "bank_surplus_t_1", *over,
         )
 
+    def income_by_month(self) -> DataFrame:
+        """The income statement by calendar month, with the balances at each month's end."""
+        months = written_once(periods.month_periods(self.times, self.fx))
+        monthly = Desk(self.tables, self.cfg, period_table=months).income_statement(once=True)
+        balances = ("si_stable", "yf_stable", "bank_surplus")
+        return monthly.select(
+            F.trunc(F.to_date("ts_t"), "month").alias("month"), "epoch_t_1", "epoch_t", "ts_t_1", "ts_t", "si_pnl",
+            "si_usdt_pnl", "yf_pnl", "funding_income", "volume", "net_income_fiat",
+            *[F.col(f"{b}_t").alias(b) for b in balances],
+            *[F.col(f"{b}_t_over_fx").alias(f"{b}_over_fx") for b in balances],
+        )
+
     # --- history ---------------------------------------------------------
     @cached_property
     def snapshot_values(self) -> DataFrame:

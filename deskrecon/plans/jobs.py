@@ -291,6 +291,11 @@ def income_statement(spark, root, pairs: list[tuple[int, int]] | None = None):
     return _desk(spark, root, pairs=pairs).income_statement()
 
 
+def income_by_month(spark, root):
+    """What each calendar month earned, and the stable balances at its end."""
+    return _desk(spark, root).income_by_month()
+
+
 def funding_fees_scan(spark, root, t_1: str = WINDOW_START, t: str = WINDOW_END):
     """Settlement-asset funding fees booked strictly inside the window."""
     return income.funding_fees_scan(Tables(spark, root).ledger, t_1, t)
@@ -474,6 +479,12 @@ def history_rebuild(spark, root):
     return _desk(spark, root).history_rebuild()
 
 
+def position_series(spark, root):
+    """Every asset's corrected net position and its value at every snapshot."""
+    d = _desk(spark, root)
+    return history.position_series(d.corrected, d.times)
+
+
 def history_update(spark, root, out: str):
     """Bring the history kept below ``out`` up to date with the tables, and return it."""
     tables = Tables(spark, root)

@@ -73,3 +73,35 @@ def test_chosen_pairs_read_their_snapshots_only(spark, busy_day):
 def test_income_figures_come_from_one_pass(spark, busy_day):
     plan = Desk.at(spark, busy_day).income_statement()._jdf.queryExecution().executedPlan().toString()
     assert "recon_positions" not in plan
+
+
+def test_income_of_each_month(spark, tables_at):
+    """Three months with snapshots; what happens at the very time of a month's last snapshot counts there, and once."""
+    ends = {1: datetime(2024, 1, 5), 2: datetime(2024, 1, 31), 3: datetime(2024, 2, 20), 4: datetime(2024, 4, 2)}
+    root = tables_at({
+        "recon_positions": [
+            dict(recon_id=e, epoch=e, ts=ts, account="SI", asset="EUR", price=2.0, current_quantity=1.0,
+                 nominal_difference=10.0 ** e)
+            for e, ts in ends.items()
+        ],
+        "quote_requests": [
+            dict(rfq_id=i, accepted_at=DAY, executed_at=ts, quote_quantity=10.0 ** i) for i, ts in ends.items()
+        ],
+        "ledger_mutations": [
+            dict(mutation_id=i, ts=ts, asset="USDT", sub_type="FUNDING_FEE", quantity=10.0 ** i) for i, ts in ends.items()
+        ],
+        "reward_flows": [
+            dict(flow_id=i, flow_date=ts.date(), asset="ETH", manual_earn_in_fiat=10.0 ** i, manual_stake_in_fiat=0.0,
+                 bonus_earn_out_fiat=0.0, bonus_stake_out_fiat=0.0)
+            for i, ts in ends.items()
+        ],
+    })
+    got = sorted(
+        (r.month, r.epoch_t_1, r.epoch_t, r.si_pnl, r.funding_income, r.volume, r.net_income_fiat, r.si_stable, r.si_stable_over_fx)
+        for r in jobs.income_by_month(spark, root).collect()
+    )
+    assert got == [
+        (date(2024, 1, 1), 1, 2, 90.0, 100.0, 100.0, 100.0, 100.0, 50.0),
+        (date(2024, 2, 1), 2, 3, 900.0, 1000.0, 1000.0, 1000.0, 1000.0, 500.0),
+        (date(2024, 4, 1), 3, 4, 9000.0, 10000.0, 10000.0, 10000.0, 10000.0, 5000.0),
+    ]
