@@ -296,6 +296,12 @@ def income_by_month(spark, root):
     return _desk(spark, root).income_by_month()
 
 
+def ledger_reconciliation(spark, root, pairs: list[tuple[int, int]] | None = None):
+    """Balance changes of every account that the booked mutations do not explain."""
+    d = _desk(spark, root, pairs=pairs)
+    return audit.ledger_reconciliation(d.positions, d.tables.ledger, d.periods, d.cfg)
+
+
 def funding_fees_scan(spark, root, t_1: str = WINDOW_START, t: str = WINDOW_END):
     """Settlement-asset funding fees booked strictly inside the window."""
     return income.funding_fees_scan(Tables(spark, root).ledger, t_1, t)

@@ -105,3 +105,24 @@ def test_income_of_each_month(spark, tables_at):
         (date(2024, 2, 1), 2, 3, 900.0, 1000.0, 1000.0, 1000.0, 1000.0, 500.0),
         (date(2024, 4, 1), 3, 4, 9000.0, 10000.0, 10000.0, 10000.0, 10000.0, 5000.0),
     ]
+
+
+def test_balances_against_the_ledger(spark, tables_at):
+    """A move at the earlier snapshot's time is already in its balance; one at the later's counts."""
+    start, end = DAY, DAY + timedelta(hours=3)
+    held = [(1, start, "BTC", 100.0, 5.0), (1, start, "OLD", 9.0, 300.0), (2, end, "BTC", 200.0, 18.0)]
+    root = tables_at({
+        "recon_positions": [
+            dict(recon_id=i, epoch=e, ts=ts, account="SI", asset=asset, price=price, current_quantity=quantity)
+            for i, (e, ts, asset, price, quantity) in enumerate(held)
+        ],
+        "ledger_mutations": [
+            dict(mutation_id=i, ts=ts, account="SI", asset=asset, quantity=quantity)
+            for i, (ts, asset, quantity) in enumerate([(start, "BTC", 50.0), (end, "BTC", 3.0), (INSIDE, "NEW", 1.0)])
+        ],
+    })
+    assert sorted(tuple(r)[3:] for r in jobs.ledger_reconciliation(spark, root).collect()) == [
+        ("BTC", 5.0, 18.0, 3.0, 10.0, 200.0, 2000.0, False),
+        ("NEW", 0.0, 0.0, 1.0, -1.0, None, None, False),
+        ("OLD", 300.0, 0.0, 0.0, -300.0, 9.0, -2700.0, True),
+    ]
