@@ -11,14 +11,15 @@ from deskrecon.llm import corpus
 def repeated_runs(docs: DataFrame, passage_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Runs of lines that already stood, word for word, at an earlier place.
 
-    Every line opens a window: the shortest run of lines from it that has
-    ``passage_words`` words or more. The smallest line hash of a window is its
-    fingerprint, so equal passages are sure to share one. Windows of one
-    fingerprint and equal content meet at their first place (by id, then
-    line); all later ones count as repeated. Overlapping repeated windows grow
-    into one run in both directions, which makes the runs maximal without
-    comparing places pair by pair: the work is linear in the lines, however
-    often one passage occurs.
+    Every line opens a window, the shortest run of lines from it that has
+    ``passage_words`` words or more, and closes one, the shortest such run up to
+    it. The smallest line hash of a window is its fingerprint, so equal passages
+    are sure to share one. Windows of one fingerprint and equal content meet at
+    their first place (by id, then line); all later ones count as repeated. Every
+    line of a repeated passage lies in a window that it opens or in the one that
+    the passage's last line closes, so the repeated windows together are the
+    maximal runs. No places are compared pair by pair: the work is linear in the
+    lines, however often one passage occurs.
 
     Returns ``id, text_key, runs`` with ``runs`` an array of line ranges
     ``(first, last)``, counted from 0, for documents that have any. Blank
@@ -42,16 +43,25 @@ def repeated_runs(docs: DataFrame, passage_words: int = 50, id_col: str = "doc_i
         .where("words > 0")
     )
     document = Window.partitionBy("id", "text_key")
-    reach = document.orderBy("offset").rangeBetween(0, passage_words - 1)
-    windows = (
-        lines.withColumn("offset", F.sum("words").over(document.orderBy("line")) - F.col("words"))
-        .select(
-            "id", "text_key", "line",
+    ahead = document.orderBy("offset").rangeBetween(0, passage_words - 1)
+    back = document.orderBy("end").rangeBetween(1 - passage_words, 0)
+
+    def window(reach):
+        return F.struct(
+            F.min("line").over(reach).alias("line"),
             F.max("line").over(reach).alias("last"),
             F.sum("words").over(reach).alias("n_words"),
             F.min("hash").over(reach).alias("fingerprint"),
             F.xxhash64(F.collect_list("hash").over(reach)).alias("content"),
         )
+
+    # A closed window that is too short without its last line is also an opened one.
+    closed = F.col("closed.n_words") - F.col("words") >= passage_words
+    windows = (
+        lines.withColumn("end", F.sum("words").over(document.orderBy("line")))
+        .withColumn("offset", F.col("end") - F.col("words"))
+        .select("id", "text_key", "words", window(ahead).alias("opened"), window(back).alias("closed"))
+        .select("id", "text_key", F.inline(F.when(closed, F.array("opened", "closed")).otherwise(F.array("opened"))))
         .where(F.col("n_words") >= passage_words)
     )
     place = F.struct("id", "text_key", "line")

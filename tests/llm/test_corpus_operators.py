@@ -31,6 +31,14 @@ def test_repeated_passages_stay_once(docs):
     assert [out[i + 4] for i in range(len(ODD))] == ODD
 
 
+def test_repeated_passages_end_with_their_short_lines(docs):
+    long, short, tail = (" ".join(words(i, n)) for i, n in ((1, 60), (2, 9), (3, 30)))
+    # The third text continues the passage as the second one does, not as the first.
+    texts = [f"{long}\n{short}", f"{long}\n{tail}\nb", f"c\n{long}\n{tail}", f"{long}\n{short}"]
+    out = {r.doc_id: r.text for r in line_dedup.drop_repeated_runs(docs(texts)).collect()}
+    assert out == {0: texts[0], 1: f"{tail}\nb", 2: "c", 3: ""}
+
+
 def test_repeated_passages_match_brute_force(docs):
     rng = random.Random(5)
     pool = [" ".join(words(i, rng.choice([3, 12, 30, 55]))) for i in range(12)]
@@ -39,14 +47,11 @@ def test_repeated_passages_match_brute_force(docs):
     for text in texts:
         lines, cut = text.split("\n"), set()
         for i in range(len(lines)):
-            end, n = i, 0
-            while end < len(lines) and n < 50:
-                n += len(lines[end].split())
-                end += 1
-            if n >= 50:
+            for end in range(i + 1, len(lines) + 1):
                 passage = tuple(lines[i:end])
-                cut.update(range(i, end) if passage in seen else ())
-                seen.add(passage)
+                if sum(len(x.split()) for x in passage) >= 50:
+                    cut.update(range(i, end) if passage in seen else ())
+                    seen.add(passage)
         expected.append("\n".join(x for i, x in enumerate(lines) if i not in cut))
     out = line_dedup.drop_repeated_runs(docs(texts)).orderBy("doc_id").collect()
     assert [r.text for r in out] == expected
