@@ -1,10 +1,9 @@
-"""Mixing of sources to target weights with exact block quotas per output shard."""
+"""Mixing of whole documents from several sources to target weights, with quotas per output shard."""
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from math import gcd
 
 import numpy as np
 import pandas as pd
@@ -16,21 +15,19 @@ from deskrecon.llm import corpus
 WEIGHTS = (3.0, 1.0, 2.0)
 # Documents per bucket of a source's random order; bounds every ordered task.
 BUCKET_DOCS = 20_000
+# Share of its target that a source may miss to keep its last document whole.
+TOLERANCE = 0.01
 _WORD = re.compile(corpus.WORD)
 
 
 @dataclass(frozen=True)
 class SourcePlan:
-    """What the mix takes of one source: a target in words, drawn in equal blocks and dealt to shards."""
+    """What the mix takes of one source: a target in words, dealt to shards."""
 
     source: str | None
     size: int
     target: float
-    block: int  # words per block
-    blocks: int  # blocks the source has
-    step: int  # multiplier and offset of the blocks' permutation
-    shift: int
-    bounds: np.ndarray  # for each shard, the number of draws up to its end
+    bounds: np.ndarray  # for each shard, the words drawn up to its end
 
 
 def shared_targets(sizes: np.ndarray, weights: np.ndarray, total: float, max_repeats: float) -> np.ndarray:
@@ -69,49 +66,39 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
 def plan_mix(
     sizes: list[tuple[str | None, int]], share: float, max_repeats: int, shard_words: int, seed: int
 ) -> list[SourcePlan]:
-    """Targets, blocks and shard quotas of every source; ``sizes`` are ordered as the weights apply."""
+    """Targets and shard quotas of every source; ``sizes`` are ordered as the weights apply."""
     words = np.array([n for _, n in sizes], dtype=np.int64)
     weights = np.resize(WEIGHTS, len(sizes))
     targets = shared_targets(words, weights, share * words.sum(), max_repeats)
-    # A thousand blocks or more per source keep rounding below 0.1%; at most 5e8
-    # in all keep the draws within the generator's range.
+    # Quotas are dealt in blocks of words. A thousand or more per source keep rounding
+    # below 0.1%; at most 5e8 in all keep the draws within the generator's range.
     largest = max(1000, int(targets.sum() // 5e8) + 1)
     block = np.clip(words // 1000, 1, largest)
-    blocks = -(-words // block)
-    quotas = np.minimum(np.rint(targets / block).astype(np.int64), max_repeats * blocks)
+    quotas = np.rint(targets / block).astype(np.int64)
     shards = 1 << max(0, int(np.ceil(np.log2(max(1.0, targets.sum() / shard_words)))))
-    ends = np.cumsum(split_quotas(quotas, shards, seed), axis=0)
-    plans = []
-    for i, (source, n) in enumerate(sizes):
-        rng, count = np.random.default_rng([seed, i]), max(1, int(blocks[i]))
-        step = int(rng.integers(1, count + 1))
-        while gcd(step, count) != 1:
-            step += 1
-        plans.append(
-            SourcePlan(source, n, float(targets[i]), int(block[i]), count, step, int(rng.integers(count)), ends[:, i])
-        )
-    return plans
+    drawn = np.rint(targets).astype(np.int64)
+    bounds = np.minimum(np.cumsum(split_quotas(quotas, shards, seed), axis=0) * block, drawn)
+    bounds[-1] = drawn
+    return [SourcePlan(source, n, float(targets[i]), bounds[:, i]) for i, (source, n) in enumerate(sizes)]
 
 
 def _pieces(plan: SourcePlan, start: int, size: int) -> list[tuple[int, int, int]]:
-    """The parts of a document the mix takes: (shard, first word, end word), one for each draw of a block."""
-    if not size:
-        return []
-    index = np.arange(start // plan.block, (start + size - 1) // plan.block + 1)
-    rank = (index * plan.step + plan.shift) % plan.blocks
-    first = np.maximum(index * plan.block - start, 0)
-    end = np.minimum((index + 1) * plan.block - start, size)
+    """What the mix takes of a document: (shard, first word, end word), one for each time it is drawn.
+
+    ``start`` counts the source's words before the document. A document goes whole
+    to the shard that its first word falls into. Only one that crosses the source's
+    target may be cut there, if both taking and leaving it would miss the target by too much.
+    """
     taken: list[tuple[int, int, int]] = []
     total = int(plan.bounds[-1])
-    for copy in range(-(-total // plan.blocks)):
-        draw = rank + copy * plan.blocks
-        drawn = draw < total
-        shard = np.searchsorted(plan.bounds, draw[drawn], side="right")
-        for s, a, b in zip(shard.tolist(), first[drawn].tolist(), end[drawn].tolist()):
-            if taken and taken[-1][0] == s and taken[-1][2] == a:
-                taken[-1] = (s, taken[-1][1], b)
-            else:
-                taken.append((s, a, b))
+    for at in range(start, total, plan.size) if size else ():
+        end, over = size, at + size - total
+        if over > 0:
+            if min(over, total - at) > TOLERANCE * total:
+                end = total - at
+            elif over > total - at:
+                break
+        taken.append((int(np.searchsorted(plan.bounds, at, side="right")), 0, end))
     return taken
 
 
@@ -139,9 +126,10 @@ def draw_mix(
     Sources, ordered by code point with null last, weigh 3, 1, 2, 3, ... and
     share ``share`` times all words; a source gives ``max_repeats`` times its
     words at most and the others take over its excess. A source's documents are
-    put in a random order, whose words are cut into equal blocks. Blocks are
-    drawn without repeats until a pass is over, so no word is taken more than
-    ``max_repeats`` times, and dealt to shards by exact quotas.
+    put in a random order and drawn whole, one after the other and again from the
+    start, until the target is met, so none is taken more than ``max_repeats``
+    times. Only a last document too long for the target is cut. Shards have exact
+    quotas of every source, up to the documents that cross their bounds.
 
     Returns ``id, size, source_size, target, taken, pieces``; ``pieces`` holds
     ``(shard, first, end, text)`` word ranges. With ``keep_rows`` they have their text, and ``row``
@@ -153,7 +141,7 @@ def draw_mix(
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(corpus.WORD)), F.lit(0)).cast("bigint")
     sized = docs.select(
         F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col)).alias("order"), *whole,
+        F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("order"), *whole,
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("docs")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -192,15 +180,15 @@ def draw_mix(
 
 
 def mixed_corpus(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The mix itself: ``docs`` rows cut to the drawn words, in shuffled order within their shard.
+    """The mix itself: a row of ``docs`` for each time it is drawn, in shuffled order within its shard.
 
-    Adds ``mix_shard`` as the last column. A document drawn in full keeps its text as it
-    is; otherwise the text runs from the first to the last word taken. Rows are partitioned by shard.
+    Adds ``mix_shard`` as the last column. Texts stay as they are, but for a document cut at its
+    source's target, which ends with the last word taken. Rows are partitioned by shard.
     """
     drawn = draw_mix(docs, text_col=text_col, keep_rows=True, **options)
-    one = drawn.select("row", F.explode("pieces").alias("piece"))
+    one = drawn.select("row", F.posexplode("pieces").alias("time", "piece"))
     columns = [F.col("piece.text").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns]
-    shuffled = F.xxhash64("piece.shard", "piece.first", "row")
+    shuffled = F.xxhash64("piece.shard", "time", "row")
     return (
         one.select(*columns, F.col("piece.shard").alias("mix_shard"), shuffled.alias("mix_order"))
         .repartition("mix_shard")

@@ -108,6 +108,13 @@ def test_mix_meets_targets(docs):
     assert {r.doc_id: r.n for r in mixed.collect()} == {r.id: r.taken for r in drawn if r.taken}
 
 
+def test_mix_keeps_documents_whole(docs):
+    texts = [" ".join(words(i, 100 + i)) for i in range(200)]
+    mixed = source_mixing.mixed_corpus(docs(texts, ["ab"[i % 2] for i in range(200)]), shard_words=3000).collect()
+    assert len({r.mix_shard for r in mixed}) > 8
+    assert all(r.text == texts[r.doc_id] for r in mixed)
+
+
 def test_quotas_add_up():
     quotas = np.array([1000, 3, 0, 77])
     shards = source_mixing.split_quotas(quotas, 8, seed=1)
