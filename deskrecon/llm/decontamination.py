@@ -1,9 +1,8 @@
-"""Benchmark passages in documents, found by SimHash windows and verified by word shingles."""
+"""Benchmark passages in documents, found and measured by their word shingles."""
 
 from __future__ import annotations
 
 from collections import Counter
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -15,19 +14,10 @@ from pyspark.sql import functions as F
 from deskrecon.llm import corpus
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-# Windows within so many bits are candidates. Of four 16-bit blocks, one then differs in two bits at most.
-MAX_BITS = 11
-_BLOCKS, _BLOCK_BITS = 4, 2
 # Benchmark items searched in one pass, which bounds the index sent to the tasks.
 ITEMS_PER_PASS = 2000
-# Most that a word weighs, and words whose weights add up to 16 bits.
-_HEAVIEST = 7
-_SEGMENT = 65_535 // _HEAVIEST
-# Widest window in words. Longer items have more windows instead.
-MAX_WINDOW = _SEGMENT // 2
-_NEAR = np.array(
-    [0] + [sum(1 << b for b in bits) for n in range(1, _BLOCK_BITS + 1) for bits in combinations(range(16), n)], np.uint16
-)
+# Leading bits of a shingle's hash that tell at once whether any item may have it.
+_FILTER_BITS = 20
 
 
 class _WordHashes(dict):
@@ -47,142 +37,107 @@ def hashed_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
 
 
-def _bit_sums(words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Running sums over words: for each hash bit the weight of the words that set it, and all weight.
-
-    The 16-bit sums of four hash bits are added as one number, so ``words`` must be
-    few enough (``_SEGMENT``) for none to overflow.
-    """
-    bits = np.unpackbits(words.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    sums, total = np.zeros((len(words) + 1, 64), np.uint16), np.zeros(len(words) + 1, np.int64)
-    np.multiply(bits, weights[:, None], out=sums[1:], casting="unsafe", dtype=np.uint16)
-    lanes = sums.view(np.uint64)
-    np.cumsum(lanes, axis=0, out=lanes)
-    np.cumsum(weights, out=total[1:])
-    return sums, total
-
-
-def _prints(sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, width: int) -> np.ndarray:
-    """SimHash fingerprints of the windows of ``width`` words from each start."""
-    bits, total = sums
-    half = ((total[starts + width] - total[starts]) // 2).astype(np.uint16)
-    return np.packbits(bits[starts + width] - bits[starts] > half[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
-
-
-def _weights(words: list[bytes]) -> np.ndarray:
-    """Longer words tell more: their length, up to a limit."""
-    return np.minimum(np.fromiter(map(len, words), np.int64, len(words)), _HEAVIEST).astype(np.uint16)
-
-
-def _shingles(words: np.ndarray) -> list[bytes]:
-    n = min(SHINGLE_WORDS, len(words))
-    return [words[i:i + n].tobytes() for i in range(len(words) - n + 1)] if n else []
-
-
-def _size_class(n_words: int) -> int:
-    """The smallest item size that shares windows with this one; sizes of a class lie within a factor of 1.5."""
-    size = 1
-    while max(size + 1, int(size * 1.5)) <= n_words:
-        size = max(size + 1, int(size * 1.5))
-    return size
+def _shingles(words: np.ndarray, n: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``n`` words."""
+    count = max(0, len(words) - n + 1)
+    hashes = np.zeros(count, np.uint64)
+    for i in range(n):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count]
+    return hashes
 
 
 class PassageIndex:
-    """Fingerprints of the benchmark items' windows, findable by any 16-bit block within two bits.
+    """The benchmark items' shingles, each with the items that hold it.
 
-    Items of a size class share a window a little shorter than the smallest
-    of them and a stride. Items have a fingerprint at every offset, documents at
-    every stride, so a copied item always has one window aligned with its own.
+    A passage that shares enough shingles with an item shares one at least, so
+    looking up every shingle of a text misses no copy, edited or not.
     """
 
     def __init__(self, items: list[tuple[int, str | None]]):
-        self.items, groups = [], {}
+        self.items, held = [], {}
         for item_id, text in items:
-            words = corpus.lowered_words(text)
-            if words:
-                groups.setdefault(_size_class(len(words)), []).append(len(self.items))
-                hashes = hashed_words(words)
-                self.items.append((item_id, hashes, Counter(_shingles(hashes)), _weights(words)))
-        self.windows = []
-        for size, members in sorted(groups.items()):
-            stride = max(1, size // 4)
-            width = min(size - stride + 1, MAX_WINDOW)
-            prints, owner, offset = [], [], []
-            for number in members:
-                _, hashes, _, weights = self.items[number]
-                starts = np.arange(len(hashes) - width + 1)
-                for begin in range(0, len(starts), _SEGMENT - width):
-                    part = slice(begin, begin + _SEGMENT)
-                    here = starts[begin:begin + _SEGMENT - width] - begin
-                    prints.append(_prints(_bit_sums(hashes[part], weights[part]), here, width))
-                owner += [number] * len(starts)
-                offset += starts.tolist()
-            prints = np.concatenate(prints)
-            blocks = []
-            for k in range(_BLOCKS):
-                value = (prints >> np.uint64(16 * k)).astype(np.uint16)
-                keys = (value[:, None] ^ _NEAR).ravel()
-                order = np.argsort(keys, kind="stable")
-                ends = np.concatenate(([0], np.cumsum(np.bincount(keys, minlength=65_536))))
-                blocks.append((ends.astype(np.int32), (order // len(_NEAR)).astype(np.int32)))
-            self.windows.append((stride, width, prints, np.array(owner), np.array(offset), blocks))
-
-    def candidates(self, words: np.ndarray, weights: np.ndarray, doc: np.ndarray) -> set[tuple[int, int]]:
-        """(item, start) for every document window within ``MAX_BITS`` of an item's window."""
-        found: set[tuple[int, int]] = set()
-        longest = max((w[1] for w in self.windows), default=1)
-        step = _SEGMENT - longest
-        for begin in range(0, len(words), step):
-            part = slice(begin, begin + _SEGMENT)
-            sums = _bit_sums(words[part], weights[part])
-            for stride, width, prints, owner, offset, blocks in self.windows:
-                starts = np.arange(-begin % stride, min(step, len(words[part]) + 1 - width), stride)
-                starts = starts[doc[begin + starts] == doc[begin + starts + width - 1]]
-                mine = _prints(sums, starts, width)
-                for k, (ends, entries) in enumerate(blocks):
-                    value = (mine >> np.uint64(16 * k)).astype(np.uint16).astype(np.int64)
-                    low, count = ends[value], ends[value + 1] - ends[value]
-                    window = np.repeat(np.arange(len(mine)), count)
-                    inside = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
-                    entry = entries[np.repeat(low, count) + inside]
-                    near = np.bitwise_count(mine[window] ^ prints[entry]) <= MAX_BITS
-                    hit, entry = starts[window[near]] + begin, entry[near]
-                    found.update(zip(owner[entry].tolist(), (hit - offset[entry]).tolist()))
-        return found
+            words = hashed_words(corpus.lowered_words(text))
+            if len(words):
+                n = min(SHINGLE_WORDS, len(words))
+                shingles = _shingles(words, n).tolist()
+                held.setdefault(n, []).extend((s, len(self.items)) for s in set(shingles))
+                self.items.append((item_id, shingles))
+        # A copy may have gained a few words: places of its first and last shingle differ by so much at most.
+        self.spans = np.array([len(s) - 1 + 2 * SHINGLE_WORDS for _, s in self.items], np.int64)
+        self.totals = np.array([len(s) for _, s in self.items], np.int64)
+        self.tables = []
+        for n, pairs in sorted(held.items()):
+            pairs.sort()
+            keys = np.array([s for s, _ in pairs], np.uint64)
+            known = np.zeros(1 << _FILTER_BITS, bool)
+            known[keys >> np.uint64(64 - _FILTER_BITS)] = True
+            self.tables.append((n, keys, np.array([i for _, i in pairs], np.int64), known))
+
+    def _shared(self, words: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Item, place and hash of every shingle that a text shares with an item."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        for n, keys, owner, known in self.tables:
+            shingles = _shingles(words, n)
+            at = np.flatnonzero(known[shingles >> np.uint64(64 - _FILTER_BITS)])
+            at = at[doc[at] == doc[at + n - 1]]
+            low = np.searchsorted(keys, shingles[at], side="left")
+            count = np.searchsorted(keys, shingles[at], side="right") - low
+            place = np.repeat(at, count)
+            entry = np.arange(len(place)) - np.repeat(np.cumsum(count) - count - low, count)
+            found.append((owner[entry], place, shingles[place]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _best(self, number: int, places: list[int], shingles: list[int]) -> tuple[float, int]:
+        """The largest share of an item's shingles in one passage of a text, and where the item starts there."""
+        _, own = self.items[number]
+        wanted, held, span = Counter(own), Counter(), int(self.spans[number])
+        shared = end = most = 0
+        best = (0, 0)
+        for first, place in enumerate(places):
+            while end < len(places) and places[end] <= place + span:
+                held[shingles[end]] += 1
+                shared += held[shingles[end]] <= wanted[shingles[end]]
+                end += 1
+            if shared > most:
+                most, best = shared, (first, end)
+            shared -= held[shingles[first]] <= wanted[shingles[first]]
+            held[shingles[first]] -= 1
+        offset = {s: i for i, s in reversed(list(enumerate(own)))}
+        starts = Counter(p - offset[s] for p, s in zip(places[slice(*best)], shingles[slice(*best)]))
+        return most / len(own), starts.most_common(1)[0][0]
 
     def search(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text, the items it contains: ``item_id, first_word, similarity``."""
         split = [corpus.lowered_words(t) for t in texts]
         sizes = np.array([len(w) for w in split], np.int64)
-        ends = np.cumsum(sizes)
-        flat = [w for words in split for w in words]
-        words, weights = hashed_words(flat), _weights(flat)
+        begins = np.cumsum(sizes) - sizes
+        words = hashed_words([w for words in split for w in words])
         doc = np.repeat(np.arange(len(texts)), sizes)
-        best: list[dict[int, tuple[float, int]]] = [{} for _ in texts]
-        for number, start in self.candidates(words, weights, doc):
-            item_id, hashes, shingles, _ = self.items[number]
-            # The item may have lost or gained a few words around the aligned window.
-            middle = min(max(start + len(hashes) // 2, 0), len(words) - 1)
-            at = doc[middle]
-            low, high = ends[at] - sizes[at], ends[at]
-            region = words[max(low, start - SHINGLE_WORDS):min(high, start + len(hashes) + SHINGLE_WORDS)]
-            shared = sum((shingles & Counter(_shingles(region))).values()) if len(hashes) >= SHINGLE_WORDS else float(
-                any((region[i:i + len(hashes)] == hashes).all() for i in range(len(region) - len(hashes) + 1))
-            )
-            similarity = shared / shingles.total()
-            if similarity >= SIMILARITY:
-                best[at][number] = max(best[at].get(number, (0.0, 0)), (similarity, -max(0, int(start - low))))
-        return [
-            [{"item_id": self.items[i][0], "first_word": -first, "similarity": s} for i, (s, first) in sorted(found.items())]
-            for found in best
-        ]
+        item, place, shingle = self._shared(words, doc)
+        order = np.lexsort((place, item, doc[place]))
+        item, place, shingle = item[order], place[order], shingle[order]
+        pair = doc[place] * len(self.items) + item
+        bounds = np.flatnonzero(np.diff(pair, prepend=-1, append=-1))
+        # Only pairs with enough shared shingles close together, repeats included, are measured.
+        key = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * (2 * len(words) + int(self.spans.max(initial=0)) + 1) + place
+        close = np.searchsorted(key, key + self.spans[item], side="right") - np.arange(len(key))
+        enough = close / self.totals[item] >= SIMILARITY
+        found: list[list[dict]] = [[] for _ in texts]
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            if enough[a:b].any():
+                number, at = int(item[a]), int(doc[place[a]])
+                similarity, start = self._best(number, place[a:b].tolist(), shingle[a:b].tolist())
+                if similarity >= SIMILARITY:
+                    first = max(0, start - int(begins[at]))
+                    found[at].append({"item_id": self.items[number][0], "first_word": first, "similarity": similarity})
+        return found
 
 
 def leaked_items(text: Column, benchmark: DataFrame) -> Column:
     """An array of the benchmark items that a text contains: ``item_id, first_word, similarity``.
 
-    Every window of the whole text is compared. A candidate counts if the
-    document holds at least ``SIMILARITY`` of the item's five-word shingles, each weighted by how often
+    Every shingle of the whole text is looked up. An item counts if a passage of about its length
+    holds at least ``SIMILARITY`` of the item's five-word shingles, each weighted by how often
     the item repeats it. An item shorter than five words must appear as it is.
     Null and empty texts and items match nothing. Benchmarks of any size are searched, in passes.
     """

@@ -89,6 +89,21 @@ def test_benchmark_items_are_found_whole_and_edited(spark, docs):
     assert decontamination.clean_documents(table, benchmark).count() == 1 + len(ODD)
 
 
+def test_every_edited_benchmark_copy_is_found():
+    items = [words(200 + n, n) for n in range(5, 75)]
+    index = decontamination.PassageIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+    before, after = " ".join(words(1, 33)), " ".join(words(2, 40))
+    texts, expected = [], []
+    for i, item in enumerate(items):
+        for n in range(8):
+            for at in range(0, len(item) - n + 1, 3):
+                texts.append(" ".join([before, *item[:at], *["changed"] * n, *item[at + n:], after]))
+                kept = sum(s + 5 <= at or s >= at + n for s in range(len(item) - 4)) if n else len(item) - 4
+                share = kept / (len(item) - 4)
+                expected.append([{"item_id": i, "first_word": 33, "similarity": share}] if share >= 0.8 else [])
+    assert index.search(texts) == expected
+
+
 def test_mix_meets_targets(docs):
     texts = [" ".join(words(i, 20 + i % 90)) for i in range(300)] + ODD
     table = docs(texts, [("a", "b", None)[i % 3] for i in range(len(texts))])
