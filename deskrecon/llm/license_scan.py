@@ -1,4 +1,4 @@
-"""License notices in documents: named phrases and an exact set-similarity join with notice templates."""
+"""License notices in documents: named phrases and an exact set-similarity join of lines and passages with notice templates."""
 
 from __future__ import annotations
 
@@ -60,7 +60,7 @@ class TemplateIndex:
             needed = ceil(threshold * len(tokens) - 1e-9)
             for at, token in enumerate(tokens[:len(tokens) - needed + 1]):
                 self.prefixes.setdefault(token, []).append((len(self.templates), at))
-            self.templates.append((label, frozenset(tokens), needed))
+            self.templates.append((label, frozenset(tokens), needed, ceil(len(text.split()) / threshold)))
 
     def matches(self, block: set[bytes]) -> dict[str, float]:
         """Labels of the templates that the block contains well enough, with their containment."""
@@ -72,7 +72,7 @@ class TemplateIndex:
                 if number in checked:
                     continue
                 checked.add(number)
-                label, tokens, needed = self.templates[number]
+                label, tokens, needed, _ = self.templates[number]
                 # Length and position: what is left on either side must reach the needed overlap.
                 if 1 + min(len(tokens) - at - 1, len(common) - position - 1) < needed:
                     continue
@@ -81,6 +81,20 @@ class TemplateIndex:
                     found[label] = max(found.get(label, 0.0), overlap / len(tokens))
         return found
 
+    def wrapped_matches(self, words: list[bytes]) -> dict[str, float]:
+        """Labels of the templates that a passage about as long contains well enough, wherever its lines break."""
+        found: dict[str, float] = {}
+        for place, word in enumerate(words):
+            for number, _ in self.prefixes.get(word, ()):
+                label, tokens, needed, span = self.templates[number]
+                near = words[max(0, place - span + 1):place + span]
+                if found.get(label) == 1.0 or len(tokens.intersection(near)) < needed:
+                    continue
+                overlap = max(len(tokens.intersection(near[i:i + span])) for i in range(max(1, len(near) - span + 1)))
+                if overlap >= needed:
+                    found[label] = max(found.get(label, 0.0), overlap / len(tokens))
+        return found
+
 
 def token_frequency(docs: DataFrame, text_col: str = "text") -> dict[bytes, int]:
     """In how many lines of the corpus each template token stands; one small row per token and task."""
@@ -113,8 +127,9 @@ def scan(text: str | None, index: TemplateIndex) -> tuple:
             at = joined.find(wanted, at + 1)
     found: dict[str, float] = {}
     if not index.prefixes.keys().isdisjoint(words):
-        for line in data.translate(_LINES).split(b"\n"):
-            for label, share in index.matches(set(line.split())).items():
+        blocks = [index.matches(set(line.split())) for line in data.translate(_LINES).split(b"\n")]
+        for block in [index.wrapped_matches(words), *blocks]:
+            for label, share in block.items():
                 found[label] = max(found.get(label, 0.0), share)
     place = lambda at: joined.count(b" ", 0, at)
     return (

@@ -165,6 +165,27 @@ def test_license_templates_match_brute_force():
     assert license_scan.scan(None, index) == (0, 0, None, None, "", "", 0.0)
 
 
+@pytest.mark.parametrize("label, notice", [
+    ("gpl-3.0", """
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or"""),
+    ("mit", """
+# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal"""),
+    ("bsd-3-clause", """
+// Redistribution and use in source and binary forms, with or without
+// modification, are permitted provided that the following conditions are
+// met:"""),
+])
+def test_wrapped_license_notices(label, notice):
+    index = license_scan.TemplateIndex({}, 0.8)
+    found = license_scan.scan("int a;\n" * 30 + notice + "\nint b;" * 30, index)
+    assert label in found[5].split(",") and found[6] == 1.0
+    scattered = "\n".join(w + " x" * 9 for w in notice.split())
+    assert label not in license_scan.scan(scattered, index)[5].split(",")
+
+
 def test_main_text():
     page = (
         "<html><head><title>t</title></head><body><nav><a href=x>Home</a></nav><div class='cookie-notice'>We use cookies here</div>"
