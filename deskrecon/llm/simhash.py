@@ -94,7 +94,12 @@ def near_duplicate_groups(
     name one only if it has no other id. Other columns are ignored.
     """
     prints = corpus.stored(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
+    named = _components(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), max_bits)
+    return prints.join(named, "fingerprint").select("id", "fingerprint", F.col("smallest").alias("component_id"))
+
+
+def _components(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint, smallest``: the smallest ``id`` that links lead to from each of the distinct fingerprints."""
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         values, side = group["fingerprint"].to_numpy().view(np.uint64), group["side"].to_numpy()
@@ -111,9 +116,7 @@ def near_duplicate_groups(
     )
     clusters = linked.select(F.struct("pair", "head").alias("cluster"), "node")
     named = components.smallest_reachable(clusters, distinct.select(F.col("fingerprint").alias("node"), "id"))
-    return prints.join(named.withColumnRenamed("node", "fingerprint"), "fingerprint").select(
-        "id", "fingerprint", F.col("smallest").alias("component_id")
-    )
+    return named.withColumnRenamed("node", "fingerprint")
 
 
 def _tile_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
@@ -140,14 +143,22 @@ def _tile_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with all columns, one row for every near-duplicate group: the one of smallest id.
 
-    Of rows that share this id, the one of smallest text stays.
+    Groups are told apart by fingerprint, so ids may be null or repeat. A row without
+    id stays only if its group has no other; of rows that share the id, the one of smallest text hash stays.
     """
-    groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col)
-    kept = groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    chosen = rows.join(kept, F.col(f"row.{id_col}").eqNullSafe(F.col("kept_id")), "left_semi")
-    order = Window.partitionBy(f"row.{id_col}").orderBy(f"row.{text_col}")
-    return chosen.withColumn("nr", F.row_number().over(order)).where("nr = 1").select("row.*")
+    text_key = F.xxhash64(F.col(text_col)).alias("text_key")
+    keyed = docs.select(F.struct(F.col(id_col).alias("id"), text_key).alias("id"), F.col(text_col).alias("text"))
+    prints = corpus.stored(fingerprints(keyed, SHINGLE_WORDS, "id", "text"), "fingerprints")
+    first = F.min(F.struct(F.col("row.id").isNull().alias("unnamed"), "row")).alias("first")
+    best = prints.withColumnRenamed("id", "row").groupBy("fingerprint").agg(first)
+    named = _components(best.select("fingerprint", F.col("fingerprint").alias("id")), MAX_BITS)
+    kept = best.join(named, "fingerprint").groupBy("smallest").agg(F.min("first").alias("first")).select(
+        F.col("first.row.id").alias("kept_id"), F.col("first.row.text_key").alias("kept_key")
+    )
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_key)
+    same = F.col(f"row.{id_col}").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key"))
+    order = Window.partitionBy(f"row.{id_col}", "text_key").orderBy(F.xxhash64("row"))
+    return rows.join(kept, same, "left_semi").withColumn("nr", F.row_number().over(order)).where("nr = 1").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -77,6 +77,14 @@ def test_near_duplicates_match_brute_force(docs):
     assert [r.doc_id for r in simhash.one_of_each_group(docs(texts)).orderBy("doc_id").collect()] == sorted(set(group))
 
 
+def test_documents_without_own_id_stay(docs):
+    texts = [" ".join(words(i, 80)) for i in range(9)]
+    table = docs([*texts, texts[0], texts[8]]).withColumn("doc_id", F.expr("CASE WHEN runs < 4 THEN null WHEN runs < 8 THEN 5 ELSE runs END"))
+    kept = simhash.one_of_each_group(table).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert {r.text: r.doc_id for r in kept} == dict(zip(texts, [9, None, None, None, 5, 5, 5, 5, 8]))
+
+
 def test_benchmark_items_are_found_whole_and_edited(spark, docs):
     items = [" ".join(words(100 + n, n)) for n in (3, 15, 22, 37, 59, 400)]
     edited = items[3].split()
