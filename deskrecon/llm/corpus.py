@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tokenizer(name: str) -> str:
+    """The path of a tokenizer file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def lowered_words(text: str | None) -> list[bytes]:
     """The UTF-8 words of a text, A-Z in lower case; none for null."""
     return text.encode("utf-8", "replace").lower().split() if text else []
