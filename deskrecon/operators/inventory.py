@@ -175,29 +175,29 @@ def inventory_monitor(
     marked = mark_prices(inventory, prices, cfg)
     bounds = resolve_limits(inventory, limits, cfg)
     base = inventory.join(marked, "asset").join(bounds, "asset")
+    return measured(base, inclusive).select(*MONITOR_COLUMNS)
+
+
+def measured(base: DataFrame, inclusive: bool = False) -> DataFrame:
+    """Adds net price, unrealized P&L, flat status and alert class to rows with open amounts, price and limits."""
     vwap = divide("current_delta", "net_quantity")
     flat = is_flat(vwap, F.col("current_delta"))
     pnl = F.when(~flat, unrealized_pnl_column(F.col("price"), vwap, F.col("current_delta")))
-    out = base.select(
-        "asset", "current_delta", "net_quantity", vwap.alias("vwap"), "price", "price_missing",
-        pnl.alias("current_pnl"), "pnl_limit", "delta_limit",
-        F.when(flat, F.lit("flat")).otherwise(F.lit("ok")).alias("status"),
-    )
-    return out.withColumn(
-        "alert",
-        classify(F.col("current_pnl"), F.col("current_delta"), F.col("pnl_limit"), F.col("delta_limit"), inclusive),
-    ).select(*MONITOR_COLUMNS)
+    alert = classify(F.col("current_pnl"), F.col("current_delta"), F.col("pnl_limit"), F.col("delta_limit"), inclusive)
+    return base.withColumns({
+        "vwap": vwap, "current_pnl": pnl, "status": F.when(flat, F.lit("flat")).otherwise(F.lit("ok")),
+    }).withColumn("alert", alert)
 
 
-def alert_messages(monitor: DataFrame) -> DataFrame:
-    """Title, message and priority for every asset that breaches a limit."""
+def alert_messages(monitor: DataFrame, *keys: str) -> DataFrame:
+    """Title, message and priority for every asset that breaches a limit; ``keys`` are kept beside the asset."""
     alerting = monitor.where(F.col("alert").isNotNull())
     title = F.concat(F.lit("SIM Alert - "), F.col("asset"), F.lit(" - "), F.col("alert"))
     message = F.concat(
         F.lit("Asset "), F.col("asset"), F.lit(": PnL Position "), two_decimals("current_pnl"),
         F.lit(". Value Position "), two_decimals("current_delta"), F.lit("."),
     )
-    return alerting.select("asset", title.alias("title"), message.alias("message"), F.lit(1).alias("priority"))
+    return alerting.select("asset", *keys, title.alias("title"), message.alias("message"), F.lit(1).alias("priority"))
 
 
 def inventory_rows(monitor: DataFrame, as_of) -> DataFrame:

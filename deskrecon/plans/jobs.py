@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskrecon.config import DEFAULT_CONFIG, DeskConfig
-from deskrecon.operators import attribution, audit, breaks, history, income, inventory, periods, snapshots
+from deskrecon.operators import (
+    attribution, audit, breaks, checks, history, income, inventory, moves, periods, quotes, snapshots, trades, transfers,
+)
 from deskrecon.plans import kept_history
 from deskrecon.plans.desk import Desk, daily_bucket_overview as _daily_overview
 from deskrecon.session import checkpoint_dir, run_folder
@@ -185,6 +187,12 @@ def daily_bucket_overview(spark, root, start: str | None = None, end: str | None
     return _daily_overview(_desk(spark, root), start, end)
 
 
+def overview_restatements(spark, root):
+    """The equity overview of every period as it was known on each day that changed it."""
+    d = _desk(spark, root)
+    return moves.overview_restatements(d.net, d.tables.corrections, d.periods, d.cfg)
+
+
 # --- breaks ----------------------------------------------------------------
 def large_moves(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Crypto position changes worth more than the break threshold, per period."""
@@ -240,6 +248,11 @@ def ranked_breaks(spark, root, pairs: list[tuple[int, int]] | None = None):
     return breaks.ranked_breaks(_desk(spark, root, pairs=pairs).explained_moves)
 
 
+def unusual_moves(spark, root):
+    """Every crypto position move, with how rare its size is among the asset's earlier moves."""
+    return moves.unusual_moves(position_series(spark, root))
+
+
 # --- income ----------------------------------------------------------------
 def trading_account_pnl(spark, root, pairs: list[tuple[int, int]] | None = None):
     """Profit of the trading account over each period."""
@@ -302,6 +315,29 @@ def ledger_reconciliation(spark, root, pairs: list[tuple[int, int]] | None = Non
     return audit.ledger_reconciliation(d.positions, d.tables.ledger, d.periods, d.cfg)
 
 
+def transfer_pairs(spark, root):
+    """Both legs of every transfer between own accounts, and the snapshot that fell between them."""
+    d = _desk(spark, root)
+    return transfers.transfer_pairs(d.tables.ledger, d.times)
+
+
+def quote_spreads(spark, root):
+    """How far executed client quotes lay from the market price of their moment."""
+    t = Tables(spark, root)
+    return trades.quote_spreads(t.rfqs, t.price_ticks)
+
+
+def realized_profit(spark, root):
+    """What executed quotes earned, with sales matched to purchases first in, first out."""
+    return trades.realized_profit(Tables(spark, root).rfqs)
+
+
+def quote_paths(spark, root):
+    """How far client quotes get and how fast, by month and asset."""
+    t = Tables(spark, root)
+    return quotes.quote_paths(t.rfq_events, t.rfqs)
+
+
 def funding_fees_scan(spark, root, t_1: str = WINDOW_START, t: str = WINDOW_END):
     """Settlement-asset funding fees booked strictly inside the window."""
     return income.funding_fees_scan(Tables(spark, root).ledger, t_1, t)
@@ -370,6 +406,12 @@ def alert_messages(spark, root):
     return inventory.alert_messages(_desk(spark, root).monitor())
 
 
+def limit_calibration(spark, root):
+    """How often the present limits would have alerted at all past checks, and limits that would alert rarely."""
+    t = Tables(spark, root)
+    return checks.limit_calibration(t.rfqs, t.price_ticks, t.limits)
+
+
 def inventory_monitor(spark, root, as_of: str | datetime | None = None, out: str | None = None):
     """One monitor run: measure, mark and classify every asset, then record it.
 

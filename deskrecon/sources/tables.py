@@ -30,6 +30,9 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("side", "string"), ("quantity", "double"), ("quote_quantity", "double"),
         ("created_at", "timestamp_ntz"), ("accepted_at", "timestamp_ntz"), ("executed_at", "timestamp_ntz"),
     ],
+    "rfq_events": [
+        ("event_id", "bigint"), ("rfq_id", "bigint"), ("state", "string"), ("ts", "timestamp_ntz"), ("received_at", "timestamp_ntz"),
+    ],
     "ledger_mutations": [
         ("mutation_id", "bigint"), ("ts", "timestamp_ntz"), ("booked_at", "timestamp_ntz"),
         ("account", "string"), ("asset", "string"), ("type", "string"), ("sub_type", "string"),
@@ -92,6 +95,10 @@ class Tables:
     def rfqs(self) -> DataFrame:
         return self._read("quote_requests")
 
+    @cached_property
+    def rfq_events(self) -> DataFrame:
+        return self._read("rfq_events")
+
     @cached_property
     def ledger(self) -> DataFrame:
         return self._read("ledger_mutations")

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = (
-    "recon_positions", "recon_corrections", "quote_requests", "ledger_mutations", "reward_flows",
+    "recon_positions", "recon_corrections", "quote_requests", "rfq_events", "ledger_mutations", "reward_flows",
     "price_ticks", "asset_limits", "usdt_movements", "diff_history",
 )
 
