@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from deskrecon.llm import corpus
 
+# A quote delimits a value only after an equals sign. An open one that is never closed is plain text.
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')|=)*+)(?:>|\Z)",
     re.S,
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-label)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+# A class that says what a page has or lacks, such as "no-sidebar", isn't the name of that part.
+_PROPERTY = re.compile(r"(?i)(?:no|has|with|without|is|show|hide)[-_]|.*[-_](?:with|without|no|has)[-_]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -51,11 +54,21 @@ _CONTENT = frozenset(("article", "main"))
 class Run:
     """A stretch of text between two tags."""
 
-    __slots__ = ("text", "words", "path", "block", "outside", "linked", "content", "tags")
+    __slots__ = ("text", "words", "element", "block", "outside", "linked", "content", "tags")
 
-    def __init__(self, text, words, path, block, outside, linked, content, tags):
-        self.text, self.words, self.path, self.block = text, words, path, block
-        self.outside, self.linked, self.content, self.tags = outside, linked, content, tags
+    def __init__(self, text, words, element, block, linked, content, tags):
+        self.text, self.words, self.element, self.block = text, words, element, block
+        self.outside, self.linked, self.content, self.tags = False, linked, content, tags
+
+
+class Element:
+    """An element that is open somewhere on the page, with the runs ``first`` to ``last`` inside it."""
+
+    __slots__ = ("name", "parent", "marked", "linked", "content", "first", "last", "words")
+
+    def __init__(self, name, parent, marked, linked, content, first):
+        self.name, self.parent, self.marked, self.linked, self.content, self.first = name, parent, marked, linked, content, first
+        self.last, self.words = None, 0
 
 
 def _marks_outside(name: str, attributes: str, in_content: bool) -> bool:
@@ -64,28 +77,38 @@ def _marks_outside(name: str, attributes: str, in_content: bool) -> bool:
     if not attributes or name in ("html", "body", "article", "main"):
         return False
     for key, value in _ATTRIBUTE.findall(attributes):
-        if key.lower() == "hidden":
+        key = key.lower()
+        if key == "hidden":
             return True
-        if any(part.lower() in _OUTSIDE_NAMES for part in _NAME_PART.findall(value)):
+        if key in ("class", "id", "role") and any(
+            part.lower() in _OUTSIDE_NAMES
+            for word in value.strip("\"'").split() if not _PROPERTY.match(word) for part in _NAME_PART.findall(word)
+        ):
             return True
     return False
 
 
-def runs(page: str) -> list[Run]:
-    """The text runs of a page, each with the tags that stand before it."""
+def parsed(page: str) -> tuple[list[Run], list[Element]]:
+    """The text runs of a page, each with the tags that stand before it, and its elements in order."""
     found: list[Run] = []
-    # Open elements: name, number, outside, linked, content.
-    stack: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+    elements = [Element("", -1, False, False, False, 0)]
+    stack = [0]
+    open_names: Counter = Counter()
     tags: list[str] = []
-    at = block = number = 0
+    at = block = 0
+
+    def close(depth: int) -> None:
+        for number in stack[depth:]:
+            elements[number].last = len(found)
+            open_names[elements[number].name] -= 1
+        del stack[depth:]
 
     def text(end: int) -> None:
         nonlocal tags
         if end > at:
             piece = page[at:end]
-            words = len(piece.split())
-            _, _, outside, linked, content = stack[-1]
-            found.append(Run(piece, words, tuple(s[1] for s in stack if s[0] not in _PARTS), block, outside, linked, content, tags))
+            inner = elements[stack[-1]]
+            found.append(Run(piece, len(piece.split()), stack[-1], block, inner.linked, inner.content, tags))
             tags = []
 
     while match := _TAG.search(page, at):
@@ -99,12 +122,10 @@ def runs(page: str) -> list[Run]:
         if name not in _INLINE:
             block += 1
         elif name == "br":
-            found.append(Run(" ", 0, tuple(s[1] for s in stack if s[0] not in _PARTS), block, stack[-1][2], False, stack[-1][4], []))
+            found.append(Run(" ", 0, stack[-1], block, False, elements[stack[-1]].content, []))
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
+            if open_names[name]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if elements[stack[i]].name == name))
             continue
         if name in _RAW:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
@@ -114,25 +135,61 @@ def runs(page: str) -> list[Run]:
             continue
         if name not in _INLINE:
             # A block ends an open paragraph, a list item the one before it.
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == "p":
-                    del stack[i:]
-                    break
-                if stack[i][0] not in _INLINE:
-                    break
-            for i in range(len(stack) - 1, 0, -1):
-                if name not in _SIBLINGS or stack[i][0] in _SIBLINGS[name]:
-                    break
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
-        number += 1
-        _, _, outside, linked, content = stack[-1]
-        stack.append((
-            name, number, outside or _marks_outside(name, attributes, content), linked or name == "a", content or name in _CONTENT
-        ))
+            if open_names["p"]:
+                for i in range(len(stack) - 1, 0, -1):
+                    if elements[stack[i]].name == "p":
+                        close(i)
+                        break
+                    if elements[stack[i]].name not in _INLINE:
+                        break
+            if name in _SIBLINGS and open_names[name]:
+                for i in range(len(stack) - 1, 0, -1):
+                    if elements[stack[i]].name in _SIBLINGS[name]:
+                        break
+                    if elements[stack[i]].name == name:
+                        close(i)
+                        break
+        around = elements[stack[-1]]
+        marked = _marks_outside(name, attributes, around.content)
+        elements.append(Element(name, stack[-1], marked, around.linked or name == "a", around.content or name in _CONTENT, len(found)))
+        stack.append(len(elements) - 1)
+        open_names[name] += 1
     text(len(page))
-    return found
+    close(0)
+    _leave_out(found, elements)
+    return found, elements
+
+
+def _leave_out(found: list[Run], elements: list[Element]) -> None:
+    """Decide which runs lie in menus, notices, adverts and the like.
+
+    A marked element stays in if the page's main article lies in it, or, on a page without one, if little text would be
+    left without it: then the mark describes the page and not a part of it.
+    """
+    for run in found:
+        if not run.linked:
+            elements[run.element].words += run.words
+    for element in reversed(elements[1:]):
+        elements[element.parent].words += element.words
+    article = max((i for i, e in enumerate(elements) if e.name in _CONTENT), key=lambda i: elements[i].words, default=None)
+    around = set()
+    while article is not None and article > 0:
+        around.add(article)
+        article = elements[article].parent
+    outside = [False] * len(elements)
+
+    def settle(whole_page: int) -> int:
+        """Mark all elements; forms and named ones with over half of ``whole_page`` words stay in. Returns the words left."""
+        for i, e in enumerate(elements[1:], 1):
+            named = e.name == "form" or e.name not in _OUTSIDE
+            marked = e.marked and i not in around and not (whole_page and named and 2 * e.words > whole_page)
+            outside[i] = outside[e.parent] or marked
+        return sum(run.words for run in found if not run.linked and not outside[run.element])
+
+    if settle(0) * 10 < elements[0].words and not around:
+        settle(elements[0].words)
+    for run in found:
+        run.outside = outside[run.element]
 
 
 def learn_weights(pages: DataFrame, max_pages: int = 2000, id_col: str = "page_id", html_col: str = "html") -> dict[str, float]:
@@ -144,16 +201,18 @@ def learn_weights(pages: DataFrame, max_pages: int = 2000, id_col: str = "page_i
     its chance to lie inside, by whether it stands in a link. Without labelled pages
     every tag weighs -1 and every word 1.
     """
-    labelled = (
-        pages.select(F.col(html_col).alias("html"), F.xxhash64(F.col(id_col)).alias("order"))
-        .where(F.col("html").rlike("(?i)<(article|main)[ >]")).orderBy("order").limit(max_pages)
+    labelled = pages.select(F.col(html_col).alias("html"), F.xxhash64(F.col(id_col)).alias("order")).where(
+        F.col("html").rlike("(?i)<(article|main)[ >]")
     )
+    # Only the hashes are sorted; the chosen pages stay where they are.
+    last = labelled.select("order").orderBy("order").limit(max_pages).agg(F.max("order")).scalar()
+    labelled = labelled.where(F.col("order") <= last)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter = Counter()
         for batch in batches:
             for page in batch["html"]:
-                for run in runs(page):
+                for run in parsed(page)[0]:
                     for tag in run.tags:
                         seen[tag, run.content] += 1
                     seen["linked word" if run.linked else "word", run.content] += run.words
@@ -182,7 +241,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     forms and comments earn nothing and are left out. The region is then widened
     to the innermost container around it, so that short first and last lines stay.
     """
-    found = runs(page) if page else []
+    found, elements = parsed(page) if page else ([], [])
     best, total, start, region = 0.0, 0.0, 0, None
     for i, run in enumerate(found):
         total += sum(weights.get(tag, -1.0) for tag in run.tags)
@@ -194,14 +253,15 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
                 best, region = total, (start, i)
     if region is None:
         return ""
-    inside = [r for r in found[region[0]:region[1] + 1] if r.words and not r.outside]
-    shared = 0
-    while all(len(r.path) > shared and r.path[shared] == inside[0].path[shared] for r in inside):
-        shared += 1
-    around = inside[0].path[:shared]
+    first, last = region
+    container = found[first].element
+    while container > 0 and (elements[container].name in _PARTS or elements[container].last <= last):
+        container = elements[container].parent
+    if container > 0:
+        first, last = min(first, elements[container].first), max(last, elements[container].last - 1)
     blocks: dict[int, list[str]] = {}
-    for i, run in enumerate(found):
-        if not run.outside and (region[0] <= i <= region[1] or (len(around) > 1 and run.path[:shared] == around)):
+    for run in found[first:last + 1]:
+        if not run.outside:
             blocks.setdefault(run.block, []).append(run.text)
     lines = (" ".join(html.unescape("".join(parts)).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
