@@ -33,10 +33,22 @@ TEMPLATES = [
     ("bsd-3-clause", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
     ("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
+    ("cc-by-nc-4.0", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by-sa-4.0", "licensed under cc by sa 4 0"),
+    ("cc-by-sa-4.0", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("cc-by-4.0", "licensed under cc by 4 0"),
     ("cc-by-4.0", "this work is licensed under a creative commons attribution 4 0 international license"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 
+# Notices of different licenses may differ in one word. These words name a license: a notice must have all of
+# them that its template has, and no other one of their group.
+TELLING = [
+    {"apache", "mit", "gnu", "mozilla", "cc", "commons"},
+    {"affero", "lesser", "library"},
+    {"nc", "noncommercial", "sa", "sharealike", "nd", "noderivatives", "noderivs"},
+]
+
 # ASCII characters other than letters and digits separate words; all others belong to them.
 _SEPARATORS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 _LINES = bytes(10 if b == 10 else c for b, c in enumerate(_SEPARATORS))
@@ -47,7 +59,7 @@ class TemplateIndex:
 
     Tokens are ordered from globally rare to frequent. A block that holds the
     needed share of a template must hold one of its first tokens in that order, so
-    only templates met there are checked.
+    only templates met there are checked. Blocks that name another license don't count.
     """
 
     def __init__(self, frequency: dict[bytes, int], threshold: float, templates=TEMPLATES):
@@ -61,6 +73,13 @@ class TemplateIndex:
             for at, token in enumerate(tokens[:len(tokens) - needed + 1]):
                 self.prefixes.setdefault(token, []).append((len(self.templates), at))
             self.templates.append((label, frozenset(tokens), needed, ceil(len(text.split()) / threshold)))
+        groups = [frozenset(w.encode() for w in group) for group in TELLING]
+        # Licenses may stand side by side in a block, so only words that turn one into another are ruled out.
+        self.named = [frozenset().union(*(g & t[1] for g in groups)) for t in self.templates]
+        self.others = [frozenset().union(*(g - t[1] for g in groups[1:])) for t in self.templates]
+
+    def _is_named(self, number: int, block) -> bool:
+        return self.named[number].issubset(block) and self.others[number].isdisjoint(block)
 
     def matches(self, block: set[bytes]) -> dict[str, float]:
         """Labels of the templates that the block contains well enough, with their containment."""
@@ -77,7 +96,7 @@ class TemplateIndex:
                 if 1 + min(len(tokens) - at - 1, len(common) - position - 1) < needed:
                     continue
                 overlap = len(tokens & block)
-                if overlap >= needed:
+                if overlap >= needed and self._is_named(number, block):
                     found[label] = max(found.get(label, 0.0), overlap / len(tokens))
         return found
 
@@ -90,7 +109,8 @@ class TemplateIndex:
                 near = words[max(0, place - span + 1):place + span]
                 if found.get(label) == 1.0 or len(tokens.intersection(near)) < needed:
                     continue
-                overlap = max(len(tokens.intersection(near[i:i + span])) for i in range(max(1, len(near) - span + 1)))
+                passages = (near[i:i + span] for i in range(max(1, len(near) - span + 1)))
+                overlap = max((len(tokens.intersection(p)) for p in passages if self._is_named(number, p)), default=0)
                 if overlap >= needed:
                     found[label] = max(found.get(label, 0.0), overlap / len(tokens))
         return found

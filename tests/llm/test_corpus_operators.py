@@ -166,9 +166,12 @@ def test_license_templates_match_brute_force():
     index = license_scan.TemplateIndex({b"the": 90, b"license": 50}, 0.8)
     rng = random.Random(3)
     for _, template in license_scan.TEMPLATES * 20:
-        block = set(rng.sample(template.encode().split(), rng.randrange(len(template.split())) + 1)) | {b"other"}
-        sets = [(label, set(t.encode().split())) for label, t in license_scan.TEMPLATES]
-        assert index.matches(block).keys() == {label for label, t in sets if len(t & block) >= 0.8 * len(t) - 1e-9}
+        block = set(rng.sample(template.split(), rng.randrange(len(template.split())) + 1)) | {rng.choice(["other", "lesser", "nc", "mit"])}
+        sets = [(label, set(t.split())) for label, t in license_scan.TEMPLATES]
+        # All words that name the license are there, and none that turns it into another.
+        named = lambda t: all((g & t) <= block and (g == license_scan.TELLING[0] or not (g - t) & block) for g in license_scan.TELLING)
+        expected = {label for label, t in sets if len(t & block) >= 0.8 * len(t) - 1e-9 and named(t)}
+        assert index.matches({w.encode() for w in block}).keys() == expected
     assert license_scan.scan("X, MIT-License cc by-nc mit license", index)[:5] == (8, 3, 1, 6, "cc-by,mit")
     assert license_scan.scan(None, index) == (0, 0, None, None, "", "", 0.0)
 
