@@ -16,9 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,14 +27,12 @@ from deskrecon.llm import corpus
 BLOCK_WORDS = 1 << 19
 # Pieces end at these marks and at line breaks; words at spaces and tabs.
 _TO_MARK = bytes.maketrans(b",;:!?\x0a\x0b\x0c\x0d", b".........")
-_BLOCKS = "block bigint, lang string, n_words bigint, keys binary, codes binary"
 
 
-def _occurrences(docs: DataFrame, lang_col: str, text_col: str, seed: int) -> DataFrame:
+def _occurrences(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     """The sorted relation in blocks, and each block's words with their counts.
 
-    ``codes`` has the number of every word in order, 0 between pieces. Number ``i`` is the word with key
-    ``keys[i]``, a 64-bit hash of language and word; ``words`` and ``uses`` start at number 1.
+    ``codes`` has the number of every word in order, 0 between pieces; ``words`` and ``uses`` start at number 1.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,18 +44,16 @@ def _occurrences(docs: DataFrame, lang_col: str, text_col: str, seed: int) -> Da
         def closed(lang: str) -> pa.RecordBatch:
             nonlocal made
             codes, words = np.concatenate(parts_of.pop(lang)), list(numbers_of.pop(lang))
-            prefix = lang.encode() + b"\n"
-            keys = np.fromiter((xxhash.xxh64_intdigest(prefix + w, seed) for w in words), np.uint64, len(words)).view(np.int64)
             uses = np.bincount(codes, minlength=len(words))
             block = (TaskContext.get().partitionId() << 32) + made
             made += 1
             return pa.RecordBatch.from_pydict({
-                "block": [block], "lang": [lang], "n_words": [int(uses[1:].sum())], "keys": [keys.tobytes()],
-                "codes": [codes.tobytes()], "words": [words[1:]], "uses": [uses[1:]],
+                "block": [block], "lang": [lang], "n_words": [int(uses[1:].sum())], "codes": [codes.tobytes()],
+                "words": [words[1:]], "uses": [uses[1:]],
             }, schema=schema)
 
         schema = pa.schema([
-            ("block", pa.int64()), ("lang", pa.string()), ("n_words", pa.int64()), ("keys", pa.binary()), ("codes", pa.binary()),
+            ("block", pa.int64()), ("lang", pa.string()), ("n_words", pa.int64()), ("codes", pa.binary()),
             ("words", pa.list_(pa.binary())), ("uses", pa.list_(pa.int64())),
         ])
         for batch in batches:
@@ -81,22 +75,24 @@ def _occurrences(docs: DataFrame, lang_col: str, text_col: str, seed: int) -> Da
             yield closed(lang)
 
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(blocks, f"{_BLOCKS}, words array<binary>, uses array<bigint>")
+    return rows.mapInArrow(blocks, "block bigint, lang string, n_words bigint, codes binary, words array<binary>, uses array<bigint>")
 
 
 def _extended(blocks: DataFrame, length: int) -> DataFrame:
     """Every block's distinct phrases of ``length`` words: ``block, local, k1..k<length>, n``.
 
     Blocks hold the numbers of their frequent phrases of each shorter length, as ``frequent``. Two of
-    the longest at adjacent positions make a longer phrase. ``local`` numbers a phrase in its block.
+    the longest at adjacent positions make a longer phrase. ``local`` numbers a phrase in its block, ``keys``
+    has what the block's frequent words are called in all blocks.
     """
     keys = [f"k{i + 1}" for i in range(length)]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, packed_keys, packed_codes, frequent in zip(*batch.columns):
+            for block, packed_codes, keys_of_words, frequent in zip(*batch.columns):
                 codes = np.frombuffer(packed_codes.as_buffer(), np.int32).astype(np.int64)
-                word_keys = np.frombuffer(packed_keys.as_buffer(), np.int64)
+                word_keys = np.zeros(int(codes.max()) + 1, np.int64)
+                word_keys[frequent.values[0].values.to_numpy()] = keys_of_words.values.to_numpy()
                 group, first = _phrases(codes, [stay.values.to_numpy() for stay in frequent])
                 found = np.flatnonzero(group >= 0)
                 n = np.bincount(group[found], minlength=len(first))
@@ -108,7 +104,7 @@ def _extended(blocks: DataFrame, length: int) -> DataFrame:
                 for at in range(0, len(first), 65_536):
                     yield whole.slice(at, 65_536)
 
-    return blocks.select("block", "keys", "codes", "frequent").mapInArrow(
+    return blocks.select("block", "codes", "keys", "frequent").mapInArrow(
         merge, f"block bigint, local bigint, {', '.join(f'{k} bigint' for k in keys)}, n bigint"
     )
 
@@ -133,17 +129,6 @@ def _phrases(codes: np.ndarray, frequent: list[np.ndarray]) -> tuple[np.ndarray,
     return group, first
 
 
-def _with_frequent(blocks: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``blocks`` with the numbers of their frequent phrases added to ``frequent``.
-
-    A block has no more phrases than occurrences, so what is gathered for one is bounded.
-    """
-
-    lists = phrases.groupBy("block").agg(F.collect_list("local").alias("stay"))
-    joined = blocks.join(lists, "block")
-    return joined.withColumn("frequent", F.concat("frequent", F.array("stay"))).drop("stay")
-
-
 def frequent_phrases(
     docs: DataFrame, max_words: int = 3, min_count: int = 10, lang_col: str = "lang", text_col: str = "text"
 ) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
@@ -152,24 +137,18 @@ def frequent_phrases(
     Returns ``key, lang, word, a`` of words, ``lang, n``, and for each length from 2 a table
     ``k1..k<length>, a`` of the phrases that occur ``min_count`` times or more, by their words' keys.
     """
-    seed = 0
-    while True:
-        blocks = corpus.stored(_occurrences(docs, lang_col, text_col, seed), "occurrences")
-        counted = blocks.select("lang", F.posexplode("words").alias("i", "word"), "uses").select(
-            "lang", "word", F.get("uses", F.col("i")).alias("uses")
-        )
-        key = _key_of(seed)
-        words = counted.groupBy("lang", "word").agg(F.sum("uses").alias("a")).where(F.col("a") >= min_count)
-        words = corpus.stored(words.withColumn("key", key(F.col("lang"), F.col("word"))), "words")
-        # Two words with one key would be counted together. That is next to impossible; if so, other keys are used.
-        if words.groupBy("key").count().where("count > 1").isEmpty():
-            break
-        seed += 1
+    blocks = corpus.stored(_occurrences(docs, lang_col, text_col), "occurrences")
     totals = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
-
-    in_block = blocks.select("block", "lang", F.posexplode("words").alias("i", "word")).join(words, ["lang", "word"], "left_semi")
-    bare = blocks.select("block", "keys", "codes", F.array().cast("array<array<bigint>>").alias("frequent"))
-    left = _with_frequent(bare, in_block.select("block", (F.col("i") + 1).cast("bigint").alias("local")))
+    in_block = blocks.select("block", "lang", F.posexplode("words").alias("i", "word"), "uses")
+    words = in_block.groupBy("lang", "word").agg(F.sum(F.get("uses", F.col("i"))).alias("a")).where(F.col("a") >= min_count)
+    # Short keys take the place of the words from here on. They are fixed once the table is written.
+    words = corpus.stored(words.withColumn("key", F.monotonically_increasing_id()), "words")
+
+    # What is gathered for a block is bounded: it has no more phrases than occurrences.
+    named = F.collect_list(F.struct((F.col("i") + 1).cast("bigint").alias("local"), "key")).alias("named")
+    known = in_block.select("block", "lang", "i", "word").join(words, ["lang", "word"]).groupBy("block").agg(named)
+    known = corpus.stored(known.select("block", F.col("named.key").alias("keys"), F.array("named.local").alias("frequent")), "block-words")
+    left = blocks.select("block", "codes").join(known, "block")
     found = []
     for length in range(2, max_words + 1):
         keys = [f"k{i + 1}" for i in range(length)]
@@ -178,7 +157,8 @@ def frequent_phrases(
             # Every block learns which of its phrases are frequent in all blocks together.
             counted = phrases.withColumn("a", F.sum("n").over(Window.partitionBy(*keys))).where(F.col("a") >= min_count)
             counted = corpus.stored(counted.drop("n"), f"phrases-{length}")
-            left = _with_frequent(left, counted)
+            stay = counted.groupBy("block").agg(F.collect_list("local").alias("stay"))
+            left = left.join(stay, "block").withColumn("frequent", F.concat("frequent", F.array("stay")))
             frequent = counted.select(*keys, "a").distinct()
         else:
             frequent = phrases.groupBy(*keys).agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
@@ -186,15 +166,6 @@ def frequent_phrases(
     return words, totals, found
 
 
-def _key_of(seed: int):
-    @F.pandas_udf("bigint")
-    def key(lang: pd.Series, word: pd.Series) -> pd.Series:
-        hashes = [xxhash.xxh64_intdigest(a.encode() + b"\n" + w, seed) for a, w in zip(lang, word)]
-        return pd.Series(np.array(hashes, np.uint64).view(np.int64))
-
-    return key
-
-
 def _score(a: Column, left: Column, right: Column) -> Column:
     """floor(1,000,000 a a / (left right)), in whole numbers of up to 38 digits."""
     whole = "decimal(15,0)"
