@@ -64,5 +64,5 @@ ordered AS (
          min(ts) AS first, max(ts) AS last
   FROM reached GROUP BY rfq_id)
 SELECT CAST(date_trunc('month', first) AS DATE) AS month, q.base_asset, path, count(*) AS rfqs,
-       median(epoch_us(last) / 1e6 - epoch_us(first) / 1e6) AS median_seconds
+       median((epoch_us(last) - epoch_us(first)) / 1e6) AS median_seconds
 FROM ordered o LEFT JOIN quote_requests q USING (rfq_id) GROUP BY ALL"""
