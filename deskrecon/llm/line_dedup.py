@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from deskrecon.llm import corpus
 
+# White space that may stand around a line, such as the carriage return of some line ends.
+AROUND_LINES = " \t\x0b\x0c\r"
+
 
 def repeated_runs(docs: DataFrame, passage_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Runs of lines that already stood, word for word, at an earlier place.
@@ -19,7 +22,9 @@ def repeated_runs(docs: DataFrame, passage_words: int = 50, id_col: str = "doc_i
     line of a repeated passage lies in a window that it opens or in the one that
     the passage's last line closes, so the repeated windows together are the
     maximal runs. No places are compared pair by pair: the work is linear in the
-    lines, however often one passage occurs.
+    lines, however often one passage occurs. Where a passage overlaps its own
+    first place, as in a line that stands many times in a row, only what lies
+    beyond that place counts as repeated.
 
     Returns ``id, text_key, runs`` with ``runs`` an array of line ranges
     ``(first, last)``, counted from 0, for documents that have any. Blank
@@ -34,7 +39,7 @@ def repeated_runs(docs: DataFrame, passage_words: int = 50, id_col: str = "doc_i
             F.xxhash64("text").alias("text_key"),
             F.transform(
                 F.split("text", "\n"),
-                lambda x: F.struct(F.xxhash64(F.trim(x)).alias("hash"), F.regexp_count(x, F.lit(corpus.WORD)).alias("words")),
+                lambda x: F.struct(F.xxhash64(F.btrim(x, F.lit(AROUND_LINES))).alias("hash"), F.regexp_count(x, F.lit(corpus.WORD)).alias("words")),
             ).alias("lines"),
         )
         .dropDuplicates(["id", "text_key"])
@@ -64,7 +69,7 @@ def repeated_runs(docs: DataFrame, passage_words: int = 50, id_col: str = "doc_i
         .select("id", "text_key", F.inline(F.when(closed, F.array("opened", "closed")).otherwise(F.array("opened"))))
         .where(F.col("n_words") >= passage_words)
     )
-    place = F.struct("id", "text_key", "line")
+    place = F.struct("id", "text_key", "line", "last")
     first = (
         windows.groupBy("fingerprint", "content").agg(F.min(place).alias("place"), F.count("*").alias("n"))
         .where("n > 1")
@@ -72,7 +77,9 @@ def repeated_runs(docs: DataFrame, passage_words: int = 50, id_col: str = "doc_i
     # Only passages that occur twice or more go on. The fingerprint alone may be
     # frequent, so first places are told apart by place, which is never hot.
     seen = windows.join(first.select("fingerprint", "content", "place"), ["fingerprint", "content"])
-    later = seen.where(place != F.col("place")).select("id", "text_key", "line", "last")
+    same_text = F.col("id").eqNullSafe(F.col("place.id")) & (F.col("text_key") == F.col("place.text_key"))
+    beyond = F.when(same_text, F.greatest("line", F.col("place.last") + 1)).otherwise(F.col("line"))
+    later = seen.where(place != F.col("place")).select("id", "text_key", beyond.alias("line"), "last")
     by_line = document.orderBy("line")
     reached = F.max("last").over(by_line.rowsBetween(Window.unboundedPreceding, -1))
     return (

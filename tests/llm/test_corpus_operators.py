@@ -43,20 +43,28 @@ def test_repeated_passages_match_brute_force(docs):
     rng = random.Random(5)
     pool = [" ".join(words(i, rng.choice([3, 12, 30, 55]))) for i in range(12)]
     texts = ["\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 9))) for _ in range(40)]
-    seen, expected = set(), []
-    for text in texts:
+    seen, expected = {}, []
+    for doc, text in enumerate(texts):
         lines, cut = text.split("\n"), set()
         for i in range(len(lines)):
             for end in range(i + 1, len(lines) + 1):
                 passage = tuple(lines[i:end])
                 if sum(len(x.split()) for x in passage) >= 50:
-                    cut.update(range(i, end) if passage in seen else ())
-                    seen.add(passage)
+                    first, beyond = seen.setdefault(passage, (doc, end))
+                    if (doc, end) != (first, beyond):
+                        cut.update(range(max(i, beyond) if doc == first else i, end))
         expected.append("\n".join(x for i, x in enumerate(lines) if i not in cut))
     out = line_dedup.drop_repeated_runs(docs(texts)).orderBy("doc_id").collect()
     assert [r.text for r in out] == expected
 
 
+def test_repeated_passages_keep_their_first_place(docs):
+    line, other = " ".join(words(1, 30)), " ".join(words(2, 30))
+    texts = ["\n".join([line] * 5), f"a\n{line}\n{other}", f"{line}\t\r\n  {other}\r\nb\r"]
+    out = {r.doc_id: r.text for r in line_dedup.drop_repeated_runs(docs(texts)).collect()}
+    assert out == {0: f"{line}\n{line}", 1: texts[1], 2: "b\r"}
+
+
 def test_near_duplicates_match_brute_force(docs):
     base = words(7, 300)
     texts = [" ".join(base[:i] + ["changed"] + base[i + 1:]) for i in range(0, 300, 10)] + [" ".join(words(i, 80)) for i in range(30)] + ODD[:5]
