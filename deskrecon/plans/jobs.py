@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from deskrecon.config import DEFAULT_CONFIG, DeskConfig
 from deskrecon.operators import (
-    attribution, audit, breaks, checks, history, income, inventory, moves, periods, quotes, snapshots, trades, transfers,
+    attribution, audit, breaks, checks, explanations, history, income, inventory, moves, periods, quotes, snapshots,
+    trades, transfers,
 )
 from deskrecon.plans import kept_history
 from deskrecon.plans.desk import Desk, daily_bucket_overview as _daily_overview
@@ -248,6 +249,12 @@ def ranked_breaks(spark, root, pairs: list[tuple[int, int]] | None = None):
     return breaks.ranked_breaks(_desk(spark, root, pairs=pairs).explained_moves)
 
 
+def break_explanations(spark, root, pairs: list[tuple[int, int]] | None = None):
+    """The fewest ledger mutations that add up to what every break leaves unexplained."""
+    d = _desk(spark, root, pairs=pairs)
+    return explanations.break_explanations(d.explained_moves, d.tables.ledger, d.periods, d.cfg)
+
+
 def unusual_moves(spark, root):
     """Every crypto position move, with how rare its size is among the asset's earlier moves."""
     return moves.unusual_moves(position_series(spark, root))
