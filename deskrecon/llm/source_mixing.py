@@ -198,7 +198,7 @@ def mixed_corpus(docs: DataFrame, text_col: str = "text", **options) -> DataFram
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of every document the mix of all sources takes."""
+    """How many words of every document the mix of all sources takes, and the shards they go to."""
     return draw_mix(corpus.read(spark, root, "documents")).select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", "taken"
+        F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", F.col("pieces.shard").alias("shards")
     )
