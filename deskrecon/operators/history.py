@@ -137,7 +137,36 @@ def history_restate(store: DataFrame, snapshot: DataFrame) -> DataFrame:
     return joined.select("asset", "snapshot_date", F.coalesce("fresh", "diff_native").alias("diff_native"))
 
 
-def history_rebuild(store: DataFrame, values: DataFrame) -> DataFrame:
+def history_dates(store: DataFrame, values: DataFrame) -> DataFrame:
+    """Every date of the store with all snapshots applied."""
+    return store.select("snapshot_date").unionByName(values.select("snapshot_date")).distinct()
+
+
+def _openings(store: DataFrame, values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first epoch of every date that the store lacks, and the epoch from which each asset is known (null: always)."""
+    openers = (
+        values.select("epoch", "snapshot_date").distinct().join(store.select("snapshot_date"), "snapshot_date", "left_anti")
+        .groupBy("snapshot_date").agg(F.min("epoch").alias("epoch"))
+        .withColumn("opens", F.lit(True))
+    )
+    introduced = values.join(openers, ["snapshot_date", "epoch"]).groupBy("asset").agg(F.min("epoch").alias("known_from"))
+    initial = store.select("asset").distinct().withColumn("initial", F.lit(True))
+    known = introduced.join(initial, "asset", "full").select(
+        "asset",
+        F.when(F.col("initial"), F.lit(None).cast("bigint")).otherwise(F.col("known_from")).alias("known_from"),
+        F.coalesce("initial", F.lit(False)).alias("initial"),
+    )
+    return openers, known
+
+
+def assets_known_since(store: DataFrame, values: DataFrame, epoch: int) -> DataFrame:
+    """Assets that the history holds only because of snapshots after ``epoch``."""
+    return _openings(store, values)[1].where(F.col("known_from") > epoch).select("asset")
+
+
+def history_rebuild(
+    store: DataFrame, values: DataFrame, assets: DataFrame | None = None, dates: DataFrame | None = None,
+) -> DataFrame:
     """Apply every snapshot to the store in ascending epoch order, in one pass.
 
     ``values`` comes from ``snapshot_values``. Replaying snapshots one by one
@@ -151,24 +180,19 @@ def history_rebuild(store: DataFrame, values: DataFrame) -> DataFrame:
       assets known before it;
     * each (asset, date) keeps its last write by epoch, else its stored value.
 
-    The result is the final store as a dense grid.
+    The result is the final store as a dense grid, or its part for the given
+    ``assets`` and ``dates``; nothing else is then laid out.
     """
     base = store.select(*HISTORY_COLUMNS)
-    stored_dates = base.select("snapshot_date").distinct()
-    epochs = values.select("epoch", "snapshot_date").distinct()
-    openers = (
-        epochs.join(stored_dates, "snapshot_date", "left_anti")
-        .groupBy("snapshot_date").agg(F.min("epoch").alias("epoch"))
-        .withColumn("opens", F.lit(True))
-    )
+    openers, known = _openings(base, values)
+    all_dates = history_dates(base, values)
+    if assets is not None:
+        known = known.join(assets, "asset", "left_semi")
+        values = values.join(assets, "asset", "left_semi")
+    if dates is not None:
+        all_dates = all_dates.join(dates, "snapshot_date", "left_semi")
+        values = values.join(dates, "snapshot_date", "left_semi")
     tagged = values.join(openers, ["snapshot_date", "epoch"], "left")
-    introduced = tagged.where("opens").groupBy("asset").agg(F.min("epoch").alias("known_from"))
-    initial = base.select("asset").distinct().withColumn("initial", F.lit(True))
-    known = introduced.join(initial, "asset", "full").select(
-        "asset",
-        F.when(F.col("initial"), F.lit(None).cast("bigint")).otherwise(F.col("known_from")).alias("known_from"),
-        F.coalesce("initial", F.lit(False)).alias("initial"),
-    )
     writes = tagged.join(known, "asset", "left").where(
         F.col("opens")
         | (F.col("diff_native").isNotNull() & (F.col("initial") | (F.col("known_from") < F.col("epoch"))))
@@ -176,9 +200,7 @@ def history_rebuild(store: DataFrame, values: DataFrame) -> DataFrame:
     last = writes.groupBy("asset", "snapshot_date").agg(
         F.max_by("diff_native", "epoch").alias("written"), F.lit(True).alias("was_written")
     )
-    assets = known.select("asset")
-    dates = stored_dates.unionByName(openers.select("snapshot_date"))
-    grid = dense_grid(base, assets, dates)
+    grid = dense_grid(base, known, all_dates)
     joined = grid.join(last, ["asset", "snapshot_date"], "left")
     return joined.select(
         "asset", "snapshot_date",

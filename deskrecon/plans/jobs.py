@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskrecon.config import DEFAULT_CONFIG, DeskConfig
+from deskrecon.functions.joins import written_once
 from deskrecon.operators import (
     attribution, audit, breaks, checks, explanations, history, income, inventory, moves, periods, quotes, snapshots,
     trades, transfers,
@@ -550,8 +551,10 @@ def trailing_history(spark, root, points: int = DEFAULT_CONFIG.trailing_points,
                      pairs: list[tuple[int, int]] | None = None):
     """The last points of the history for every asset flagged in the latest period."""
     d = _desk(spark, root, pairs=pairs)
-    store = d.history_rebuild()
-    return history.trailing_history(store, history.latest_watchlist(d.watchlist, d.periods), points)
+    flagged = history.latest_watchlist(d.watchlist, d.periods).select("asset")
+    stored, values = d.tables.history, d.snapshot_values
+    last_dates = history.history_dates(stored, values).orderBy(F.col("snapshot_date").desc()).limit(points)
+    return history.history_rebuild(stored, values, written_once(flagged), written_once(last_dates))
 
 
 def history_export(spark, root, out: str | None = None):

@@ -31,8 +31,8 @@ def update(positions: DataFrame, corrections: DataFrame, start: DataFrame, path:
 
     ``positions`` and ``corrections`` hold all rows so far. Only snapshots
     that are new, or have a new correction, are netted and corrected; then the
-    kept values are replayed, so the result equals a rebuild from everything,
-    however the input was split into runs. The first run begins with the
+    dates they fall on are replayed from the kept values, so the result equals a
+    rebuild from everything, however the input was split into runs. The first run begins with the
     history ``start``. Snapshots must arrive whole and in epoch order. A run
     with nothing new writes nothing.
     """
@@ -62,7 +62,11 @@ def update(positions: DataFrame, corrections: DataFrame, start: DataFrame, path:
     )
     files.append_run(values.select("epoch", "asset", "diff_native", "snapshot_date"), f"{path}/values", str(run))
     begun = spark.read.schema("asset string, snapshot_date date, diff_native double").parquet(f"{path}/start")
-    files.write_history_store(history.history_rebuild(begun, _current_values(spark, path)), f"{path}/history")
+    current = _current_values(spark, path)
+    # An asset seen for the first time gets a row at every date; otherwise only the dates of these snapshots change.
+    whole = last_epoch is None or not history.assets_known_since(begun, current, last_epoch).isEmpty()
+    changed = None if whole else spark.read.schema(VALUES).parquet(f"{path}/values").where(F.col("run") == run).select("snapshot_date")
+    files.write_history_store(history.history_rebuild(begun, current, dates=changed), f"{path}/history")
     done = arrived.select(F.lit(None).cast("bigint").alias("epoch"), "correction").unionByName(
         spark.createDataFrame([(newest, None)], "epoch bigint, correction bigint")
     )

@@ -44,6 +44,23 @@ def test_new_snapshots_and_late_corrections_are_applied(spark, tables_at, tmp_pa
     assert sorted((tmp_path / "out").rglob("*.parquet")) == files
 
 
+def test_only_dates_of_new_snapshots_are_written(spark, tables_at, tmp_path):
+    out = tmp_path / "out"
+    snapshots = [_held(1, 1, "BTC", 5.0), _held(2, 2, "BTC", 6.0)]
+    jobs.history_update(spark, tables_at({"recon_positions": snapshots}), str(out))
+    before = {f for f in (out / "history").rglob("*.parquet")}
+    # SOL comes with the second snapshot of a stored day, which makes no asset known.
+    later = [*snapshots, _held(3, 2, "SOL", 1.0), _held(4, 3, "BTC", 8.0)]
+    got = _rows(jobs.history_update(spark, tables_at({"recon_positions": later}), str(out)))
+    assert got == [("BTC", date(2024, 1, day), repr(value)) for day, value in ((1, 5.0), (2, 6.0), (3, 8.0))]
+    kept = before & {f for f in (out / "history").rglob("*.parquet")}
+    assert {f.parent.name for f in kept} == {"snapshot_date=2024-01-01"}
+    # Now it opens a day, so it gets a row at every date.
+    last = [*later, _held(5, 4, "SOL", 3.0)]
+    got = _rows(jobs.history_update(spark, tables_at({"recon_positions": last}), str(out)))
+    assert len(got) == 8 and ("SOL", date(2024, 1, 2), "None") in got
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_steps_equal_a_rebuild(spark, scale, tmp_path):
     root, out = oracle.data_root(scale), str(tmp_path / "out")
