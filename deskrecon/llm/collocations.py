@@ -25,6 +25,8 @@ from deskrecon.llm import corpus
 
 # Occurrences of one language in a block; a longer document has a block of its own.
 BLOCK_WORDS = 1 << 19
+# Blocks that are written and read at once.
+GROUP_BLOCKS = 4
 # Pieces end at these marks and at line breaks; words at spaces and tabs.
 _TO_MARK = bytes.maketrans(b",;:!?\x0a\x0b\x0c\x0d", b".........")
 
@@ -87,24 +89,23 @@ def _extended(blocks: DataFrame, length: int) -> DataFrame:
     """
     keys = [f"k{i + 1}" for i in range(length)]
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, packed_codes, keys_of_words, frequent in zip(*batch.columns):
-                codes = np.frombuffer(packed_codes.as_buffer(), np.int32).astype(np.int64)
-                word_keys = np.zeros(int(codes.max()) + 1, np.int64)
-                word_keys[frequent.values[0].values.to_numpy()] = keys_of_words.values.to_numpy()
-                group, first = _phrases(codes, [stay.values.to_numpy() for stay in frequent])
-                found = np.flatnonzero(group >= 0)
-                n = np.bincount(group[found], minlength=len(first))
-                columns = [pa.array(word_keys[codes[first + i]]) for i in range(length)]
-                whole = pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), block.as_py())), pa.array(np.arange(len(first))), *columns, pa.array(n)],
-                    ["block", "local", *keys, "n"],
-                )
-                for at in range(0, len(first), 65_536):
-                    yield whole.slice(at, 65_536)
-
-    return blocks.select("block", "codes", "keys", "frequent").mapInArrow(
+    def merge(rows: pa.Table) -> pa.Table:
+        block, packed_codes, keys_of_words, frequent = (column[0] for column in rows.columns)
+        codes = np.frombuffer(packed_codes.as_buffer(), np.int32).astype(np.int64)
+        word_keys = np.zeros(int(codes.max()) + 1, np.int64)
+        word_keys[frequent.values[0].values.to_numpy()] = keys_of_words.values.to_numpy()
+        group, first = _phrases(codes, [stay.values.to_numpy() for stay in frequent])
+        found = np.flatnonzero(group >= 0)
+        n = np.bincount(group[found], minlength=len(first))
+        columns = [pa.array(word_keys[codes[first + i]]) for i in range(length)]
+        whole = pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(first), block.as_py())), pa.array(np.arange(len(first))), *columns, pa.array(n)],
+            ["block", "local", *keys, "n"],
+        )
+        return pa.Table.from_batches([whole.slice(at, 65_536) for at in range(0, len(first), 65_536)], whole.schema)
+
+    # Blocks are large, so a task takes them up one by one, however many it has.
+    return blocks.select("block", "codes", "keys", "frequent").groupBy("block").applyInArrow(
         merge, f"block bigint, local bigint, {', '.join(f'{k} bigint' for k in keys)}, n bigint"
     )
 
@@ -137,7 +138,7 @@ def frequent_phrases(
     Returns ``key, lang, word, a`` of words, ``lang, n``, and for each length from 2 a table
     ``k1..k<length>, a`` of the phrases that occur ``min_count`` times or more, by their words' keys.
     """
-    blocks = corpus.stored(_occurrences(docs, lang_col, text_col), "occurrences")
+    blocks = corpus.stored(_occurrences(docs, lang_col, text_col), "occurrences", GROUP_BLOCKS)
     totals = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
     in_block = blocks.select("block", "lang", F.posexplode("words").alias("i", "word"), "uses")
     words = in_block.groupBy("lang", "word").agg(F.sum(F.get("uses", F.col("i"))).alias("a")).where(F.col("a") >= min_count)
@@ -147,7 +148,8 @@ def frequent_phrases(
     # What is gathered for a block is bounded: it has no more phrases than occurrences.
     named = F.collect_list(F.struct((F.col("i") + 1).cast("bigint").alias("local"), "key")).alias("named")
     known = in_block.select("block", "lang", "i", "word").join(words, ["lang", "word"]).groupBy("block").agg(named)
-    known = corpus.stored(known.select("block", F.col("named.key").alias("keys"), F.array("named.local").alias("frequent")), "block-words")
+    known = known.select("block", F.col("named.key").alias("keys"), F.array("named.local").alias("frequent"))
+    known = corpus.stored(known, "block-words", GROUP_BLOCKS)
     left = blocks.select("block", "codes").join(known, "block")
     found = []
     for length in range(2, max_words + 1):

@@ -6,8 +6,11 @@ import os
 import random
 import re
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,6 +57,25 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == plain_collocations(rows, top=12)
 
 
+def test_large_blocks_are_held_a_few_at_a_time(spark, monkeypatch):
+    phrases = collocations._phrases
+
+    def watched(codes, frequent):
+        assert pa.total_allocated_bytes() < 8_000_000, "more than a few blocks are held"
+        return phrases(codes, frequent)
+
+    monkeypatch.setattr(collocations, "_phrases", watched)
+    codes = np.tile(np.array([1, 2], np.int32), 125_000)
+    lists = "array(5L, 6L) AS keys", "array(array(1L, 2L)) AS frequent"
+    blocks = spark.range(30, numPartitions=1).select(F.col("id").alias("block"), F.lit(codes.tobytes()).alias("codes"), *map(F.expr, lists))
+    kept = corpus.stored(blocks, "test-blocks", 4)
+    [file] = kept.inputFiles()
+    groups = pq.ParquetFile(unquote(urlparse(file).path)).metadata
+    assert max(groups.row_group(i).num_rows for i in range(groups.num_row_groups)) <= 4
+    found = collocations._extended(kept.coalesce(1), 2).drop("block", "local").distinct().collect()
+    assert sorted(map(tuple, found)) == [(5, 6, 125_000), (6, 5, 124_999)]
+
+
 def test_collocations_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(docs).count() == 0
