@@ -28,8 +28,6 @@ from deskrecon.session import run_folder
 
 # Tokens of one shard; a longer document is a shard of its own.
 SHARD_TOKENS = 1 << 18
-# A pair gets a rule if it occurs so often in a shard; pairs are chosen anew in every round.
-LEAST_USES, ROUNDS = 16, 4
 # Words whose tokens a task remembers.
 KNOWN_WORDS = 1_000_000
 # White space beyond the plain space and line feed, or what some library takes for it.
@@ -102,50 +100,64 @@ def _encoder(tokenizer_file: str) -> Encoder:
 
 
 def compress(tokens: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Replace frequent pairs by rules: ``symbols, symbol_ends, rules, rule_tokens``.
+    """Re-Pair: replace the most frequent pair by a rule until no pair occurs twice: ``symbols, symbol_ends, rules, rule_tokens``.
 
-    In every round the pairs that occur often are given a rule each and replaced at once. Where
-    two of them overlap the more frequent one is taken, of equal ones the first. Later rounds
-    see the new symbols, so rules grow to whole phrases.
+    A pair can be replaced before its turn if no more frequent pair overlaps it anywhere: nothing
+    that comes first changes its places, and pairs with a new symbol are never more frequent than those
+    they come from. So every round replaces all such pairs at once, with the same result as one by one.
     """
-    symbols = tokens.astype(np.uint64)
-    last = np.zeros(len(symbols), bool)
-    last[ends[ends > 0] - 1] = True
-    rules, lengths, first = [np.empty((0, 2), np.int64)], np.ones(first_rule, np.int64), first_rule
-    bits = max(10, min(20, len(symbols).bit_length()))
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
-        pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
-        pairs[last[:-1]] = 0
-        slot = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int64)
-        # Every slot is held by one of its pairs; the others wait for a later round.
-        holder = np.zeros(1 << bits, np.uint64)
-        holder[slot] = pairs
-        uses = np.bincount(slot, minlength=1 << bits)
-        uses[(uses < LEAST_USES) | (holder == 0)] = 0
-        weight = uses[slot]
-        at = np.flatnonzero(weight)
-        at = at[holder[slot[at]] == pairs[at]]
-        held = np.zeros(len(symbols) + 1, np.int64)
-        held[at + 1] = weight[at]
-        taken = at[(held[at + 1] > held[at]) & (held[at + 1] >= np.append(held, 0)[at + 2])]
+    out = tokens.astype(np.int64)
+    # Symbols that can still change, their places, and the number of each one's pair with the next: 0 for
+    # pairs that can't occur again, -1 for new ones.
+    symbols, place, pair, n_pairs = out, np.arange(len(out)), np.full(len(out), -1), 1
+    pair[ends[ends > 0] - 1] = 0
+    rules, lengths = [np.empty((0, 2), np.int64)], np.ones(first_rule, np.int64)
+    while len(symbols):
+        at = np.flatnonzero(pair < 0)
+        found, number = np.unique((symbols[at] << 32) | symbols[at + 1], return_inverse=True)
+        pair[at] = n_pairs + number
+        # Three equal symbols hold their pair once, so every second place of such a stretch doesn't count.
+        counted, twins = pair, np.flatnonzero(symbols[:-1] == symbols[1:])
+        twins = twins[pair[twins] > 0]
+        if len(twins):
+            nr = np.arange(len(twins))
+            stretch = np.maximum.accumulate(np.where(np.diff(twins, prepend=-2) > 1, nr, 0))
+            counted = pair.copy()
+            counted[twins[(nr - stretch) % 2 == 1]] = 0
+        uses = np.bincount(counted, minlength=n_pairs + len(found))
+        uses[0] = 0
+        # What occurs once will never occur twice.
+        frequent = uses > 1
+        # Equally frequent pairs take turns in a mixed order, else a long ascending text would need a round for each.
+        turn = np.where(frequent, (uses << 32) | (np.arange(len(uses)) * 0x9E3779B1 & 0xFFFFFFFF), 0)
+        rank, waits = turn[counted], ~frequent
+        later = rank[:-1] < rank[1:]
+        waits[counted[:-1][later]] = True
+        waits[counted[1:][~later]] = True
+        taken = np.flatnonzero(~waits[counted])
         if not len(taken):
             break
-        chosen = np.zeros(1 << bits, bool)
-        chosen[slot[taken]] = True
-        rule = np.cumsum(chosen) - 1
-        new = np.stack((holder[chosen] >> np.uint64(32), holder[chosen] & np.uint64(0xFFFFFFFF)), 1).astype(np.int64)
-        symbols[taken] = (first + rule[slot[taken]]).astype(np.uint64)
-        last[taken] = last[taken + 1]
+        example = np.full(len(uses), -1)
+        example[counted[taken]] = taken
+        chosen = example >= 0
+        first = example[chosen]
+        new = np.stack((symbols[first], symbols[first + 1]), 1)
+        made = len(lengths) - 1 + np.cumsum(chosen)[counted[taken]]
         rules.append(new)
-        lengths, first = np.append(lengths, lengths[new].sum(axis=1)), first + len(new)
-        keep = np.ones(len(symbols), bool)
-        keep[taken + 1] = False
-        symbols, last = symbols[keep], last[keep]
-    # Documents without tokens end where the one before them does.
-    filled = np.append(0, np.flatnonzero(last) + 1)
-    return symbols, filled[np.cumsum(np.diff(ends, prepend=0) > 0)], np.concatenate(rules), lengths[first_rule:]
+        lengths = np.append(lengths, lengths[new].sum(axis=1))
+        out[place[taken]], out[place[taken + 1]] = made, -1
+        pair, n_pairs = np.where(frequent, np.cumsum(frequent), 0)[pair], int(frequent.sum()) + 1
+        before = taken[taken > 0] - 1
+        pair[taken] = np.where(pair[taken + 1] > 0, -1, 0)
+        pair[before[pair[before] > 0]] = -1
+        kept = pair != 0
+        kept[1:] |= kept[:-1].copy()
+        kept[taken + 1] = False
+        kept = np.flatnonzero(kept)
+        place, pair = place[kept], pair[kept]
+        symbols = out[place]
+    left = out >= 0
+    return out[left], np.append(0, np.cumsum(left))[ends], np.concatenate(rules), lengths[first_rule:]
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:

@@ -156,6 +156,35 @@ def test_any_range_of_a_shard_can_be_read(texts, data):
     assert token_archive.token_range(shard, start, stop).tolist() == tokens[start:stop].tolist()
 
 
+def pair_counts(texts):
+    """How often every pair of neighbours can be replaced: three equal symbols hold their pair once."""
+    found = Counter()
+    for text in texts:
+        before = None
+        for pair in zip(text, text[1:]):
+            twin = pair == before
+            found[pair] += not twin
+            before = None if twin or pair[0] != pair[1] else pair
+    return found
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.integers(0, 3), max_size=40), min_size=1, max_size=8))
+def test_compressed_shards_repeat_no_pair(texts):
+    tokens, ends = np.array([t for text in texts for t in text], "<u4"), np.cumsum([len(t) for t in texts])
+    symbols, symbol_ends, rules, _ = token_archive.compress(tokens, ends, 4)
+    parts = [p.tolist() for p in np.split(symbols, symbol_ends[:-1])]
+    assert max(pair_counts(parts).values(), default=0) < 2
+    assert [token_archive.expand(np.array(p, np.int64), rules, 4).tolist() for p in parts] == texts
+
+
+def test_the_most_frequent_pair_is_replaced_first():
+    # 1 2 occurs five times, 2 3 and 0 1 less often; so no rule may start from those two.
+    texts = [[0, 1, 2, 3], [0, 1, 2, 3], [0, 1, 2], [1, 2], [1, 2]]
+    _, _, rules, _ = token_archive.compress(np.concatenate(texts), np.cumsum([len(t) for t in texts]), 4)
+    assert rules.tolist() == [[1, 2], [0, 4], [5, 3]]
+
+
 def test_archive_round_trip(spark, tokenizer, tmp_path):
     rng = random.Random(2)
     texts = ["".join(rng.choices(PARTS + ["so on and so on "], k=rng.randint(0, 60))) for _ in range(80)] + [None, "", "same", "same"]
