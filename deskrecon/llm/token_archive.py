@@ -14,10 +14,12 @@ An archive is a Parquet table with one row per shard. A shard holds whole docume
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,7 +39,8 @@ _RARE_SPACES = "\t\x00\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u180e" + "".join(
 # Runs of white space that a byte-level tokenizer doesn't split at every character.
 _LONG_SPACES = ("   ", "\n\n\n", " \n", "\n ")
 _LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+"
-_WORD, _CLOSED_WORD = re.compile(_LETTERS), re.compile(f"(\x00?{_LETTERS})([.,;:!?]+)")
+# Letters, then ASCII marks without the apostrophe, which can belong to letters after it.
+_WORD = re.compile(f"(\x00?{_LETTERS})([!-&(-/:-@\\[-`{{-~]*)")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -71,13 +74,16 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         text = word[1:] if word.startswith("\x00") else " " + word
-        closed = _CLOSED_WORD.fullmatch(word)
-        if closed:
-            found = self[closed[1]] + self["\x00" + closed[2]]
-        elif _WORD.fullmatch(text.lstrip(" ")):
+        # Most words are plain letters; the general pattern takes longer.
+        plain = word.isascii() and word.isalpha()
+        parts = None if plain else _WORD.fullmatch(word)
+        if parts and parts[2]:
+            found = self[parts[1]] + self["\x00" + parts[2]]
+        elif plain or parts:
             # Letters are one piece for the tokenizer, so its model can take them directly.
-            piece = text.encode().decode("latin-1").translate(self._letters)
-            found = np.array([t.id for t in self._tokenizer.model.tokenize(piece)], "<u4").tobytes()
+            piece = self._letters[32] + word if plain else text.encode().decode("latin-1").translate(self._letters)
+            ids = [t.id for t in self._tokenizer.model.tokenize(piece)]
+            found = struct.pack(f"<{len(ids)}I", *ids)
         else:
             found = self._ids(text)
         self[word] = found
@@ -106,72 +112,100 @@ def compress(tokens: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.
     that comes first changes its places, and pairs with a new symbol are never more frequent than those
     they come from. So every round replaces all such pairs at once, with the same result as one by one.
     """
-    out = tokens.astype(np.int64)
-    # Symbols that can still change, their places, and the number of each one's pair with the next: 0 for
-    # pairs that can't occur again, -1 for new ones.
-    symbols, place, pair, n_pairs = out, np.arange(len(out)), np.full(len(out), -1), 1
-    pair[ends[ends > 0] - 1] = 0
-    rules, lengths = [np.empty((0, 2), np.int64)], np.ones(first_rule, np.int64)
-    while len(symbols):
-        at = np.flatnonzero(pair < 0)
-        found, number = np.unique((symbols[at] << 32) | symbols[at + 1], return_inverse=True)
-        pair[at] = n_pairs + number
-        # Three equal symbols hold their pair once, so every second place of such a stretch doesn't count.
-        counted, twins = pair, np.flatnonzero(symbols[:-1] == symbols[1:])
-        twins = twins[pair[twins] > 0]
+    n, once = len(tokens), 1 << 32
+    # One symbol more than there are, so that the first and the last have neighbours. Replaced symbols are -1.
+    symbols = np.append(tokens, 0).astype(np.int64)
+    before, after = np.arange(-1, n), np.arange(1, n + 2)
+    # The number of each symbol's pair with the next one; 0 for pairs that occur once, as they will never occur twice.
+    pair, rank = np.zeros(n + 1, np.int64), np.zeros(n + 1, np.int64)
+    # By pair number: its two symbols, and its turn. That is how often it occurs, then 31 bits that mix equally frequent
+    # pairs, else a long ascending text would need a round for each, then whether its symbols are equal.
+    both, turn, n_pairs = np.zeros(3 * n // 2 + 1, np.int64), np.zeros(3 * n // 2 + 1, np.int64), 1
+    waits = np.zeros(len(turn), bool)
+    rules, sizes, n_symbols = [np.empty(0, np.int64)], np.ones(first_rule + n // 2, np.int64), first_rule
+    inner = np.ones(n, bool)
+    inner[ends[ends > 0] - 1] = False
+    new, at, least = np.flatnonzero(inner), np.empty(0, np.int64), n + 2
+    while True:
+        number, found = pd.factorize((symbols[new] << 32) | symbols[after[new]])
+        uses = np.bincount(number)
+        repeated = uses > 1
+        pair[new] = np.where(repeated, n_pairs - 1 + np.cumsum(repeated), 0)[number]
+        found, uses = found[repeated], uses[repeated]
+        nr = np.arange(n_pairs, n_pairs + len(found))
+        both[nr] = found
+        turn[nr] = (uses << 32) | ((nr * 0x9E3779B1 & 0x7FFFFFFF) << 1) | (found >> 32 == found & 0xFFFFFFFF)
+        n_pairs += len(found)
+        # Only places of pairs that occur at least so often are looked at, until none of them is left.
+        at = at[turn[pair[at]] >= least * once]
+        while not len(at) and least > 2:
+            least = max(2, min(least, int(turn[:n_pairs].max() >> 32)) // 2)
+            at = np.flatnonzero(turn[pair] >= least * once)
+        if not len(at):
+            break
+        numbers = pair[at]
+        here = turn[numbers]
+        twins = np.flatnonzero(here & 1)
         if len(twins):
+            # Three equal symbols hold their pair once, so every second place of such a stretch doesn't count.
             nr = np.arange(len(twins))
-            stretch = np.maximum.accumulate(np.where(np.diff(twins, prepend=-2) > 1, nr, 0))
-            counted = pair.copy()
-            counted[twins[(nr - stretch) % 2 == 1]] = 0
-        uses = np.bincount(counted, minlength=n_pairs + len(found))
-        uses[0] = 0
-        # What occurs once will never occur twice.
-        frequent = uses > 1
-        # Equally frequent pairs take turns in a mixed order, else a long ascending text would need a round for each.
-        turn = np.where(frequent, (uses << 32) | (np.arange(len(uses)) * 0x9E3779B1 & 0xFFFFFFFF), 0)
-        rank, waits = turn[counted], ~frequent
-        later = rank[:-1] < rank[1:]
-        waits[counted[:-1][later]] = True
-        waits[counted[1:][~later]] = True
-        taken = np.flatnonzero(~waits[counted])
+            starts = before[at[twins]] != np.append(-2, at[twins[:-1]])
+            second = twins[(nr - np.maximum.accumulate(np.where(starts, nr, 0))) % 2 == 1]
+            np.subtract.at(turn, numbers[second], once)
+            here = turn[numbers]
+            np.add.at(turn, numbers[second], once)
+            here[second] = 0
+            here[here < least * once] = 0
+        rank[at] = here
+        free = (here > rank[before[at]]) & (here >= rank[after[at]])
+        rank[at] = 0
+        blocked = numbers[~free & (here > 0)]
+        waits[blocked] = True
+        taken, numbers = at[free], numbers[free]
+        ready = ~waits[numbers]
+        waits[blocked] = False
+        taken, numbers = taken[ready], numbers[ready]
         if not len(taken):
-            break
-        example = np.full(len(uses), -1)
-        example[counted[taken]] = taken
-        chosen = example >= 0
-        first = example[chosen]
-        new = np.stack((symbols[first], symbols[first + 1]), 1)
-        made = len(lengths) - 1 + np.cumsum(chosen)[counted[taken]]
-        rules.append(new)
-        lengths = np.append(lengths, lengths[new].sum(axis=1))
-        out[place[taken]], out[place[taken + 1]] = made, -1
-        pair, n_pairs = np.where(frequent, np.cumsum(frequent), 0)[pair], int(frequent.sum()) + 1
-        before = taken[taken > 0] - 1
-        pair[taken] = np.where(pair[taken + 1] > 0, -1, 0)
-        pair[before[pair[before] > 0]] = -1
-        kept = pair != 0
-        kept[1:] |= kept[:-1].copy()
-        kept[taken + 1] = False
-        kept = np.flatnonzero(kept)
-        place, pair = place[kept], pair[kept]
-        symbols = out[place]
-    left = out >= 0
-    return out[left], np.append(0, np.cumsum(left))[ends], np.concatenate(rules), lengths[first_rule:]
+            new = at = at[:0]
+            continue
+        number, chosen = pd.factorize(numbers)
+        made = both[chosen]
+        rules.append(made)
+        sizes[n_symbols:n_symbols + len(made)] = sizes[made >> 32] + sizes[made & 0xFFFFFFFF]
+        gone, left = after[taken], before[taken]
+        symbols[taken], symbols[gone] = n_symbols + number, -1
+        n_symbols += len(made)
+        after[taken] = after[gone]
+        before[after[gone]] = taken
+        # The pairs on both sides of a replaced one are new, unless they can't occur again.
+        left = left[(symbols[left] >= 0) & (turn[pair[left]] >= 2 * once)]
+        follows = turn[pair[gone]] >= 2 * once
+        np.subtract.at(turn, np.concatenate((pair[left], pair[gone[follows]])), once)
+        turn[chosen] = 0
+        pair[taken] = pair[gone] = 0
+        new = np.concatenate((left, taken[follows]))
+    kept, made = symbols[:n] >= 0, np.concatenate(rules)
+    symbol_ends = np.append(0, np.cumsum(kept))[ends]
+    return symbols[:n][kept], symbol_ends, np.stack((made >> 32, made & 0xFFFFFFFF), 1), sizes[first_rule:n_symbols]
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
     """The tokens that ``symbols`` stand for."""
-    symbols = symbols.astype(np.int64)
-    while True:
-        pair = symbols >= first_rule
-        if not pair.any():
-            return symbols.astype("<u4")
-        at = np.flatnonzero(pair)
-        both = rules[symbols[at] - first_rule]
-        at = at + np.arange(len(at))
-        symbols = np.repeat(symbols, 1 + pair)
-        symbols[at], symbols[at + 1] = both[:, 0], both[:, 1]
+    sizes, known = np.ones(first_rule + len(rules), np.int64), False
+    while not known:
+        longer = sizes[rules].sum(axis=1)
+        known = np.array_equal(sizes[first_rule:], longer)
+        sizes[first_rule:] = longer
+    # Both halves of a rule have their place in the tokens, so every use of a rule is looked at once.
+    place = np.cumsum(sizes[symbols])
+    tokens = np.empty(place[-1] if len(place) else 0, "<u4")
+    place -= sizes[symbols]
+    while len(symbols):
+        plain = symbols < first_rule
+        tokens[place[plain]] = symbols[plain]
+        place, halves = place[~plain], rules[symbols[~plain] - first_rule]
+        symbols, place = halves.T.ravel(), np.concatenate((place, place + sizes[halves[:, 0]]))
+    return tokens
 
 
 def token_range(shard: dict, start: int, stop: int) -> np.ndarray:

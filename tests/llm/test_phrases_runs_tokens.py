@@ -131,7 +131,7 @@ def tokenizer():
     return Tokenizer.from_file(corpus.tokenizer("byte_bpe_50k.json"))
 
 
-PARTS = ["a", "The", "é", " ", "  ", "\n", "\t", "'s", " 12", "!?", "中", "\x00", "\x1c", "\x85", "　", "<|endoftext|>", "\r\n", "end.", "²,"]
+PARTS = ["a", "The", "é", " ", "  ", "\n", "\t", "'s", " 12", "!?", "中", "\x00", "\x1c", "\x85", "　", "<|endoftext|>", "\r\n", "end.", "²,", "so%$", "-", "'"]
 
 
 @settings(max_examples=300, deadline=None)
@@ -141,6 +141,15 @@ def test_remembered_words_give_the_tokens_of_the_whole_text(tokenizer, text):
     assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_marks_after_words_are_encoded_once(tokenizer, monkeypatch):
+    encoder, whole = token_archive.Encoder(corpus.tokenizer("byte_bpe_50k.json")), []
+    encode = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: whole.append(text) or encode(text))
+    text = "one%%% two%%% Über%%% (three) x-y it's four'%"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert whole == ["%%%", " (three)", " x-y", " it's", " four'%"]
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.lists(st.integers(0, 3), max_size=60), min_size=1, max_size=20), st.data())
 def test_any_range_of_a_shard_can_be_read(texts, data):
